@@ -14,6 +14,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_ws(text) -> Column:
+    """Trim white space (including tabs, line breaks, no-break space) at both ends."""
+    return F.regexp_replace(_col(text), r"^[\s\u00a0]+|[\s\u00a0]+$", "")
+
+
 def space_tokens(text) -> Column:
     """Split on the single space U+0020 and drop empty pieces.
 
