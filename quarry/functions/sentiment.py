@@ -42,26 +42,28 @@ class Lexicon:
 
 
 def sentence_scores(text, lex: Lexicon) -> Column:
-    """array<struct<sentence string, length int, score double>> per text."""
+    """array<struct<sentence string, length int, score double>> per text.
+
+    Each sentence's word array is computed once and bound as a struct field,
+    so the scoring lambdas only index into it (linear in the sentence).
+    """
     col = F.col(text) if isinstance(text, str) else text
     weights = literal_map(sorted(lex.weights.items()))
     negators = literal_array(lex.negators)
     pieces = F.filter(F.split(col, SENTENCE_BREAK, -1), lambda s: s.rlike(r"\p{L}"))
+    staged = F.transform(pieces, lambda s: F.struct(
+        s.alias("sentence"), F.regexp_extract_all(F.lower(s), F.lit(LETTER_RUN), 0).alias("words")))
 
-    def score(s):
-        words = F.regexp_extract_all(F.lower(s), F.lit(LETTER_RUN), 0)
-        n = F.size(words)
-
-        def step(acc, i):
-            w = F.coalesce(F.try_element_at(weights, F.element_at(words, i)), F.lit(0.0))
-            negated = (i > 1) & F.array_contains(negators, F.element_at(words, F.greatest(i - 1, F.lit(1))))
-            return acc + F.when(negated, -w).otherwise(w)
-
-        total = F.when(n > 0, F.aggregate(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), F.lit(0.0), step)) \
-            .otherwise(F.lit(0.0))
-        return F.struct(s.alias("sentence"), F.length(strip_ws(s)).alias("length"), total.alias("score"))
+    def score(x):
+        words = x["words"]
+        values = F.transform(words, lambda t: F.coalesce(F.try_element_at(weights, t), F.lit(0.0)))
+        negated = F.transform(words, lambda t, i: (i > 0) & F.array_contains(negators, F.get(words, i - 1)))
+        total = F.aggregate(F.zip_with(values, negated, lambda v, n: F.when(n, -v).otherwise(v)),
+                            F.lit(0.0), lambda a, v: a + v)
+        return F.struct(x["sentence"].alias("sentence"), F.length(strip_ws(x["sentence"])).alias("length"),
+                        total.alias("score"))
 
-    return F.transform(pieces, score)
+    return F.transform(staged, score)
 
 
 def score_class(score: Column) -> Column:
@@ -76,7 +78,7 @@ def sentiment_class(text, lex: Lexicon) -> Column:
     longest = F.aggregate(sents, start, lambda acc, s: F.when(s["length"] > acc["length"],
                                                               F.struct(s["length"].alias("length"),
                                                                        s["score"].alias("score"))).otherwise(acc))
-    return F.when(F.size(sents) > 0, score_class(longest["score"]))
+    return score_class(F.when(longest["length"] >= 0, longest["score"]))
 
 
 def class_label(cls: Column) -> Column:

@@ -72,13 +72,15 @@ def weighted(p: Column, f) -> Column:
                        F.lit(0.0), lambda a, v: a + v)
 
 
-def centroid(p: Column) -> Column:
-    total = _sum(p)
+def centroid(p: Column, total: Column) -> Column:
     return F.when(total > 0, weighted(p, lambda k: k) / total)
 
 
-def rolloff(p: Column, cut: float = 0.85) -> Column:
-    total = _sum(p)
+def rolloff(p: Column, total: Column, cut: float = 0.85) -> Column:
+    """Smallest bin whose cumulative power reaches ``cut`` of ``total``.
+
+    ``total`` must be a bound column so the fold does not recompute it.
+    """
     start = F.struct(F.lit(0.0).alias("acc"), F.lit(-1).alias("k"), F.lit(0).alias("i"))
 
     def step(s, v):
@@ -93,38 +95,46 @@ def flux(m: Column, m_prev: Column) -> Column:
     return F.when(m_prev.isNotNull(), _sum(F.zip_with(m, m_prev, lambda a, b: F.pow(a - b, 2))))
 
 
-def peaks(m: Column, threshold: float = 0.1) -> Column:
-    top = F.array_max(m)
+def peaks(m: Column, top: Column, threshold: float = 0.1) -> Column:
+    """Bins 1..255 above both neighbours and at least ``threshold * top``."""
     return F.filter(F.sequence(F.lit(1), F.size(m) - 2),
                     lambda k: (F.get(m, k) > F.get(m, k - 1)) & (F.get(m, k) > F.get(m, k + 1))
                     & (F.get(m, k) >= F.lit(threshold) * top))
 
 
-def variability(m: Column) -> Column:
-    mean = _sum(m) / F.size(m)
+def variability(m: Column, mean: Column) -> Column:
     return F.sqrt(F.aggregate(m, F.lit(0.0), lambda a, v: a + F.pow(v - mean, 2)) / (F.size(m) - 1))
 
 
-def compactness(m: Column) -> Column:
-    logs = F.transform(m, lambda v: F.when(v > 0, F.log(v)))
+def compactness(m: Column, logs: Column) -> Column:
     terms = F.transform(F.sequence(F.lit(1), F.size(m) - 2),
                         lambda k: F.abs(F.get(logs, k) - (F.get(logs, k - 1) + F.get(logs, k) + F.get(logs, k + 1)) / 3))
     return F.when(F.array_min(m) > 0, _sum(terms))
 
 
+def _staged(fr: DataFrame) -> DataFrame:
+    """Frame rows with power, total power, largest magnitude, mean magnitude and
+    log magnitudes bound as columns, so per-bin lambdas only read them."""
+    st = fr.withColumn("p", power(F.col("m")))
+    return st.withColumn("total", _sum(F.col("p"))).withColumn("top", F.array_max("m")) \
+        .withColumn("m_mean", _sum(F.col("m")) / F.size("m")) \
+        .withColumn("logs", F.transform("m", lambda v: F.when(v > 0, F.log(v))))
+
+
 def frame_features(fr: DataFrame) -> DataFrame:
-    p = power(F.col("m"))
-    return fr.select("clip_id", "frame_no", rms(F.col("x")).alias("rms"),
+    st = _staged(fr)
+    p, total = F.col("p"), F.col("total")
+    return st.select("clip_id", "frame_no", rms(F.col("x")).alias("rms"),
                      zero_crossings(F.col("x")).alias("zero_crossings"),
-                     centroid(p).alias("centroid"), rolloff(p).alias("rolloff"),
-                     flux(F.col("m"), F.col("m_prev")).alias("flux"))
+                     centroid(p, total).alias("centroid"), rolloff(p, total).alias("rolloff"),
+                     flux(F.col("m"), F.col("m_prev")).alias("flux"),
+                     variability(F.col("m"), F.col("m_mean")).alias("variability"),
+                     compactness(F.col("m"), F.col("logs")).alias("compactness"),
+                     F.size(peaks(F.col("m"), F.col("top"))).alias("n_peaks"))
 
 
 def clip_summary(fr: DataFrame) -> DataFrame:
-    per_frame = frame_features(fr).join(
-        fr.select("clip_id", "frame_no", variability(F.col("m")).alias("variability"),
-                  compactness(F.col("m")).alias("compactness"),
-                  F.size(peaks(F.col("m"))).alias("n_peaks")), ["clip_id", "frame_no"])
+    per_frame = frame_features(fr)
     mean_rms = F.avg("rms").over(Window.partitionBy("clip_id"))
     with_mean = per_frame.withColumn("_low", (F.col("rms") < mean_rms).cast("double"))
     return with_mean.groupBy("clip_id").agg(
@@ -136,8 +146,8 @@ def clip_summary(fr: DataFrame) -> DataFrame:
 
 
 def spectral_peaks(fr: DataFrame, threshold: float = 0.1) -> DataFrame:
-    pk = peaks(F.col("m"), threshold)
-    return fr.select("clip_id", "frame_no", F.size(pk).cast("int").alias("n_peaks"), pk.alias("peaks"))
+    pk = peaks(F.col("m"), F.col("top"), threshold)
+    return fr.withColumn("top", F.array_max("m")).select("clip_id", "frame_no", F.size(pk).cast("int").alias("n_peaks"), pk.alias("peaks"))
 
 
 def spectral_moments(fr: DataFrame) -> DataFrame:

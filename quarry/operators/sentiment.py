@@ -19,8 +19,8 @@ def post_sentiment(posts: DataFrame, lex: Lexicon) -> DataFrame:
 
 def stream_labels(posts: DataFrame, lex: Lexicon) -> DataFrame:
     """Label per post with neutral (and no sentence) left null; stateless."""
-    c = sentiment_class("text", lex)
-    return posts.select("post_id", "text", F.when(c != 2, class_label(c)).alias("sentiment_label"))
+    staged = posts.select("post_id", "text", sentiment_class("text", lex).alias("c"))
+    return staged.select("post_id", "text", F.when(F.col("c") != 2, class_label(F.col("c"))).alias("sentiment_label"))
 
 
 def targeted_sentiment(docs: DataFrame, lex: Lexicon, target: str | None = None,

@@ -20,7 +20,8 @@ def _frames(spark, root):
 
 
 def audio_frame_features(spark: SparkSession, root: str) -> DataFrame:
-    return AU.frame_features(_frames(spark, root))
+    return AU.frame_features(_frames(spark, root)).select(
+        "clip_id", "frame_no", "rms", "zero_crossings", "centroid", "rolloff", "flux")
 
 
 def clip_spectral_features(spark: SparkSession, root: str) -> DataFrame:

@@ -96,23 +96,26 @@ def hierarchical_clustering(spark: SparkSession, root: str, k: int = 3) -> DataF
     """Complete-linkage clusters of the readings, cut into ``k`` groups.
 
     Equal points merge first at height 0, so clustering the distinct points
-    is exact.  When there are more than MAX_LEAVES distinct points, k-means
-    leaves (their centres) are clustered instead and members follow their
-    leaf -- an approximation that keeps the quadratic step bounded.
+    is exact.  When there are more than MAX_LEAVES distinct points, points
+    are summarised by a grid whose cell size doubles until at most
+    MAX_LEAVES cells remain; the cells' member means are clustered and every
+    reading follows its cell -- an approximation that keeps the quadratic
+    step bounded while the heavy pass stays a Spark aggregate.
     """
     pts = _points(spark, root)
-    distinct = pts.select(*AXES).distinct()
-    n_distinct = distinct.count()
-    if n_distinct <= MAX_LEAVES:
-        leaves = [tuple(r) for r in collect_bounded(distinct, MAX_LEAVES)]
-        merges = C.complete_linkage(np.array(leaves, dtype=float))
-        labels = C.cut_tree(len(leaves), merges, k)
-        table = spark.createDataFrame([(*leaf, lab) for leaf, lab in zip(leaves, labels)],
-                                      "x int, y int, z int, cluster int")
-        return pts.join(F.broadcast(table), AXES).select("reading_id", "cluster")
-    centres = C.kmeans_start(pts, AXES, MAX_LEAVES, max_iter=10)
-    merges = C.complete_linkage(np.array(centres, dtype=float))
-    labels = C.cut_tree(len(centres), merges, k)
-    leaf = C.assign(pts, AXES, centres)
-    table = spark.createDataFrame(list(enumerate(labels)), "leaf int, group int")
-    return leaf.join(F.broadcast(table), leaf.cluster == table.leaf).select("reading_id", F.col("group").alias("cluster"))
+    size = 0.0
+    while True:
+        keys = [(F.col(c) if size == 0 else F.floor(F.col(c) / size)).alias(f"cell_{c}") for c in AXES]
+        cells = pts.select("reading_id", *AXES, *keys)
+        leaves = cells.groupBy(*[f"cell_{c}" for c in AXES]).agg(*[F.avg(c).alias(c) for c in AXES])
+        if leaves.limit(MAX_LEAVES + 1).count() <= MAX_LEAVES:
+            break
+        size = 1.0 if size == 0 else size * 2
+    rows = collect_bounded(leaves, MAX_LEAVES)
+    merges = C.complete_linkage(np.array([[r[c] for c in AXES] for r in rows], dtype=float))
+    labels = C.cut_tree(len(rows), merges, k)
+    cell_cols = [f"cell_{c}" for c in AXES]
+    table = spark.createDataFrame([(*[float(r[c]) for c in cell_cols], lab) for r, lab in zip(rows, labels)],
+                                  ", ".join(f"{c} double" for c in cell_cols) + ", cluster int")
+    keyed = cells.select("reading_id", *[F.col(c).cast("double").alias(c) for c in cell_cols])
+    return keyed.join(F.broadcast(table), cell_cols).select("reading_id", "cluster")
