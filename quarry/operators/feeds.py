@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.ordering import number_within
 from quarry.functions.payloads import is_web_url, kelvin_to_celsius, parse_annotation_xml, parse_json, vget
 
 
@@ -59,8 +60,8 @@ def flatten_media_posts(responses: DataFrame) -> DataFrame:
     order = F.struct("fetched_at", "response_id", "pos")
     first = valid.groupBy("media_id").agg(F.min_by(F.struct(*[c for c in valid.columns if c != "media_id"]),
                                                     order).alias("r")).select("media_id", "r.*")
-    w = Window.partitionBy("tag").orderBy("fetched_at", "response_id", "pos")
-    return first.withColumn("n", F.row_number().over(w).cast("int")).select(
+    numbered = number_within(first, ["tag"], ["fetched_at", "response_id", "pos"])
+    return numbered.select(
         "media_id", "tag", "tag_id", "n", "username", "caption", "url")
 
 

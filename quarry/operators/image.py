@@ -19,6 +19,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.ordering import number_within
 from quarry.operators.sizing import collect_bounded, literal_array
 
 SPLIT_SEED = 11
@@ -140,10 +141,9 @@ def rank_tags(scored: DataFrame, names: list[str]) -> DataFrame:
 
 def next_image_pairs(valid: DataFrame) -> DataFrame:
     """Each image paired with the next larger image_id of the same label."""
-    imgs = valid.select("label", "image_id").distinct()
-    w = Window.partitionBy("label").orderBy("image_id")
-    return imgs.select("label", F.col("image_id").alias("image_a"), F.lead("image_id").over(w).alias("image_b")) \
-        .where(F.col("image_b").isNotNull())
+    imgs = number_within(valid.select("label", "image_id").distinct(), ["label"], ["image_id"], "pos")
+    nxt = imgs.select("label", F.col("image_id").alias("image_b"), (F.col("pos") - 1).alias("pos"))
+    return imgs.join(nxt, ["label", "pos"]).select("label", F.col("image_id").alias("image_a"), "image_b")
 
 
 MATCH_SCHEMA = "image_a bigint, keypoint_a int, image_b bigint, keypoint_b int, distance double"
