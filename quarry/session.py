@@ -58,13 +58,16 @@ def work_dir(spark: SparkSession) -> str:
     return path
 
 
-def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+def job_dir(spark: SparkSession, job: str, *inputs: str, layout: int = 1) -> str:
     """A stable folder for one job over one set of inputs.
 
     The same job over the same inputs maps to the same folder, so a restarted
     stream resumes from its saved progress; other inputs get their own folder.
+    ``layout`` versions the state a job keeps: a job whose saved state changes
+    shape bumps it, so old progress is never resumed into the new layout.
     """
-    key = hashlib.sha1("\x00".join(os.path.abspath(p) if "://" not in p else p for p in inputs).encode()).hexdigest()[:12]
+    names = [os.path.abspath(p) if "://" not in p else p for p in inputs] + [f"layout={layout}"]
+    key = hashlib.sha1("\x00".join(names).encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/quarry/{job}/{key}"
 
 

@@ -8,8 +8,9 @@
 * ``stream_sentiment``  -- stateless scoring of English posts
 * ``harvest_topic_corpus`` -- tokens filed as test data and per-topic training data
 
-"Each post once" uses Spark's streaming deduplication state, so a redelivery
-in a later micro-batch is recognised without re-reading earlier output.
+"Each post once" follows the latest-delivery rule through streaming state
+(:mod:`quarry.streaming.latest`): a later delivery retracts the earlier one's
+contribution, so results never depend on arrival order or batch boundaries.
 """
 
 from __future__ import annotations
@@ -26,12 +27,16 @@ from quarry.operators.sentiment import stream_labels
 from quarry.session import job_dir
 from quarry.sources.sinks import append_batch, exists, read_batches, write_outbox
 from quarry.sources.tables import POSTS, load, stream, table_path
+from quarry.streaming.latest import latest_changes
 from quarry.streaming.runner import run_to_end
 
 log = logging.getLogger("quarry")
 
 TOPICS = ["Restaurants", "Movies", "Sports"]
 
+# Version of the saved state of the jobs that keep latest-delivery state.
+STATE_LAYOUT = 2
+
 # What the streaming jobs return, stated over the whole posts table.
 CURRENT = """
 with cur as (
@@ -85,26 +90,34 @@ def posts_upsert(spark: SparkSession, root: str, out: str | None = None) -> Data
     return P.current_posts(log_df.drop("batch_id")).select(*P.POST_COLUMNS)
 
 
-def _first_deliveries(stream: DataFrame) -> DataFrame:
-    """Only the first delivery of each post_id (streaming dedup state)."""
-    return stream.dropDuplicates(["post_id"])
+def _partial_window_counts(spark, root, out, size, slide):
+    """Signed per-batch partial counts of hashtags per window, then summed.
 
+    Only the latest delivery of a post counts: the stateful step retracts a
+    superseded delivery's tags, so the sum equals the batch definition.
+    """
+    source = _source(spark, root).select("post_id", "received_at", "retweet_count", "created_at",
+                                         hashtags("text").alias("tags"))
+    changes = latest_changes(source, [("created_at", "timestamp"), ("tags", "array<string>")])
 
-def _partial_window_counts(spark, root, out, size, slide):
     def on_batch(df, batch_id):
-        tags = df.select("created_at", F.explode(hashtags("text")).alias("tag"))
-        append_batch(P.window_counts(tags, "created_at", "tag", size, slide), f"{out}/partials", batch_id)
+        tags = df.select("created_at", "sign", F.explode("tags").alias("tag"))
+        win = F.window("created_at", size, slide)
+        partial = tags.groupBy(win.alias("w"), "tag").agg(F.sum("sign").alias("n")) \
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tag", "n")
+        append_batch(partial.where(F.col("n") != 0), f"{out}/partials", batch_id)
 
-    run_to_end(_first_deliveries(_source(spark, root)), f"{out}/checkpoint", on_batch, "hashtag_windows")
+    run_to_end(changes, f"{out}/checkpoint", on_batch, "hashtag_windows")
     partials = read_batches(spark, f"{out}/partials")
     if partials is None:
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, tag string, n bigint")
-    return partials.groupBy("window_start", "window_end", "tag").agg(F.sum("n").cast("bigint").alias("n"))
+    summed = partials.groupBy("window_start", "window_end", "tag").agg(F.sum("n").cast("bigint").alias("n"))
+    return summed.where(F.col("n") > 0)
 
 
 def windowed_hashtag_counts(spark: SparkSession, root: str, size: str = "30 seconds",
                             slide: str = "5 seconds") -> DataFrame:
-    out = job_dir(spark, "windowed_hashtag_counts", _posts_path(root))
+    out = job_dir(spark, "windowed_hashtag_counts", _posts_path(root), layout=STATE_LAYOUT)
     return _partial_window_counts(spark, root, out, size, slide)
 
 
@@ -119,7 +132,7 @@ def trending_hashtags(spark: SparkSession, root: str, k: int = 10, size: str = "
     per ranked tag, is appended to ``outbox/``; re-runs skip windows already
     written.
     """
-    out = job_dir(spark, "trending_hashtags", _posts_path(root))
+    out = job_dir(spark, "trending_hashtags", _posts_path(root), layout=STATE_LAYOUT)
     counts = _partial_window_counts(spark, root, out, size, slide).persist()
     ranked = P.rank_windows(counts, k).persist()
     finished = ranked
@@ -200,24 +213,39 @@ def topic_tokens(posts: DataFrame, topics: list[str] = TOPICS) -> DataFrame:
 
 def harvest_topic_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Collect test tokens and per-topic training tokens from all available posts."""
-    out = job_dir(spark, "harvest_topic_corpus", _posts_path(root))
+    out = job_dir(spark, "harvest_topic_corpus", _posts_path(root), layout=STATE_LAYOUT)
 
     def on_batch(df, batch_id):
-        toks = topic_tokens(df).persist()
+        versions = df.select("post_id", "received_at", "retweet_count")
+        toks = topic_tokens(df).join(versions, "post_id").persist()
         append_batch(toks.where(F.col("split") == "test").drop("topic"), f"{out}/test", batch_id)
         train = toks.where(F.col("split") == "train").drop("split")
         train.write.mode("overwrite").partitionBy("topic").parquet(f"{out}/train/batch_id={batch_id}")
+        append_batch(versions, f"{out}/versions", batch_id)
         toks.unpersist()
 
-    run_to_end(_first_deliveries(_source(spark, root)), f"{out}/checkpoint", on_batch, "harvest")
+    changes = latest_changes(_source(spark, root), [("text", "string")]).where(F.col("sign") > 0)
+    run_to_end(changes, f"{out}/checkpoint", on_batch, "harvest")
     schema = "split string, topic string, post_id bigint, position int, token string"
+    if not exists(spark, f"{out}/versions"):
+        return spark.createDataFrame([], schema)
+    versions = spark.read.parquet(f"{out}/versions")
+    latest = P.current_posts(versions.select("post_id", "received_at", "retweet_count")) \
+        .select("post_id", "received_at", "retweet_count")
     parts = []
+    def current(rows: DataFrame) -> DataFrame:
+        r, v = rows.alias("r"), latest.alias("v")
+        cond = (F.col("r.post_id") == F.col("v.post_id")) & (F.col("r.received_at") == F.col("v.received_at")) \
+            & F.col("r.retweet_count").eqNullSafe(F.col("v.retweet_count"))
+        return r.join(v, cond, "left_semi")
+
     if exists(spark, f"{out}/test"):
-        parts.append(spark.read.parquet(f"{out}/test").select(
+        test = current(spark.read.parquet(f"{out}/test"))
+        parts.append(test.select(
             F.lit("test").alias("split"), F.lit(None).cast("string").alias("topic"), "post_id", "position", "token"))
     if exists(spark, f"{out}/train"):
-        parts.append(spark.read.parquet(f"{out}/train").select(
-            F.lit("train").alias("split"), "topic", "post_id", "position", "token"))
+        train = current(spark.read.parquet(f"{out}/train"))
+        parts.append(train.select(F.lit("train").alias("split"), "topic", "post_id", "position", "token"))
     if not parts:
         return spark.createDataFrame([], schema)
     result = parts[0]

@@ -47,3 +47,32 @@ def test_restart_neither_loses_nor_repeats(spark, sf001, scratch):
     assert current.exceptAll(want_current).count() == 0 and want_current.exceptAll(current).count() == 0
     again = S.windowed_hashtag_counts(spark, scratch)
     assert again.exceptAll(counts).count() == 0 and counts.exceptAll(again).count() == 0
+
+
+def test_redelivery_with_changed_text_counts_latest(spark, scratch):
+    # Made-up deliveries: the later copy of post 1 changes its tags.
+    import datetime as dt
+
+    import pyarrow as pa
+    folder = os.path.join(scratch, "posts.parquet")
+    os.makedirs(folder)
+    t0 = dt.datetime(2026, 3, 2, 0, 0, 3, tzinfo=dt.timezone.utc)
+    schema = pa.schema([("post_id", pa.int64()), ("user_id", pa.int64()), ("created_at", pa.timestamp("us", "UTC")),
+                        ("received_at", pa.timestamp("us", "UTC")), ("lang", pa.string()), ("text", pa.string()),
+                        ("retweet_count", pa.int32()), ("hashtags", pa.list_(pa.string()))])
+
+    def batch(rows, name):
+        cols = list(zip(*rows))
+        pq.write_table(pa.table([pa.array(c, type=f.type) for c, f in zip(cols, schema)], schema=schema),
+                       os.path.join(folder, name))
+
+    batch([(1, 7, t0, t0, "en", "#a #b", None, None), (2, 7, t0, t0, "en", "#a", 1, None)], "p0.parquet")
+    first = {(r.tag, r.n) for r in S.windowed_hashtag_counts(spark, scratch).where("window_start = "
+             "timestamp'2026-03-02 00:00:00'").collect()}
+    assert first == {("#a", 2), ("#b", 1)}
+    later = t0 + dt.timedelta(minutes=5)
+    batch([(1, 7, t0, later, "en", "#c", None, None), (2, 7, t0, t0 - dt.timedelta(seconds=1), "en", "#z", 5, None)],
+          "p1.parquet")
+    got = {(r.tag, r.n) for r in S.windowed_hashtag_counts(spark, scratch).where("window_start = "
+           "timestamp'2026-03-02 00:00:00'").collect()}
+    assert got == {("#a", 1), ("#c", 1)}
