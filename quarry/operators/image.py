@@ -19,6 +19,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.metrics import random_split
 from quarry.operators.ordering import number_within
 from quarry.operators.sizing import collect_bounded, literal_array
 
@@ -74,9 +75,8 @@ def word_shares(words: DataFrame, word: str = "word") -> DataFrame:
 def split_images(valid: DataFrame, seed: int = SPLIT_SEED, share: float = TRAIN_SHARE) -> DataFrame:
     """train/test per image from a hash of (seed, image_id): stable under any
     partitioning or re-run, and all keypoints of an image share it."""
-    u = F.pmod(F.xxhash64(F.lit(seed), F.col("image_id")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return valid.select("image_id").distinct().select("image_id", F.when(u < share, "train").otherwise("test")
-                                                      .alias("split"))
+    images = valid.select("image_id").distinct()
+    return random_split(images, [share, 1 - share], seed, key="image_id", names=["train", "test"])
 
 
 def vector_lines(valid: DataFrame, names: list[str]) -> DataFrame:

@@ -17,10 +17,12 @@ def post_sentiment(posts: DataFrame, lex: Lexicon) -> DataFrame:
                          class_code(c).alias("sentiment_code"), class_rating(c).alias("rating"))
 
 
-def stream_labels(posts: DataFrame, lex: Lexicon) -> DataFrame:
+def stream_labels(posts: DataFrame, lex: Lexicon, keep: list[str] | None = None) -> DataFrame:
     """Label per post with neutral (and no sentence) left null; stateless."""
-    staged = posts.select("post_id", "text", sentiment_class("text", lex).alias("c"))
-    return staged.select("post_id", "text", F.when(F.col("c") != 2, class_label(F.col("c"))).alias("sentiment_label"))
+    keep = keep or []
+    staged = posts.select("post_id", "text", *keep, sentiment_class("text", lex).alias("c"))
+    return staged.select("post_id", "text", *keep,
+                         F.when(F.col("c") != 2, class_label(F.col("c"))).alias("sentiment_label"))
 
 
 def targeted_sentiment(docs: DataFrame, lex: Lexicon, target: str | None = None,

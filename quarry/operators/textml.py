@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import LETTER_RUN, strip_ws
+from quarry.operators.metrics import accuracy, confusion_matrix
 from quarry.operators.sizing import collect_bounded, literal_array, literal_map, maybe_broadcast
 
 # The three topic labels, in alphabetical order (their index is the position).
@@ -180,9 +181,4 @@ def fit_text_model(corpus: DataFrame, rules: TermRules) -> TextModel:
     return TextModel(idf, n_train, params, totals)
 
 
-def confusion(pairs: DataFrame, actual: str = "actual", predicted: str = "predicted") -> DataFrame:
-    return pairs.groupBy(actual, predicted).agg(F.count(F.lit(1)).alias("n"))
-
-
-def accuracy(pairs: DataFrame, actual: str = "actual", predicted: str = "predicted") -> float | None:
-    return pairs.agg(F.avg((F.col(actual) == F.col(predicted)).cast("double"))).first()[0]
+confusion = confusion_matrix

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import audio as AU
+from quarry.operators.metrics import accuracy, binary_metrics, confusion_matrix
 from quarry.operators.sizing import literal_array
 from quarry.session import job_dir
 from quarry.sources.sinks import model_saved, save_model, write_report
@@ -81,23 +81,14 @@ def _classified(spark, root):
 def audio_classifier_training(spark: SparkSession, root: str) -> DataFrame:
     clips, scored, out = _classified(spark, root)
     scored = scored.persist()
-    acc = scored.agg(F.avg((F.col("actual") == F.col("predicted")).cast("double"))).first()[0]
     skipped = [r.clip_id for r in AU.skipped_clips(clips).collect()]
-    write_report(spark, f"{out}/report", accuracy=acc, skipped_clips=skipped, evaluated=scored.count())
-    return scored.groupBy("actual", "predicted").agg(F.count(F.lit(1)).alias("n"))
+    write_report(spark, f"{out}/report", accuracy=accuracy(scored), skipped_clips=skipped, evaluated=scored.count())
+    return confusion_matrix(scored)
 
 
 def binary_classifier_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Rates at 0.5 and exact ROC / PR areas for the flute-vs-drum model."""
     _, scored, _ = _classified(spark, root)
-    scored = scored.persist()
-    pos = F.col("y") == 1
-    hit = F.col("score") >= 0.5
-    rates = scored.agg(
-        (F.count(F.when(pos & hit, 1)) / F.count(F.when(pos, 1))).alias("tpr"),
-        (F.count(F.when(~pos & hit, 1)) / F.count(F.when(~pos, 1))).alias("fpr")).first()
-    ev = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="y", numBins=0)
-    roc = ev.setMetricName("areaUnderROC").evaluate(scored)
-    pr = ev.setMetricName("areaUnderPR").evaluate(scored)
-    return spark.createDataFrame([(rates["tpr"], rates["fpr"], roc, pr)],
+    m = binary_metrics(scored.persist())
+    return spark.createDataFrame([(m["tpr"], m["fpr"], m["auc_roc"], m["auc_pr"])],
                                  "tpr double, fpr double, auc_roc double, auc_pr double")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import image as IM
+from quarry.operators.metrics import accuracy, confusion_matrix
 from quarry.session import job_dir
 from quarry.sources.sinks import materialize, model_saved, save_model, write_lines, write_report
 from quarry.sources.tables import load, table_path
@@ -121,10 +122,10 @@ def image_classifier_training(spark: SparkSession, root: str) -> DataFrame:
     rows, names, hist, model, out = _trained(spark, root)
     scored = IM.classify(model, hist.where(F.col("split") == "test"), names) \
         .select(F.col("label").alias("actual"), "predicted").persist()
-    acc = scored.agg(F.avg((F.col("actual") == F.col("predicted")).cast("double"))).first()[0]
     unreadable = [r.image_id for r in IM.unreadable_images(rows).collect()]
-    write_report(spark, f"{out}/report", accuracy=acc, unreadable_images=unreadable, test_images=scored.count())
-    return scored.groupBy("actual", "predicted").agg(F.count(F.lit(1)).alias("n"))
+    write_report(spark, f"{out}/report", accuracy=accuracy(scored), unreadable_images=unreadable,
+                 test_images=scored.count())
+    return confusion_matrix(scored)
 
 
 def rank_image_tags(spark: SparkSession, root: str) -> DataFrame:

@@ -186,17 +186,21 @@ def stream_sentiment(spark: SparkSession, root: str, lang: str = "en") -> DataFr
     stream keeps no state; the sink log is reduced to one row per post_id.
     """
     lex = Lexicon.from_table(load(spark, root, "lexicon"))
-    out = job_dir(spark, "stream_sentiment", _posts_path(root))
+    out = job_dir(spark, "stream_sentiment", _posts_path(root), layout=STATE_LAYOUT)
     english = _source(spark, root).where(F.col("lang") == F.lit(lang))
 
     def on_batch(df, batch_id):
-        append_batch(stream_labels(df.select("post_id", "text"), lex), f"{out}/labels", batch_id)
+        labelled = stream_labels(df.select("post_id", "text", "received_at", "retweet_count"), lex,
+                                 keep=["received_at", "retweet_count"])
+        append_batch(labelled, f"{out}/labels", batch_id)
 
     run_to_end(english, f"{out}/checkpoint", on_batch, "stream_sentiment")
     labels = read_batches(spark, f"{out}/labels")
     if labels is None:
         return spark.createDataFrame([], "post_id bigint, text string, sentiment_label string")
-    return labels.drop("batch_id").dropDuplicates(["post_id"])
+    order = F.struct("received_at", "retweet_count")
+    return labels.groupBy("post_id").agg(F.max_by(F.struct("text", "sentiment_label"), order).alias("r")) \
+        .select("post_id", "r.text", "r.sentiment_label")
 
 
 def topic_tokens(posts: DataFrame, topics: list[str] = TOPICS) -> DataFrame:
