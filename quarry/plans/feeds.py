@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from quarry.functions.text import initial_bucket, letters_only
 from quarry.operators import feeds as FD
 from quarry.operators import recommend as REC
 from quarry.operators import sensors as S
-from quarry.session import job_dir
+from quarry.session import job_dir, work_dir
 from quarry.sources.sinks import write_delimited, write_report
 from quarry.sources.tables import load, table_path
 
@@ -100,13 +102,25 @@ def parse_annotations(spark: SparkSession, root: str) -> DataFrame:
 
 def sensor_log_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Parsed readings appended per sensor; bad timestamps quarantined."""
+    source = table_path(root, "sensor_log")
     log = S.with_parsed_ts(load(spark, root, "sensor_log")).persist()
-    out = job_dir(spark, "sensor_log_ingest", table_path(root, "sensor_log"))
+    out = job_dir(spark, "sensor_log_ingest", source)
     log.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
     good = log.where(F.col("reject_reason").isNull()).select(*S.SENSOR_COLUMNS)
-    good.write.mode("overwrite").partitionBy("sensor").parquet(f"{out}/readings")
-    log.unpersist()
-    return spark.read.parquet(f"{out}/readings").select(*S.SENSOR_COLUMNS)
+    return append_by_sensor(spark, good, f"{work_dir(spark)}/quarry/sensor_readings", source)
+
+
+def append_by_sensor(spark: SparkSession, readings: DataFrame, path: str, source: str) -> DataFrame:
+    """Append readings to one folder per sensor, tagged by their source.
+
+    Dynamic partition overwrite replaces only this source's partitions, so
+    re-ingesting the same log never duplicates readings while other logs'
+    readings stay.  Returns this source's readings.
+    """
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    readings.withColumn("source_log", F.lit(tag)).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("sensor", "source_log").parquet(path)
+    return spark.read.parquet(path).where(F.col("source_log") == tag).select(*S.SENSOR_COLUMNS)
 
 
 def sensor_geo_cells(spark: SparkSession, root: str) -> DataFrame:

@@ -75,7 +75,8 @@ def image_split(spark: SparkSession, root: str) -> DataFrame:
 def export_vector_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines written as text and read back; returns the lines."""
     valid = _valid(spark, root)
-    lines = IM.vector_lines(valid, IM.labels(valid)).persist()
+    every = load(spark, root, "image_descriptors").withColumn("label", IM.image_label())
+    lines = IM.vector_lines(valid, IM.labels(every)).persist()
     out = _out(spark, root, "export_vector_lines")
     write_lines(lines, f"{out}/lines")
     back = IM.parse_vector_lines(spark.read.text(f"{out}/lines"))

@@ -217,14 +217,15 @@ def topic_tokens(posts: DataFrame, topics: list[str] = TOPICS) -> DataFrame:
 
 def harvest_topic_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Collect test tokens and per-topic training tokens from all available posts."""
-    out = job_dir(spark, "harvest_topic_corpus", _posts_path(root), layout=STATE_LAYOUT)
+    out = job_dir(spark, "harvest_topic_corpus", _posts_path(root), layout=STATE_LAYOUT + 1)
 
     def on_batch(df, batch_id):
         versions = df.select("post_id", "received_at", "retweet_count")
         toks = topic_tokens(df).join(versions, "post_id").persist()
         append_batch(toks.where(F.col("split") == "test").drop("topic"), f"{out}/test", batch_id)
-        train = toks.where(F.col("split") == "train").drop("split")
-        train.write.mode("overwrite").partitionBy("topic").parquet(f"{out}/train/batch_id={batch_id}")
+        train = toks.where(F.col("split") == "train").drop("split").withColumn("batch_id", F.lit(batch_id))
+        train.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("topic", "batch_id").parquet(f"{out}/train")
         append_batch(versions, f"{out}/versions", batch_id)
         toks.unpersist()
 
