@@ -31,6 +31,31 @@ select response_id, city, j->'weather'->0->>'description' as description,
 from w where j is not null
 """
 
+MEDIA_COLLECTION_SQL = r"""
+with m as (
+  select distinct on (response_id) response_id, query as tag, query_id as tag_id, fetched_at,
+         try_cast(body as json) as j
+  from api_responses where source = 'media' and status = 200),
+ok as (select * from m where j is not null and json_type(j) = 'OBJECT' and json_type(j->'data') = 'ARRAY'),
+el as (select response_id, tag, tag_id, fetched_at, j, unnest(range(cast(json_array_length(j->'data') as bigint))) as pos from ok),
+flat as (
+  select response_id, tag, tag_id, fetched_at, pos, json_extract(j, concat('$.data[', pos, ']')) as p from el),
+posts as (
+  select response_id, tag, tag_id, fetched_at, pos, p->>'id' as media_id, p->'user'->>'username' as username,
+         p->'caption'->>'text' as caption, p->'images'->'standard_resolution'->>'url' as url
+  from flat),
+valid as (
+  select * from posts
+  where media_id is not null and regexp_full_match(url, '(?i)https?://[^/?#\s]+([/?#].*)?')),
+firsts as (
+  select * from (select *, row_number() over (partition by media_id order by fetched_at, response_id, pos) as k
+                 from valid) where k = 1)
+select media_id, tag, tag_id,
+       cast(row_number() over (partition by tag order by fetched_at, response_id, pos) as integer) as n,
+       username, caption, url
+from firsts
+"""
+
 SENSOR_GEO_CELLS_SQL = """
 select device_id, cast(trunc(lat) as integer) as cell_lat, cast(trunc(lon) as integer) as cell_lon,
        count(*) as n
