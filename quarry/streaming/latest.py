@@ -1,78 +1,55 @@
-"""Latest-delivery changes of a redelivered stream, kept in streaming state.
-
-For each post_id the state holds the version (received_at, retweet_count) of
-the delivery currently in force and, optionally, the payload it
-contributed.  A micro-batch's deliveries of that post are compared with it:
-if one of them supersedes it (later received_at, then greater retweet_count,
-null lowest), the operator emits a retraction (sign -1) of the old payload
-and the new payload with sign +1; otherwise it emits nothing.  Summing signed
-contributions downstream therefore equals recomputing over the latest
-deliveries, whatever the arrival order or batch boundaries.
+"""Latest-delivery changes of a redelivered stream, computed per micro-batch.
+
+For each post the version in force is (received_at, retweet_count), later
+received first, then the greater count, null lowest.  Every micro-batch
+appends the versions it accepts to a version log (``batch_id=N`` folders).
+A batch's deliveries are compared with the latest logged version of the
+same posts from earlier batches only (``batch_id < N``), so a replayed batch
+sees exactly what it saw the first time.  A delivery that supersedes the
+logged one yields a retraction (sign -1) of the old payload and the new
+payload (sign +1); summing signed contributions downstream equals
+recomputing over the latest deliveries, whatever the arrival order.  All
+of it is JVM-side: aggregates, a semi-join and a left join per batch.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-def _version(received_at, retweet_count) -> tuple:
-    has = retweet_count is not None and not pd.isna(retweet_count)
-    return (pd.Timestamp(received_at), 1 if has else 0, int(retweet_count) if has else 0)
+from quarry.sources.sinks import append_batch, exists
 
 
-def _py(v):
-    """Plain Python value for the state store (no numpy or pandas types)."""
-    if v is None:
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    if hasattr(v, "tolist"):
-        return v.tolist()
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return v
+def _latest(rows: DataFrame, key: str, payload: list[str]) -> DataFrame:
+    order = F.struct("received_at", "retweet_count")
+    picked = rows.groupBy(key).agg(F.max_by(F.struct("received_at", "retweet_count", *payload), order).alias("v"))
+    return picked.select(key, "v.*")
 
 
-def latest_changes(stream: DataFrame, payload: list[tuple[str, str]], key: str = "post_id") -> DataFrame:
-    """Signed latest-delivery changes: key, sign, received_at, retweet_count, payload columns.
+def latest_changes(spark: SparkSession, batch: DataFrame, log: str, batch_id: int, payload: list[str],
+                   key: str = "post_id") -> DataFrame:
+    """Signed changes (key, sign, received_at, retweet_count, payload...) of one batch.
 
-    ``payload`` lists (column, DDL type) pairs carried with each delivery.
+    Also appends this batch's accepted versions to ``log``.
     """
-    cols = [c for c, _ in payload]
-    out_schema = ", ".join([f"{key} bigint", "sign int", "received_at timestamp", "retweet_count int"]
-                           + [f"{c} {t}" for c, t in payload])
-    state_schema = ", ".join(["received_at timestamp", "retweet_count int", "has_count boolean"]
-                             + [f"{c} {t}" for c, t in payload])
-
-    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        best = None
-        for r in rows.itertuples(index=False):
-            v = _version(r.received_at, r.retweet_count)
-            if best is None or v > best[0]:
-                best = (v, r)
-        old = state.get if state.exists else None
-        if old is not None:
-            old_v = _version(old[0], old[1] if old[2] else None)
-            if best[0] <= old_v:
-                return
-        out = []
-        if old is not None:
-            out.append([k[0], -1, old[0], old[1] if old[2] else None] + list(old[3:]))
-        r = best[1]
-        rc = None if best[0][1] == 0 else int(r.retweet_count)
-        out.append([k[0], 1, r.received_at, rc] + [getattr(r, c) for c in cols])
-        state.update(tuple([_py(r.received_at), rc if rc is not None else 0, rc is not None]
-                           + [_py(getattr(r, c)) for c in cols]))
-        yield pd.DataFrame(out, columns=[key, "sign", "received_at", "retweet_count"] + cols)
-
-    slim = stream.select(key, "received_at", "retweet_count", *cols)
-    return slim.groupBy(key).applyInPandasWithState(step, out_schema, state_schema, "append",
-                                                    GroupStateTimeout.NoTimeout)
+    cur = _latest(batch.select(key, "received_at", "retweet_count", *payload), key, payload).persist()
+    prior = None
+    if exists(spark, log):
+        history = spark.read.parquet(log).where(F.col("batch_id") < batch_id).drop("batch_id")
+        prior = _latest(history.join(cur.select(key), key, "left_semi"), key, payload)
+    if prior is None:
+        accepted = cur
+        retract = None
+    else:
+        p = prior.select(key, *[F.col(c).alias(f"_old_{c}") for c in ["received_at", "retweet_count", *payload]])
+        joined = cur.join(p, key, "left")
+        newer = F.struct("received_at", "retweet_count") > F.struct("_old_received_at", "_old_retweet_count")
+        changed = joined.where(F.col("_old_received_at").isNull() | newer).persist()
+        accepted = changed.select(key, "received_at", "retweet_count", *payload)
+        retract = changed.where(F.col("_old_received_at").isNotNull()).select(
+            key, F.lit(-1).alias("sign"), *[F.col(f"_old_{c}").alias(c) for c in ["received_at", "retweet_count",
+                                                                                   *payload]])
+    append_batch(accepted, log, batch_id)
+    accepted = spark.read.parquet(f"{log}/batch_id={batch_id}")
+    signed = accepted.select(key, F.lit(1).alias("sign"), "received_at", "retweet_count", *payload)
+    return signed if retract is None else signed.unionByName(retract)

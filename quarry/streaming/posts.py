@@ -8,9 +8,9 @@
 * ``stream_sentiment``  -- stateless scoring of English posts
 * ``harvest_topic_corpus`` -- tokens filed as test data and per-topic training data
 
-"Each post once" follows the latest-delivery rule through streaming state
-(:mod:`quarry.streaming.latest`): a later delivery retracts the earlier one's
-contribution, so results never depend on arrival order or batch boundaries.
+"Each post once" follows the latest-delivery rule (:mod:`quarry.streaming.latest`):
+a later delivery retracts the earlier one's contribution, so results never
+depend on arrival order or batch boundaries.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ log = logging.getLogger("quarry")
 TOPICS = ["Restaurants", "Movies", "Sports"]
 
 # Version of the saved state of the jobs that keep latest-delivery state.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
 
 # What the streaming jobs return, stated over the whole posts table.
 CURRENT = """
@@ -98,16 +98,16 @@ def _partial_window_counts(spark, root, out, size, slide):
     """
     source = _source(spark, root).select("post_id", "received_at", "retweet_count", "created_at",
                                          hashtags("text").alias("tags"))
-    changes = latest_changes(source, [("created_at", "timestamp"), ("tags", "array<string>")])
 
     def on_batch(df, batch_id):
-        tags = df.select("created_at", "sign", F.explode("tags").alias("tag"))
+        changes = latest_changes(spark, df, f"{out}/versions", batch_id, ["created_at", "tags"])
+        tags = changes.select("created_at", "sign", F.explode("tags").alias("tag"))
         win = F.window("created_at", size, slide)
         partial = tags.groupBy(win.alias("w"), "tag").agg(F.sum("sign").alias("n")) \
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tag", "n")
         append_batch(partial.where(F.col("n") != 0), f"{out}/partials", batch_id)
 
-    run_to_end(changes, f"{out}/checkpoint", on_batch, "hashtag_windows")
+    run_to_end(source, f"{out}/checkpoint", on_batch, "hashtag_windows")
     partials = read_batches(spark, f"{out}/partials")
     if partials is None:
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, tag string, n bigint")
@@ -220,8 +220,9 @@ def harvest_topic_corpus(spark: SparkSession, root: str) -> DataFrame:
     out = job_dir(spark, "harvest_topic_corpus", _posts_path(root), layout=STATE_LAYOUT + 1)
 
     def on_batch(df, batch_id):
-        versions = df.select("post_id", "received_at", "retweet_count")
-        toks = topic_tokens(df).join(versions, "post_id").persist()
+        accepted = latest_changes(spark, df, f"{out}/accepted", batch_id, ["text"]).where(F.col("sign") > 0)
+        versions = accepted.select("post_id", "received_at", "retweet_count")
+        toks = topic_tokens(accepted).join(versions, "post_id").persist()
         append_batch(toks.where(F.col("split") == "test").drop("topic"), f"{out}/test", batch_id)
         train = toks.where(F.col("split") == "train").drop("split").withColumn("batch_id", F.lit(batch_id))
         train.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
@@ -229,8 +230,7 @@ def harvest_topic_corpus(spark: SparkSession, root: str) -> DataFrame:
         append_batch(versions, f"{out}/versions", batch_id)
         toks.unpersist()
 
-    changes = latest_changes(_source(spark, root), [("text", "string")]).where(F.col("sign") > 0)
-    run_to_end(changes, f"{out}/checkpoint", on_batch, "harvest")
+    run_to_end(_source(spark, root), f"{out}/checkpoint", on_batch, "harvest")
     schema = "split string, topic string, post_id bigint, position int, token string"
     if not exists(spark, f"{out}/versions"):
         return spark.createDataFrame([], schema)
