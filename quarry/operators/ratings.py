@@ -101,3 +101,8 @@ def restaurant_catalog(restaurants: DataFrame) -> DataFrame:
     """Tags text split on '|', trimmed, empty pieces dropped; null gives []."""
     pieces = F.transform(F.split(F.coalesce(F.col("tags"), F.lit("")), r"\|", -1), strip_ws)
     return restaurants.select("item_id", "name", F.filter(pieces, lambda t: t != "").alias("tags"))
+
+
+def add_ratings(ratings: DataFrame, extra: DataFrame) -> DataFrame:
+    """Bag union of two rating tables (repeats kept), matched by column name."""
+    return ratings.unionByName(extra.select(*ratings.columns))
