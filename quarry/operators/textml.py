@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import LETTER_RUN, strip_ws
-from quarry.operators.metrics import accuracy, confusion_matrix
 from quarry.operators.sizing import collect_bounded, literal_array, literal_map, maybe_broadcast
 
 # The three topic labels, in alphabetical order (their index is the position).
@@ -181,4 +180,3 @@ def fit_text_model(corpus: DataFrame, rules: TermRules) -> TextModel:
     return TextModel(idf, n_train, params, totals)
 
 
-confusion = confusion_matrix

@@ -12,7 +12,7 @@ from quarry.operators import recommend as REC
 from quarry.operators.posts import current_posts
 from quarry.operators.sizing import maybe_broadcast
 from quarry.session import job_dir
-from quarry.sources.sinks import keyed_merge, model_saved, save_model, write_lines, write_outbox, write_report
+from quarry.sources.sinks import keyed_merge, model_saved, save_model, write_outbox, write_report
 from quarry.sources.tables import load, table_path
 
 log = logging.getLogger("quarry")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import textml as TM
+from quarry.operators.metrics import accuracy, confusion_matrix
 from quarry.session import job_dir
 from quarry.sources.sinks import completed, write_report
 from quarry.sources.tables import load, table_path
@@ -109,8 +110,12 @@ def naive_bayes_text_model(spark: SparkSession, root: str) -> DataFrame:
     return TM.fit_text_model(corpus, rules).params
 
 
+def _classifier_dir(spark: SparkSession, root: str) -> str:
+    return job_dir(spark, "text_classifier", table_path(root, "corpus_files"))
+
+
 def model_dir(spark: SparkSession, root: str) -> str:
-    return f"{job_dir(spark, 'text_classifier', table_path(root, 'corpus_files'))}/model"
+    return f"{_classifier_dir(spark, root)}/model"
 
 
 def text_classifier_training(spark: SparkSession, root: str) -> DataFrame:
@@ -125,8 +130,8 @@ def text_classifier_training(spark: SparkSession, root: str) -> DataFrame:
         parts.where((F.col("split") == "test") & F.col("label").isNotNull()).select("doc_id", "label"), "doc_id")
     pairs = model.predict(test, rules).join(test.select("doc_id", F.col("label").alias("actual")), "doc_id") \
         .checkpoint(eager=True)
-    write_report(spark, f"{path}/../report", accuracy=TM.accuracy(pairs), n_test=pairs.count())
-    return TM.confusion(pairs).select("actual", "predicted", "n")
+    write_report(spark, f"{_classifier_dir(spark, root)}/report", accuracy=accuracy(pairs), n_test=pairs.count())
+    return confusion_matrix(pairs).select("actual", "predicted", "n")
 
 
 def load_text_model(spark: SparkSession, root: str) -> TM.TextModel:
