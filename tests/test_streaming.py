@@ -76,3 +76,22 @@ def test_redelivery_with_changed_text_counts_latest(spark, scratch):
     got = {(r.tag, r.n) for r in S.windowed_hashtag_counts(spark, scratch).where("window_start = "
            "timestamp'2026-03-02 00:00:00'").collect()}
     assert got == {("#a", 1), ("#c", 1)}
+
+
+def test_trending_writes_each_window_once(spark, sf001, scratch):
+    table = pq.read_table(os.path.join(sf001, "posts.parquet")).sort_by("received_at")
+    folder = os.path.join(scratch, "posts.parquet")
+    os.makedirs(folder)
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(folder, "part-0.parquet"))
+    S.trending_hashtags(spark, scratch)
+    pq.write_table(table.slice(half), os.path.join(folder, "part-1.parquet"))
+    full = S.trending_hashtags(spark, scratch)
+    S.trending_hashtags(spark, scratch)
+    from quarry.session import job_dir
+    out = job_dir(spark, "trending_hashtags", os.path.join(scratch, "posts.parquet"), layout=S.STATE_LAYOUT)
+    written = spark.read.parquet(f"{out}/rankings")
+    per_window = written.groupBy("window_start", "rank").count()
+    assert per_window.where("count > 1").count() == 0
+    assert written.select("window_start").distinct().count() == full.select("window_start").distinct().count()
+    assert spark.read.text(f"{out}/outbox").count() > 0
