@@ -9,6 +9,8 @@ always contains their best ``n`` unrated items.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,21 +66,31 @@ def scored_error(model: ALSModel, rows: DataFrame, rating_col: str = "rating") -
             "rmse": None if mse is None else mse ** 0.5}
 
 
-def tune_als(train: DataFrame, validation: DataFrame, grid: list[tuple[int, float, int]], seed: int = 42):
+def tune_als(train: DataFrame, validation: DataFrame, grid: list[tuple[int, float, int]], seed: int = 42,
+             parallelism: int = 4):
     """Fit every (rank, reg, iterations) setting; lowest validation RMSE wins.
 
-    Settings are tried in the given order and the first wins ties.  Returns
-    the best model, its setting and the per-setting validation RMSE.
+    Settings are fitted concurrently (Spark runs jobs from several threads
+    side by side), then compared in the given order so the first wins ties.
+    Returns the best model, its setting and the per-setting validation RMSE.
     """
-    best, best_setting, best_rmse, tried = None, None, None, []
     train = train.persist()
-    for rank, reg, iters in grid:
+    validation = validation.persist()
+
+    def trial(setting):
+        rank, reg, iters = setting
         model = fit_als(train, rank, iters, reg, seed)
-        err = scored_error(model, validation)
+        return model, scored_error(model, validation)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(trial, grid))
+    best, best_setting, best_rmse, tried = None, None, None, []
+    for (rank, reg, iters), (model, err) in zip(grid, results):
         tried.append({"rank": rank, "reg": reg, "iterations": iters, "validation_rmse": err["rmse"]})
         if err["rmse"] is not None and (best_rmse is None or err["rmse"] < best_rmse):
             best, best_setting, best_rmse = model, (rank, reg, iters), err["rmse"]
     train.unpersist()
+    validation.unpersist()
     if best is None:
         raise ValueError("no setting could score the validation split")
     return best, best_setting, best_rmse, tried

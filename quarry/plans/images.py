@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml.classification import NaiveBayesModel
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,8 @@ from pyspark.sql import functions as F
 from quarry.operators import image as IM
 from quarry.operators.metrics import accuracy, confusion_matrix
 from quarry.session import job_dir
-from quarry.sources.sinks import materialize, model_saved, save_model, write_lines, write_report
+from quarry.sources.sinks import (completed, materialize, model_saved, read_report, save_model, write_lines,
+                                  write_report)
 from quarry.sources.tables import load, table_path
 
 VOCABULARY_SIZE = 400
@@ -85,29 +88,38 @@ def export_vector_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _vocabulary(spark, root, valid):
-    path = f"{_out(spark, root, 'image_classifier')}/vocabulary"
-    if not model_saved(spark, path):
-        save_model(IM.fit_vocabulary(valid, VOCABULARY_SIZE), path)
-    return KMeansModel.load(path)
+    """The 400-word vocabulary, fitted once and shared by every image job.
+
+    A fit writes its model and then its report (final cost, k, iterations);
+    a later job reuses the model only when both were completely written.
+    """
+    base = f"{_out(spark, root, 'visual_vocabulary')}"
+    path, report = f"{base}/model", f"{base}/report"
+    saved = model_saved(spark, path) and completed(spark, report) and "fit_id" in read_report(spark, report)
+    if not saved:
+        model = IM.fit_vocabulary(valid, VOCABULARY_SIZE)
+        save_model(model, path)
+        write_report(spark, report, cost=model.summary.trainingCost, k=len(model.clusterCenters()),
+                     iterations=model.summary.numIter, fit_id=uuid.uuid4().hex)
+    return KMeansModel.load(path), read_report(spark, report)["fit_id"]
 
 
 def visual_vocabulary(spark: SparkSession, root: str) -> DataFrame:
-    valid = _valid(spark, root)
-    model = IM.fit_vocabulary(valid, VOCABULARY_SIZE)
-    out = _out(spark, root, "visual_vocabulary")
-    save_model(model, f"{out}/model")
-    write_report(spark, f"{out}/report", cost=model.summary.trainingCost, k=len(model.clusterCenters()),
-                 iterations=model.summary.numIter)
-    return IM.vocabulary_table(spark, model)
+    """The vocabulary's centres; its final cost is in the saved report."""
+    return IM.vocabulary_table(spark, _vocabulary(spark, root, _valid(spark, root))[0])
 
 
 def _trained(spark, root):
-    """Vocabulary, histograms and model, each reused only when completely saved."""
+    """Vocabulary, histograms and model, each reused only when completely saved.
+
+    Histograms and the classifier live under the vocabulary's fit id, so a
+    refitted vocabulary never meets histograms built from an older one.
+    """
     rows = load(spark, root, "image_descriptors")
     valid = _valid(spark, root)
     names = IM.labels(valid)
-    out = _out(spark, root, "image_classifier")
-    vocab = _vocabulary(spark, root, valid)
+    vocab, fit_id = _vocabulary(spark, root, valid)
+    out = f"{_out(spark, root, 'image_classifier')}/{fit_id}"
     k = len(vocab.clusterCenters())
     hist = materialize(spark, f"{out}/histograms", lambda: IM.histograms(valid, vocab, k))
     split = IM.split_images(valid)
@@ -137,6 +149,6 @@ def rank_image_tags(spark: SparkSession, root: str) -> DataFrame:
 def trained_image_model(spark: SparkSession, root: str):
     """(vocabulary, classifier, label names) for scoring new images."""
     _, names, _, model, _ = _trained(spark, root)
-    return _vocabulary(spark, root, _valid(spark, root)), model, names
+    return _vocabulary(spark, root, _valid(spark, root))[0], model, names
 
 
