@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import ratings as R
 from quarry.operators import recommend as REC
+from quarry.operators.ordering import number_within
 from quarry.operators.posts import current_posts
 from quarry.operators.sizing import maybe_broadcast
 from quarry.session import job_dir
@@ -248,8 +249,8 @@ def recommend_by_segment(spark: SparkSession, root: str, n: int = 5) -> DataFram
     seg = langs.groupBy("user_id").agg(F.min_by("lang", F.struct(-F.col("n"), F.col("lang"))).alias("segment"))
     valid = R.valid_ratings(ratings, restaurants)
     scores = valid.join(seg, "user_id").groupBy("segment", "item_id").agg(F.avg("rating").alias("score"))
-    ranked = scores.withColumn("seg_rank", F.row_number().over(
-        Window.partitionBy("segment").orderBy(F.col("score").desc(), F.col("item_id").asc())))
+    ranked = number_within(scores.withColumn("_neg", -F.col("score")), ["segment"], ["_neg", "item_id"],
+                           "seg_rank").drop("_neg")
     rated_any = ratings.select("user_id", "item_id").distinct()
     need = seg.join(rated_any.groupBy("user_id").agg(F.count(F.lit(1)).alias("r")), "user_id", "left") \
         .select("user_id", "segment", (F.lit(n) + F.coalesce("r", F.lit(0))).alias("need"))
