@@ -66,3 +66,36 @@ def test_classifier_above_chance(spark, sf001):
     assert total > 0 and sum(r.n for r in rows if r.actual == r.predicted) / total > 0.5
     m = audio.binary_classifier_metrics(spark, sf001).first()
     assert all(0 <= v <= 1 for v in (m.tpr, m.fpr, m.auc_roc, m.auc_pr))
+
+
+def test_clip_summary_and_peaks_brute_force(spark, sf001):
+    clips = spark.read.parquet(f"{sf001}/audio_clips.parquet").toPandas()
+    got = {r.clip_id: r for r in audio.clip_spectral_features(spark, sf001).collect()}
+    peaks = {(r.clip_id, r.frame_no): list(r.peaks) for r in audio.spectral_peaks(spark, sf001).collect()}
+    seen = 0
+    for cid, s in zip(clips.clip_id, clips.samples):
+        if s is None or len(s) < 512:
+            assert cid not in got
+            continue
+        seen += 1
+        x = np.asarray(s, dtype=np.float64)
+        frames = x[: len(x) // 512 * 512].reshape(-1, 512)
+        mags = np.abs(np.fft.rfft(frames, axis=1))
+        rms = np.sqrt((frames ** 2).mean(axis=1))
+        r = got[cid]
+        assert r.n_frames == len(frames)
+        assert math.isclose(r.low_energy_fraction, float((rms < rms.mean()).mean()), rel_tol=1e-9)
+        assert math.isclose(r.variability, float(mags.std(axis=1, ddof=1).mean()), rel_tol=1e-7)
+        comp = []
+        for m in mags:
+            if (m > 0).all():
+                lm = np.log(m)
+                comp.append(np.abs(lm[1:-1] - (lm[:-2] + lm[1:-1] + lm[2:]) / 3).sum())
+        if comp:
+            assert math.isclose(r.compactness, float(np.mean(comp)), rel_tol=1e-7)
+        else:
+            assert r.compactness is None
+        for f, m in enumerate(mags):
+            want = [k for k in range(1, 256) if m[k] > m[k - 1] and m[k] > m[k + 1] and m[k] >= 0.1 * m.max()]
+            assert peaks[(cid, f)] == want
+    assert seen == len(got)
