@@ -15,8 +15,6 @@ depend on arrival order or batch boundaries.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +28,6 @@ from quarry.sources.tables import POSTS, load, stream, table_path
 from quarry.streaming.latest import latest_changes
 from quarry.streaming.runner import run_to_end
 
-log = logging.getLogger("quarry")
-
 TOPICS = ["Restaurants", "Movies", "Sports"]
 
 # Version of the saved state of the jobs that keep latest-delivery state.
@@ -93,8 +89,8 @@ def posts_upsert(spark: SparkSession, root: str, out: str | None = None) -> Data
 def _partial_window_counts(spark, root, out, size, slide):
     """Signed per-batch partial counts of hashtags per window, then summed.
 
-    Only the latest delivery of a post counts: the stateful step retracts a
-    superseded delivery's tags, so the sum equals the batch definition.
+    Only the latest delivery of a post counts: each batch retracts the tags
+    of deliveries it supersedes, so the sum equals the batch definition.
     """
     source = _source(spark, root).select("post_id", "received_at", "retweet_count", "created_at",
                                          hashtags("text").alias("tags"))
@@ -217,27 +213,27 @@ def topic_tokens(posts: DataFrame, topics: list[str] = TOPICS) -> DataFrame:
 
 def harvest_topic_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Collect test tokens and per-topic training tokens from all available posts."""
-    out = job_dir(spark, "harvest_topic_corpus", _posts_path(root), layout=STATE_LAYOUT + 1)
+    out = job_dir(spark, "harvest_topic_corpus", _posts_path(root), layout=STATE_LAYOUT + 2)
 
     def on_batch(df, batch_id):
         accepted = latest_changes(spark, df, f"{out}/accepted", batch_id, ["text"]).where(F.col("sign") > 0)
-        versions = accepted.select("post_id", "received_at", "retweet_count")
-        toks = topic_tokens(accepted).join(versions, "post_id").persist()
+        toks = topic_tokens(accepted).join(accepted.select("post_id", "received_at", "retweet_count"), "post_id") \
+            .persist()
         append_batch(toks.where(F.col("split") == "test").drop("topic"), f"{out}/test", batch_id)
         train = toks.where(F.col("split") == "train").drop("split").withColumn("batch_id", F.lit(batch_id))
         train.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("topic", "batch_id").parquet(f"{out}/train")
-        append_batch(versions, f"{out}/versions", batch_id)
         toks.unpersist()
 
     run_to_end(_source(spark, root), f"{out}/checkpoint", on_batch, "harvest")
     schema = "split string, topic string, post_id bigint, position int, token string"
-    if not exists(spark, f"{out}/versions"):
+    if not exists(spark, f"{out}/accepted"):
         return spark.createDataFrame([], schema)
-    versions = spark.read.parquet(f"{out}/versions")
+    versions = spark.read.parquet(f"{out}/accepted")
     latest = P.current_posts(versions.select("post_id", "received_at", "retweet_count")) \
         .select("post_id", "received_at", "retweet_count")
     parts = []
+
     def current(rows: DataFrame) -> DataFrame:
         r, v = rows.alias("r"), latest.alias("v")
         cond = (F.col("r.post_id") == F.col("v.post_id")) & (F.col("r.received_at") == F.col("v.received_at")) \
