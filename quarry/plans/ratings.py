@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from quarry.operators.ordering import number_within
 from quarry.operators.posts import current_posts
 from quarry.operators.sizing import maybe_broadcast
 from quarry.session import job_dir
-from quarry.sources.sinks import keyed_merge, model_saved, save_model, write_outbox, write_report
+from quarry.sources.sinks import keyed_merge, materialize, model_saved, save_model, write_outbox, write_report
 from quarry.sources.tables import load, table_path
 
 log = logging.getLogger("quarry")
@@ -173,9 +174,17 @@ def als_rating_fit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _tuned(spark, root):
-    """Tune on the splits; save the chosen model and the run figures once."""
-    ratings, restaurants, indexed, users, items = _indexed_valid(spark, root)
-    out = job_dir(spark, "tuned_restaurant_recommendation", table_path(root, "ratings"))
+    """Tune on the splits; save the chosen model and the run figures once.
+
+    The id-to-index tables the model was trained with are saved beside it
+    and reused with it, so a reloaded model always meets its own indexes.
+    """
+    ratings, restaurants = _inputs(spark, root)
+    valid = R.with_split(R.valid_ratings(ratings, restaurants))
+    out = job_dir(spark, "tuned_restaurant_recommendation", table_path(root, "ratings"), layout=2)
+    users = materialize(spark, f"{out}/users", lambda: REC.dense_index(valid, "user_id", "u"))
+    items = materialize(spark, f"{out}/items", lambda: REC.dense_index(valid, "item_id", "i"))
+    indexed = REC.index_ratings(valid, users, items).persist()
     model_path = f"{out}/model"
     if not model_saved(spark, model_path):
         sizes = R.split_sizes(indexed).collect()
@@ -194,7 +203,6 @@ def _tuned(spark, root):
                      test_unscored=test_err["n_unscored"], baseline_rmse=base["baseline_rmse"],
                      improvement_pct=improvement)
         save_model(model, model_path)
-    from pyspark.ml.recommendation import ALSModel
     return ratings, restaurants, indexed, users, items, ALSModel.load(model_path), out
 
 
