@@ -30,3 +30,17 @@ def geo_cells(log: DataFrame) -> DataFrame:
     located = log.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     return located.groupBy("device_id", F.col("lat").cast("int").alias("cell_lat"),
                            F.col("lon").cast("int").alias("cell_lon")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def hourly_summary(readings: DataFrame) -> DataFrame:
+    """Heart rate and steps per device and UTC hour from parsed readings.
+
+    Heart-rate values of 0 (session starts) or below (glitches) are left out;
+    steps are the rise of the cumulative step counter within the hour.
+    """
+    hour = F.date_trunc("hour", "ts").alias("hour_start")
+    hr = F.when((F.col("sensor") == "heart_rate") & (F.col("value") > 0), F.col("value"))
+    steps = F.when(F.col("sensor") == "step_counter", F.col("value"))
+    return readings.where(F.col("ts").isNotNull()).groupBy("device_id", hour).agg(
+        F.count(hr).alias("hr_readings"), F.avg(hr).alias("hr_mean"), F.min(hr).alias("hr_min"),
+        F.max(hr).alias("hr_max"), (F.max(steps) - F.min(steps)).alias("steps"))

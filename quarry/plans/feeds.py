@@ -73,6 +73,17 @@ from u where regexp_full_match(inner_ts, '[0-9]{8}_[0-9]{6}')
   and try_strptime(inner_ts, '%Y%m%d_%H%M%S') is not null
 """
 
+SENSOR_HOURLY_SUMMARY_SQL = "with readings as (" + SENSOR_LOG_INGEST_SQL + """)
+select device_id, date_trunc('hour', ts) as hour_start,
+       count(case when sensor = 'heart_rate' and value > 0 then value end) as hr_readings,
+       avg(case when sensor = 'heart_rate' and value > 0 then value end) as hr_mean,
+       min(case when sensor = 'heart_rate' and value > 0 then value end) as hr_min,
+       max(case when sensor = 'heart_rate' and value > 0 then value end) as hr_max,
+       max(case when sensor = 'step_counter' then value end)
+         - min(case when sensor = 'step_counter' then value end) as steps
+from readings group by all
+"""
+
 
 def weather_flatten(spark: SparkSession, root: str) -> DataFrame:
     return FD.flatten_weather(load(spark, root, "api_responses"))
@@ -148,5 +159,10 @@ def append_by_sensor(spark: SparkSession, readings: DataFrame, path: str, source
     return spark.read.parquet(path).where(F.col("source_log") == tag).select(*S.SENSOR_COLUMNS)
 
 
+def sensor_hourly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Heart rate (glitches and session-start zeros left out) and steps per device and hour."""
+    return S.hourly_summary(S.with_parsed_ts(load(spark, root, "sensor_log")))
+
+
 def sensor_geo_cells(spark: SparkSession, root: str) -> DataFrame:
     return S.geo_cells(load(spark, root, "sensor_log"))

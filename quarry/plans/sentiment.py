@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarry.functions.sentiment import Lexicon
+from quarry.functions.sentiment import Lexicon, sentiment_class
+from quarry.functions.text import hashtags
 from quarry.operators import sentiment as SE
 from quarry.operators.posts import current_posts
 from quarry.sources.tables import load
@@ -15,3 +17,21 @@ def post_sentiment(spark: SparkSession, root: str) -> DataFrame:
     lex = Lexicon.from_table(load(spark, root, "lexicon"))
     posts = current_posts(load(spark, root, "posts").select("post_id", "received_at", "retweet_count", "text"))
     return SE.post_sentiment(posts, lex)
+
+
+def hashtag_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Mean lexicon sentiment of the posts carrying each hashtag.
+
+    One row per '#' token (as the trend jobs define tags): the number of
+    distinct posts with the tag, how many of them have a sentiment class,
+    their mean rating (class + 1) and the share rated positive (class 3 or 4).
+    """
+    lex = Lexicon.from_table(load(spark, root, "lexicon"))
+    posts = current_posts(load(spark, root, "posts").select("post_id", "received_at", "retweet_count", "text"))
+    scored = posts.select("post_id", F.array_distinct(hashtags("text")).alias("tags"),
+                          sentiment_class("text", lex).alias("c"))
+    per_tag = scored.select("post_id", "c", F.explode("tags").alias("tag"))
+    return per_tag.groupBy("tag").agg(
+        F.count(F.lit(1)).alias("n_posts"), F.count("c").alias("n_scored"),
+        F.avg(F.col("c") + 1).alias("mean_rating"),
+        F.avg(F.when(F.col("c").isNotNull(), (F.col("c") >= 3).cast("double"))).alias("positive_share"))

@@ -41,3 +41,15 @@ def test_media_posts_run(spark, sf001):
     recs = feeds.media_sentiment_recommendation(spark, sf001).collect()
     rated = {(r.user_bucket, r.tag_id) for r in ratings}
     assert all((r.user_bucket, r.tag_id) not in rated for r in recs)
+
+
+def test_sensor_hourly_summary_sql(spark, sf001):
+    assert_same(feeds.sensor_hourly_summary(spark, sf001), sf001, feeds.SENSOR_HOURLY_SUMMARY_SQL)
+
+
+def test_hashtag_sentiment_consistent(spark, sf001):
+    from quarry.plans import sentiment
+    rows = sentiment.hashtag_sentiment(spark, sf001).collect()
+    assert rows and all(r.n_scored <= r.n_posts for r in rows)
+    assert all(r.mean_rating is None or 1.0 <= r.mean_rating <= 5.0 for r in rows)
+    assert all(r.positive_share is None or 0.0 <= r.positive_share <= 1.0 for r in rows)
