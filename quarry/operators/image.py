@@ -118,23 +118,38 @@ def histograms(valid: DataFrame, vocab, k: int) -> DataFrame:
     return packed.join(labelled, "image_id").select("image_id", "label", dense.alias("histogram"))
 
 
-def fit_image_classifier(train: DataFrame, names: list[str]):
+def fit_image_classifier(train: DataFrame) -> tuple:
+    """Multinomial naive Bayes (smoothing 1) on training histograms.
+
+    Labels are indexed among those present in the training split (Spark's
+    model numbers classes by that position), and the label list is returned
+    so predictions map back to names.
+    """
+    names = labels(train)
     data = train.select(array_to_vector("histogram").alias("features"),
                         (F.array_position(literal_array(names), F.col("label")) - 1).cast("double").alias("y"))
-    return NaiveBayes(smoothing=1.0, modelType="multinomial", labelCol="y", featuresCol="features").fit(data)
+    model = NaiveBayes(smoothing=1.0, modelType="multinomial", labelCol="y", featuresCol="features").fit(data)
+    return model, names
 
 
 def classify(model, hist: DataFrame, names: list[str]) -> DataFrame:
-    """Predicted label and the probability of every label per image."""
+    """Predicted label and the probability of every trained label per image."""
     scored = model.transform(hist.withColumn("features", array_to_vector("histogram")))
     return scored.select("image_id", "label",
                          F.element_at(literal_array(names), F.col("prediction").cast("int") + 1).alias("predicted"),
                          vector_to_array("probability").alias("p"))
 
 
-def rank_tags(scored: DataFrame, names: list[str]) -> DataFrame:
+def rank_tags(scored: DataFrame, names: list[str], categories: list[str] | None = None) -> DataFrame:
+    """All ``categories`` of each image ranked by probability (ties by name);
+    categories the model never saw in training have probability 0."""
     flat = scored.select("image_id", F.posexplode("p").alias("i", "probability")) \
         .select("image_id", F.element_at(literal_array(names), F.col("i") + 1).alias("category"), "probability")
+    unseen = [c for c in (categories or names) if c not in names]
+    if unseen:
+        zeros = scored.select("image_id", F.explode(literal_array(unseen)).alias("category"),
+                              F.lit(0.0).alias("probability"))
+        flat = flat.unionByName(zeros)
     w = Window.partitionBy("image_id").orderBy(F.col("probability").desc(), F.col("category").asc())
     return flat.select("image_id", F.row_number().over(w).cast("int").alias("rank"), "category", "probability")
 

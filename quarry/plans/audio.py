@@ -11,7 +11,7 @@ from quarry.operators import audio as AU
 from quarry.operators.metrics import accuracy, binary_metrics, confusion_matrix
 from quarry.operators.sizing import literal_array
 from quarry.session import job_dir
-from quarry.sources.sinks import model_saved, save_model, write_report
+from quarry.sources.sinks import completed, model_saved, save_model, write_report
 from quarry.sources.tables import load, table_path
 
 
@@ -59,22 +59,35 @@ def area_moments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _classified(spark, root):
-    """Fit (or reuse the saved) two-class model; score the testing clips."""
+    """Fit (or reuse the saved) two-class model; score the testing clips.
+
+    Labels are indexed among those present in the training clips, in the
+    drum, flute order, and that list is saved with the model (Spark's model
+    numbers classes by position among the labels it was trained on).
+    """
     clips = load(spark, root, "audio_clips")
-    out = job_dir(spark, "audio_classifier", table_path(root, "audio_clips"))
+    out = job_dir(spark, "audio_classifier", table_path(root, "audio_clips"), layout=2)
     paths = AU.clip_paths(clips)
-    label_idx = (F.array_position(literal_array(AU.LABELS), F.col("label")) - 1).cast("double")
     data = AU.clip_features(clips).join(paths, "clip_id").where(F.col("label").isin(*AU.LABELS)) \
-        .select("clip_id", "split", "label", label_idx.alias("y"), array_to_vector("features").alias("vec")).persist()
-    model_path = f"{out}/model"
-    if not model_saved(spark, model_path):
+        .select("clip_id", "split", "label", array_to_vector("features").alias("vec")).persist()
+    model_path, labels_path = f"{out}/model", f"{out}/model_labels"
+    if not (model_saved(spark, model_path) and completed(spark, labels_path)):
+        train = data.where(F.col("split") == "training")
+        present = {r.label for r in train.select("label").distinct().collect()}
+        trained = [c for c in AU.LABELS if c in present]
+        y = (F.array_position(literal_array(trained), F.col("label")) - 1).cast("double")
         nb = NaiveBayes(smoothing=1.0, modelType="multinomial", labelCol="y", featuresCol="vec")
-        save_model(nb.fit(data.where(F.col("split") == "training")), model_path)
+        save_model(nb.fit(train.withColumn("y", y)), model_path)
+        spark.createDataFrame(list(enumerate(trained)), "position int, label string") \
+            .write.mode("overwrite").parquet(labels_path)
     model = NaiveBayesModel.load(model_path)
+    trained = [r.label for r in spark.read.parquet(labels_path).orderBy("position").collect()]
+    positive = trained.index(AU.LABELS[1]) if AU.LABELS[1] in trained else None
+    score = F.get(vector_to_array("probability"), positive) if positive is not None else F.lit(0.0)
     scored = model.transform(data.where(F.col("split") == "testing")).select(
-        "clip_id", F.col("label").alias("actual"), "y",
-        F.element_at(literal_array(AU.LABELS), F.col("prediction").cast("int") + 1).alias("predicted"),
-        F.get(vector_to_array("probability"), 1).alias("score"))
+        "clip_id", F.col("label").alias("actual"), (F.col("label") == AU.LABELS[1]).cast("double").alias("y"),
+        F.element_at(literal_array(trained), F.col("prediction").cast("int") + 1).alias("predicted"),
+        score.alias("score"))
     return clips, scored, out
 
 

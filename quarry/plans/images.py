@@ -124,16 +124,20 @@ def _trained(spark, root):
     hist = materialize(spark, f"{out}/histograms", lambda: IM.histograms(valid, vocab, k))
     split = IM.split_images(valid)
     hist = hist.join(split, "image_id")
-    model_path = f"{out}/naive_bayes"
-    if not model_saved(spark, model_path):
-        save_model(IM.fit_image_classifier(hist.where(F.col("split") == "train"), names), model_path)
+    model_path, labels_path = f"{out}/naive_bayes", f"{out}/naive_bayes_labels"
+    if not (model_saved(spark, model_path) and completed(spark, labels_path)):
+        model, trained = IM.fit_image_classifier(hist.where(F.col("split") == "train"))
+        save_model(model, model_path)
+        spark.createDataFrame(list(enumerate(trained)), "position int, label string") \
+            .write.mode("overwrite").parquet(labels_path)
     model = NaiveBayesModel.load(model_path)
-    return rows, names, hist, model, out
+    trained = [r.label for r in spark.read.parquet(labels_path).orderBy("position").collect()]
+    return rows, names, trained, hist, model, out
 
 
 def image_classifier_training(spark: SparkSession, root: str) -> DataFrame:
-    rows, names, hist, model, out = _trained(spark, root)
-    scored = IM.classify(model, hist.where(F.col("split") == "test"), names) \
+    rows, names, trained, hist, model, out = _trained(spark, root)
+    scored = IM.classify(model, hist.where(F.col("split") == "test"), trained) \
         .select(F.col("label").alias("actual"), "predicted").persist()
     unreadable = [r.image_id for r in IM.unreadable_images(rows).collect()]
     write_report(spark, f"{out}/report", accuracy=accuracy(scored), unreadable_images=unreadable,
@@ -142,13 +146,13 @@ def image_classifier_training(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rank_image_tags(spark: SparkSession, root: str) -> DataFrame:
-    _, names, hist, model, _ = _trained(spark, root)
-    return IM.rank_tags(IM.classify(model, hist.where(F.col("split") == "test"), names), names)
+    _, names, trained, hist, model, _ = _trained(spark, root)
+    return IM.rank_tags(IM.classify(model, hist.where(F.col("split") == "test"), trained), trained, names)
 
 
 def trained_image_model(spark: SparkSession, root: str):
-    """(vocabulary, classifier, label names) for scoring new images."""
-    _, names, _, model, _ = _trained(spark, root)
-    return _vocabulary(spark, root, _valid(spark, root))[0], model, names
+    """(vocabulary, classifier, trained label names) for scoring new images."""
+    _, _, trained, _, model, _ = _trained(spark, root)
+    return _vocabulary(spark, root, _valid(spark, root))[0], model, trained
 
 
