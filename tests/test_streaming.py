@@ -95,3 +95,9 @@ def test_trending_writes_each_window_once(spark, sf001, scratch):
     assert per_window.where("count > 1").count() == 0
     assert written.select("window_start").distinct().count() == full.select("window_start").distinct().count()
     assert spark.read.text(f"{out}/outbox").count() > 0
+
+
+def test_watermarked_counts_equal_exact_when_lateness_covers_the_feed(spark, sf001):
+    exact = S.windowed_hashtag_counts(spark, sf001)
+    bounded = S.windowed_hashtag_counts(spark, sf001, allowed_lateness="3 days")
+    assert exact.exceptAll(bounded).count() == 0 and bounded.exceptAll(exact).count() == 0
