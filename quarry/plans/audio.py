@@ -94,8 +94,9 @@ def _classified(spark, root):
 def audio_classifier_training(spark: SparkSession, root: str) -> DataFrame:
     clips, scored, out = _classified(spark, root)
     scored = scored.persist()
-    skipped = [r.clip_id for r in AU.skipped_clips(clips).collect()]
-    write_report(spark, f"{out}/report", accuracy=accuracy(scored), skipped_clips=skipped, evaluated=scored.count())
+    AU.skipped_clips(clips).write.mode("overwrite").parquet(f"{out}/skipped_clips")
+    write_report(spark, f"{out}/report", accuracy=accuracy(scored), evaluated=scored.count(),
+                 skipped_clips=spark.read.parquet(f"{out}/skipped_clips").count())
     return confusion_matrix(scored)
 
 

@@ -139,9 +139,10 @@ def image_classifier_training(spark: SparkSession, root: str) -> DataFrame:
     rows, names, trained, hist, model, out = _trained(spark, root)
     scored = IM.classify(model, hist.where(F.col("split") == "test"), trained) \
         .select(F.col("label").alias("actual"), "predicted").persist()
-    unreadable = [r.image_id for r in IM.unreadable_images(rows).collect()]
-    write_report(spark, f"{out}/report", accuracy=accuracy(scored), unreadable_images=unreadable,
-                 test_images=scored.count())
+    unreadable = IM.unreadable_images(rows)
+    unreadable.write.mode("overwrite").parquet(f"{out}/unreadable_images")
+    write_report(spark, f"{out}/report", accuracy=accuracy(scored), test_images=scored.count(),
+                 unreadable_images=spark.read.parquet(f"{out}/unreadable_images").count())
     return confusion_matrix(scored)
 
 
