@@ -11,6 +11,7 @@ def _clips(spark, rows):
 
 
 def test_sine_and_silence(spark):
+    # Made-up clips for the test: a sine, silence, a too-short clip and an unreadable one.
     t = np.arange(1024)
     sine = np.sin(2 * np.pi * 8 * t / 512).astype(np.float32).tolist()
     df = _clips(spark, [(1, "audio/training/flute/a.wav", 8000, sine),

@@ -15,6 +15,7 @@ def test_mutual_friends_fixture(spark):
 
 
 def test_graph_edge_cases(spark):
+    # Made-up adjacency lines for the test, with deliberately malformed pieces.
     lines = [(1, "2\t"), (1, "2  2"), (3, "3 x 4"), (9999999999, None), (6, "7"), (7, "6")]
     df = spark.createDataFrame(lines, "user_id long, friends string")
     edges = {(r.a, r.b): r.listed_both for r in G.friend_edges(df).collect()}

@@ -20,6 +20,7 @@ def _wav_bytes(x, rate=8000):
 
 
 def test_decode_wav(spark):
+    # A made-up WAV file and a corrupted one for the test.
     x = np.sin(2 * np.pi * np.arange(1024) * 8 / 512)
     files = spark.createDataFrame([("a.wav", bytearray(_wav_bytes(x))), ("bad.wav", bytearray(b"nope"))],
                                   "path string, content binary")

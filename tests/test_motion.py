@@ -21,6 +21,7 @@ def test_pairwise_sql(spark, sf001):
 
 
 def test_pairwise_hot_block_split(spark, monkeypatch):
+    # Made-up readings for the test, all in one block.
     monkeypatch.setattr(C, "ROWS_PER_BUCKET", 3)
     rows = [(i, 1, float(i), 0.0, 0.0) for i in range(20)]
     df = spark.createDataFrame(rows, "reading_id long, device_id long, x double, y double, z double")

@@ -30,6 +30,7 @@ def test_trending_matches_sql(spark, sf001):
 
 
 def test_sliding_window_fixture(spark):
+    # A made-up post for the test.
     posts = spark.createDataFrame(
         [(1, 7, "1970-01-01 00:01:02", "1970-01-01 00:01:02", "en", "#a #a #b", 0, None)],
         "post_id long, user_id long, created_at string, received_at string, lang string, text string, "
@@ -43,6 +44,7 @@ def test_sliding_window_fixture(spark):
 
 
 def test_redelivery_keeps_latest(spark):
+    # Made-up deliveries for the test.
     rows = [
         (1, 7, "2026-03-02 00:00:00", "2026-03-02 00:00:05", "en", "x", 1, ["A"]),
         (1, 7, "2026-03-02 00:00:00", "2026-03-02 00:10:00", "en", "x", None, ["B"]),

@@ -24,6 +24,7 @@ def test_ratings_and_items(spark, scratch):
 
 
 def test_adjacency_and_vectors(spark, scratch):
+    # Made-up lines for the test.
     _write(f"{scratch}/adj.txt", "1 2 3\n2  1\t\n")
     adj = {r.user_id: r.friends for r in RD.read_adjacency(spark, f"{scratch}/adj.txt").collect()}
     assert adj == {1: "2 3", 2: "1"}
@@ -33,6 +34,7 @@ def test_adjacency_and_vectors(spark, scratch):
 
 
 def test_corpus_and_media(spark, scratch):
+    # Made-up files for the test.
     _write(f"{scratch}/corpus/train/Movies/1.txt", "a film\nline two")
     _write(f"{scratch}/media/drum/a.wav", "RIFF")
     c = RD.read_corpus(spark, f"{scratch}/corpus/*/*/*.txt").first()
@@ -42,12 +44,14 @@ def test_corpus_and_media(spark, scratch):
 
 
 def test_sensor_csv(spark, scratch):
+    # Made-up sensor records for the test, one with a corrupted timestamp.
     _write(f"{scratch}/hr.csv", '"72","20260302_120000"\n"0","2026030_1200"\n')
     rows = RD.read_sensor_log(spark, f"{scratch}/hr.csv", "heart_rate").collect()
     assert rows[0].ts is not None and rows[1].ts is None
 
 
 def test_delimited_and_label_folders(spark, scratch):
+    # Made-up rows for the test.
     df = spark.createDataFrame([("a;b", "x", 1), ("c", "y", 2)], "name string, tag string, n int")
     SK.write_delimited(df, f"{scratch}/out", sep=";", header=True, partition_by=["tag"], quote_all=True)
     back = spark.read.option("sep", ";").option("header", True).csv(f"{scratch}/out")
@@ -71,6 +75,7 @@ def test_materialize_requires_success(spark, scratch):
 
 
 def test_keyed_merge_is_batch_independent(spark, scratch):
+    # Made-up ratings for the test.
     from quarry.operators.ratings import latest_ratings
     rows = [(1, 1, 3.0, 10), (1, 1, 4.0, 20), (1, 1, 2.0, 20), (2, 1, 5.0, 5)]
     df = spark.createDataFrame(rows, "user_id long, item_id long, rating double, ts long")
@@ -81,6 +86,7 @@ def test_keyed_merge_is_batch_independent(spark, scratch):
 
 
 def test_outbox_is_idempotent(spark, scratch):
+    # A made-up notification for the test.
     msg = spark.createDataFrame([("#a (2 tweets)",)], "message string")
     SK.write_outbox(spark, msg, f"{scratch}/outbox", 7)
     SK.write_outbox(spark, msg, f"{scratch}/outbox", 7)
@@ -88,6 +94,7 @@ def test_outbox_is_idempotent(spark, scratch):
 
 
 def test_vector_sink_round_trip(spark, scratch):
+    # A made-up descriptor for the test.
     df = spark.createDataFrame([(1, 0, "/x/dish/1.jpg", [1.0, 2.5])], "image_id long, keypoint_no int, path string, "
                                "descriptor array<float>").withColumn("label", F.lit("dish"))
     SK.write_lines(IM.vector_lines(df, ["animal", "dish"]), f"{scratch}/vec")

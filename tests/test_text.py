@@ -11,6 +11,7 @@ def test_text_jobs_sql(spark, sf001, name):
 
 
 def test_idf_fixture(spark):
+    # Made-up term counts for the test.
     from quarry.operators import textml as TM
     tf = spark.createDataFrame([(1, "aaa", 1), (2, "aaa", 1), (3, "aaa", 1), (2, "bbb", 1), (3, "bbb", 1),
                                 (3, "ccc", 1)], "doc_id long, term string, tf long")
