@@ -126,8 +126,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def use_utc(spark: SparkSession) -> None:
+    """All timestamps in these tables are UTC; parse, truncate and show them so."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` under ``root`` with its declared schema."""
+    use_utc(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
@@ -145,6 +152,7 @@ def stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int
     files are picked up as they land); a table stored as one file streams
     from its parent folder filtered to that file name.
     """
+    use_utc(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

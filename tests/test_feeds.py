@@ -53,3 +53,13 @@ def test_hashtag_sentiment_consistent(spark, sf001):
     assert rows and all(r.n_scored <= r.n_posts for r in rows)
     assert all(r.mean_rating is None or 1.0 <= r.mean_rating <= 5.0 for r in rows)
     assert all(r.positive_share is None or 0.0 <= r.positive_share <= 1.0 for r in rows)
+
+
+def test_jobs_pin_utc(spark, sf001):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = feeds.sensor_log_ingest(spark, sf001)
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+        assert_same(got, sf001, feeds.SENSOR_LOG_INGEST_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
