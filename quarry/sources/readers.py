@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import strip_ws
 from quarry.operators.sensors import parse_compact_ts
+from quarry.sources.tables import use_utc
 
 
 def read_ratings(spark: SparkSession, path: str, sep: str = "::") -> DataFrame:
@@ -88,6 +89,7 @@ def read_media_posts(spark: SparkSession, path: str) -> DataFrame:
 
 def read_sensor_log(spark: SparkSession, path: str, sensor: str) -> DataFrame:
     """Quoted '"value","yyyyMMdd_HHmmss"' records of one sensor; bad times are null."""
+    use_utc(spark)
     raw = spark.read.schema("value double, recorded string").option("quote", '"').csv(path)
     return raw.select(F.lit(sensor).alias("sensor"), "value", "recorded", parse_compact_ts("recorded").alias("ts"))
 
