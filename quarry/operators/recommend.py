@@ -3,8 +3,8 @@
 ALS needs 32-bit ids, while user ids here can exceed that range, so ids are
 mapped to dense indexes first (:func:`dense_index`).  Top-n lists exclude
 items the user already rated; to stay exact without scoring every pair, each
-user is asked for ``n + (number of items they rated)`` candidates, which
-always contains their best ``n`` unrated items.
+user is asked for at least ``n + (number of items they rated)`` candidates,
+which always contains their best ``n`` unrated items.
 """
 
 from __future__ import annotations
@@ -15,10 +15,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Users with at most this many rated items are served in one batch; heavier
-# users get their own deeper request, so no cap ever truncates a list.
-LIGHT_USER_RATED = 200
-
+from quarry.operators.sizing import maybe_broadcast
 
 def dense_index(ids: DataFrame, column: str, out: str) -> DataFrame:
     """Map each distinct value of ``column`` to a dense int index 0..n-1.
@@ -104,24 +101,67 @@ def top_unrated(scored: DataFrame, rated: DataFrame, n: int, user: str = "user_i
     return fresh.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= n)
 
 
-def recommend_all(model: ALSModel, rated_idx: DataFrame, n: int = 5) -> DataFrame:
-    """Exact top-``n`` unrated items for every user in ``rated_idx`` (u, i).
-
-    Users are split by how many items they rated: light users share one
-    request of depth ``n + LIGHT_USER_RATED``; heavy users get a request of
-    depth ``n + their maximum``.  Returns (u, i, predicted).
-    """
-    per_user = rated_idx.groupBy("u").agg(F.count_distinct("i").alias("n_rated")).persist()
-    light = per_user.where(F.col("n_rated") <= LIGHT_USER_RATED)
-    heavy = per_user.where(F.col("n_rated") > LIGHT_USER_RATED)
-    heavy_depth = heavy.agg(F.max("n_rated")).first()[0]
-    parts = [model.recommendForUserSubset(light.select(F.col("u").alias(model.getUserCol())), n + LIGHT_USER_RATED)]
-    if heavy_depth:
-        parts.append(model.recommendForUserSubset(heavy.select(F.col("u").alias(model.getUserCol())),
-                                                  n + int(heavy_depth)))
+def _requests(model: ALSModel, tiers: DataFrame, depth_of) -> DataFrame:
+    """Ask the model for ``depth_of(tier)`` items for each tier's users; (u, i, predicted, depth)."""
+    parts = []
+    for row in tiers.select("tier").distinct().orderBy("tier").collect():
+        depth = depth_of(row.tier)
+        users = tiers.where(F.col("tier") == row.tier).select(F.col("u").alias(model.getUserCol()))
+        parts.append(model.recommendForUserSubset(users, depth).withColumn("depth", F.lit(depth)))
+    if not parts:
+        return None
     recs = parts[0]
     for extra in parts[1:]:
         recs = recs.unionByName(extra)
-    flat = recs.select(F.col(model.getUserCol()).alias("u"), F.explode("recommendations").alias("r")) \
-        .select("u", F.col(f"r.{model.getItemCol()}").alias("i"), F.col("r.rating").cast("double").alias("predicted"))
-    return flat
+    return recs.select(F.col(model.getUserCol()).alias("u"), "depth", F.explode("recommendations").alias("r")) \
+        .select("u", "depth", F.col(f"r.{model.getItemCol()}").alias("i"),
+                F.col("r.rating").cast("double").alias("predicted"))
+
+
+def _pick(cands: DataFrame, rated_idx: DataFrame, item_keys: DataFrame, n: int) -> DataFrame:
+    """Top ``n`` unrated candidates per user, ties by item key, with safety flags.
+
+    A user's list is safe unless the request may have cut a tie group or run
+    short: the request came back full and the last pick scores no higher
+    than the lowest candidate returned.
+    """
+    keyed = cands.join(item_keys, "i")
+    bounds = keyed.groupBy("u").agg(F.min("predicted").alias("_low"), F.count(F.lit(1)).alias("_got"),
+                                    F.first("depth").alias("_depth"))
+    fresh = keyed.join(rated_idx.select("u", "i"), ["u", "i"], "left_anti")
+    w = Window.partitionBy("u").orderBy(F.col("predicted").desc(), F.col("item_id").asc())
+    top = fresh.withColumn("rank_no", F.row_number().over(w).cast("int")).where(F.col("rank_no") <= n)
+    last = top.groupBy("u").agg(F.min("predicted").alias("_last"), F.count(F.lit(1)).alias("_picked"))
+    flags = bounds.join(last, "u", "left").select(
+        "u", ((F.col("_got") >= F.col("_depth"))
+              & (F.col("_picked").isNull() | (F.col("_picked") < n) | (F.col("_last") <= F.col("_low"))))
+        .alias("unsafe"))
+    return top.join(flags, "u")
+
+
+def recommend_all(model: ALSModel, rated_idx: DataFrame, item_keys: DataFrame, n: int = 5) -> DataFrame:
+    """Exact top-``n`` unrated items for every user in ``rated_idx`` (u, i).
+
+    A user who rated r items needs at least n + r candidates.  Users are
+    grouped into power-of-two depth tiers (the smallest 2^t >= n + r) and each
+    tier asks the model for 2^t items, so a user receives at most 2 (n + r)
+    candidates.  Users whose picks touch the lowest score of a full request
+    (a tie group may continue past it) are scored against every item.  Ties
+    are broken by ``item_keys.item_id``.  Returns (u, i, item_id, predicted, rank_no).
+    """
+    per_user = rated_idx.groupBy("u").agg(F.count_distinct("i").alias("n_rated"))
+    tiers = per_user.select("u", F.ceil(F.log2((F.col("n_rated") + n).cast("double"))).cast("int").alias("tier")) \
+        .persist()
+    keys = maybe_broadcast(item_keys.select("i", "item_id"))
+    cands = _requests(model, tiers, lambda t: 2 ** t)
+    if cands is None:
+        return rated_idx.sparkSession.createDataFrame([], "u int, i int, item_id bigint, predicted double, rank_no int")
+    first = _pick(cands, rated_idx, keys, n).persist()
+    cols = ["u", "i", "item_id", "predicted", "rank_no"]
+    safe = first.where(~F.col("unsafe")).select(*cols)
+    redo = first.where("unsafe").select("u").distinct().withColumn("tier", F.lit(0))
+    if redo.isEmpty():
+        return safe
+    n_items = model.itemFactors.count()
+    full = _requests(model, redo, lambda t: int(n_items))
+    return safe.unionByName(_pick(full, rated_idx, keys, n).select(*cols))

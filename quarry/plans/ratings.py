@@ -231,10 +231,8 @@ def recommend_all_users(spark: SparkSession, root: str, n: int = 5) -> DataFrame
     ratings, restaurants, indexed, users, items, model, _ = _tuned(spark, root)
     rated_any = ratings.select("user_id", "item_id").distinct()
     rated_idx = rated_any.join(users, "user_id").join(items, "item_id").select("u", "i")
-    recs = REC.recommend_all(model, rated_idx, n)
-    named = recs.join(users, "u").join(items, "i").select("user_id", "item_id", "predicted")
-    top = REC.top_unrated(named, rated_any, n)
-    return top.select("user_id", "rank_no", "item_id", "predicted")
+    recs = REC.recommend_all(model, rated_idx, items, n)
+    return recs.join(users, "u").select("user_id", "rank_no", "item_id", "predicted")
 
 
 def _tier(depth):

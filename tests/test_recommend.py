@@ -50,5 +50,5 @@ def test_recommend_all_users_exact(spark, sf001):
         have.setdefault(r.user_id, []).append(r.item_id)
     assert set(have) == {u for u in want if want[u]}
     mismatched = [u for u in have if have[u] != want[u]]
-    assert len(mismatched) <= max(1, len(have) // 100), mismatched[:5]
+    assert not mismatched, mismatched[:5]
     assert got.where(F.col("rank_no") > 5).count() == 0
