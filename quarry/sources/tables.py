@@ -132,10 +132,36 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+# Target input bytes per shuffle partition, and the most partitions to ask for.
+BYTES_PER_PARTITION = 256 * 1024 * 1024
+MAX_PARTITIONS = 200_000
+
+
+def size_shuffles(spark: SparkSession, path: str) -> None:
+    """Raise ``spark.sql.shuffle.partitions`` to about input bytes / 256 MB.
+
+    The setting is only ever raised (capped at MAX_PARTITIONS), so a large
+    table never shuffles through a handful of huge partitions; AQE coalesces
+    partitions that turn out small.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return
+    size = fs.getContentSummary(p).getLength()
+    wanted = min(MAX_PARTITIONS, -(-size // BYTES_PER_PARTITION))
+    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if wanted > current:
+        spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+
+
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` under ``root`` with its declared schema."""
     use_utc(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    path = table_path(root, name)
+    size_shuffles(spark, path)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:

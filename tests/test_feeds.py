@@ -63,3 +63,16 @@ def test_jobs_pin_utc(spark, sf001):
         assert_same(got, sf001, feeds.SENSOR_LOG_INGEST_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_shuffle_partitions_only_grow(spark, sf001, monkeypatch):
+    from quarry.sources import tables
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    tables.load(spark, sf001, "posts")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    monkeypatch.setattr(tables, "BYTES_PER_PARTITION", 1024)
+    try:
+        tables.load(spark, sf001, "posts")
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) > int(before)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
