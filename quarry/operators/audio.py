@@ -54,14 +54,17 @@ def _sum(arr: Column) -> Column:
 
 
 def power(m: Column) -> Column:
+    """Power spectrum: squared magnitudes."""
     return F.transform(m, lambda v: v * v)
 
 
 def rms(x: Column) -> Column:
+    """Root mean square of a frame's samples."""
     return F.sqrt(F.aggregate(x, F.lit(0.0), lambda a, v: a + v * v) / F.size(x))
 
 
 def zero_crossings(x: Column) -> Column:
+    """Adjacent sample pairs where one is negative and the other is not."""
     return F.size(F.filter(F.sequence(F.lit(1), F.size(x) - 1),
                            lambda i: (F.get(x, i - 1) < 0) != (F.get(x, i) < 0))).cast("int")
 
@@ -73,6 +76,7 @@ def weighted(p: Column, f) -> Column:
 
 
 def centroid(p: Column, total: Column) -> Column:
+    """Power-weighted mean bin; null for a silent frame."""
     return F.when(total > 0, weighted(p, lambda k: k) / total)
 
 
@@ -92,6 +96,7 @@ def rolloff(p: Column, total: Column, cut: float = 0.85) -> Column:
 
 
 def flux(m: Column, m_prev: Column) -> Column:
+    """Squared change of magnitudes from the previous frame; null for the first frame."""
     return F.when(m_prev.isNotNull(), _sum(F.zip_with(m, m_prev, lambda a, b: F.pow(a - b, 2))))
 
 
@@ -103,10 +108,12 @@ def peaks(m: Column, top: Column, threshold: float = 0.1) -> Column:
 
 
 def variability(m: Column, mean: Column) -> Column:
+    """Sample standard deviation of a frame's magnitudes."""
     return F.sqrt(F.aggregate(m, F.lit(0.0), lambda a, v: a + F.pow(v - mean, 2)) / (F.size(m) - 1))
 
 
 def compactness(m: Column, logs: Column) -> Column:
+    """Sum of deviations of each log magnitude from its three-bin mean; null with a zero magnitude."""
     terms = F.transform(F.sequence(F.lit(1), F.size(m) - 2),
                         lambda k: F.abs(F.get(logs, k) - (F.get(logs, k - 1) + F.get(logs, k) + F.get(logs, k + 1)) / 3))
     return F.when(F.array_min(m) > 0, _sum(terms))
@@ -122,6 +129,7 @@ def _staged(fr: DataFrame) -> DataFrame:
 
 
 def frame_features(fr: DataFrame) -> DataFrame:
+    """All per-frame features of framed clips."""
     st = _staged(fr)
     p, total = F.col("p"), F.col("total")
     return st.select("clip_id", "frame_no", rms(F.col("x")).alias("rms"),
@@ -134,6 +142,7 @@ def frame_features(fr: DataFrame) -> DataFrame:
 
 
 def clip_summary(fr: DataFrame) -> DataFrame:
+    """Whole-clip means of frame features, low-energy share, variability and compactness."""
     per_frame = frame_features(fr)
     mean_rms = F.avg("rms").over(Window.partitionBy("clip_id"))
     with_mean = per_frame.withColumn("_low", (F.col("rms") < mean_rms).cast("double"))
@@ -146,11 +155,13 @@ def clip_summary(fr: DataFrame) -> DataFrame:
 
 
 def spectral_peaks(fr: DataFrame, threshold: float = 0.1) -> DataFrame:
+    """Peak bins per frame."""
     pk = peaks(F.col("m"), F.col("top"), threshold)
     return fr.withColumn("top", F.array_max("m")).select("clip_id", "frame_no", F.size(pk).cast("int").alias("n_peaks"), pk.alias("peaks"))
 
 
 def spectral_moments(fr: DataFrame) -> DataFrame:
+    """Area and first four moments of each frame's power spectrum."""
     p = power(F.col("m"))
     staged = fr.select("clip_id", "frame_no", p.alias("p")).withColumn("area", _sum(F.col("p")))
     mean = F.when(F.col("area") > 0, weighted(F.col("p"), lambda k: k) / F.col("area"))
@@ -295,6 +306,7 @@ LABELS = ["drum", "flute"]
 
 
 def clip_paths(clips: DataFrame) -> DataFrame:
+    """Split and label of every clip from its path."""
     parts = F.split("path", "/")
     return clips.select("clip_id", F.try_element_at(parts, F.lit(2)).alias("split"),
                         F.try_element_at(parts, F.lit(-2)).alias("label"))
@@ -309,4 +321,5 @@ def clip_features(clips: DataFrame) -> DataFrame:
 
 
 def skipped_clips(clips: DataFrame) -> DataFrame:
+    """Clips with null samples or fewer samples than one frame."""
     return clips.where(F.col("samples").isNull() | (F.size("samples") < FRAME)).select("clip_id", "path")

@@ -46,6 +46,7 @@ def pca_fit(points: DataFrame, cols: list[str]) -> dict:
 
 
 def pca_scores(points: DataFrame, cols: list[str], fit: dict, k: int = 2, key: str = "reading_id") -> DataFrame:
+    """Dot products of standardised columns with the first ``k`` components."""
     z = [(F.col(c) - F.lit(m)) / F.lit(s) for c, m, s in zip(cols, fit["means"], fit["stds"])]
     scores = []
     for i in range(k):
@@ -128,10 +129,12 @@ def kmeans_start(points: DataFrame, cols: list[str], k: int, seed: int = 42, max
 
 def assign(points: DataFrame, cols: list[str], centres: list[list[float]], metric: str = "l2",
            key: str = "reading_id") -> DataFrame:
+    """Nearest-centre cluster id of every point."""
     return points.select(key, nearest(cols, centres, metric).cast("int").alias("cluster"))
 
 
 def cluster_profile(points: DataFrame, assigned: DataFrame, cols: list[str], key: str = "reading_id") -> list[dict]:
+    """Size, per-axis means and exact medians of every cluster."""
     joined = points.join(assigned, key)
     sizes = {r["cluster"]: r for r in joined.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("size"), *[F.avg(c).alias(f"mean_{c}") for c in cols]).collect()}
@@ -143,6 +146,7 @@ def cluster_profile(points: DataFrame, assigned: DataFrame, cols: list[str], key
 # ------------------------------------------------------- Gaussian mixture
 
 def gaussian_mixture(points: DataFrame, cols: list[str], k: int = 3, seed: int = 42, key: str = "reading_id"):
+    """Most probable component and its posterior per point, plus fit figures (log-likelihood, BIC)."""
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(points.select(key, *cols))
     model = GaussianMixture(k=k, seed=seed, maxIter=200, tol=1e-6, featuresCol="features").fit(vec)
     probs = model.transform(vec).select(key, F.col("prediction").cast("int").alias("component"),

@@ -28,6 +28,7 @@ TRAIN_SHARE = 0.6
 
 
 def image_label(path="path") -> Column:
+    """Parent folder of an image path, its class label."""
     return F.try_element_at(F.split(F.col(path), "/"), F.lit(-2))
 
 
@@ -38,10 +39,12 @@ def valid_descriptors(rows: DataFrame) -> DataFrame:
 
 
 def unreadable_images(rows: DataFrame) -> DataFrame:
+    """Images whose descriptor rows mark them unreadable."""
     return rows.where(F.col("descriptor").isNull()).select("image_id", "path").distinct()
 
 
 def labels(valid: DataFrame) -> list[str]:
+    """Sorted distinct labels of a (small) label column, size-checked."""
     return sorted(r.label for r in collect_bounded(valid.select("label").distinct(), 10_000))
 
 
@@ -53,6 +56,7 @@ def class_mean_centres(valid: DataFrame) -> dict[str, list[float]]:
 
 
 def squared_distance(vec: Column, centre: list[float]) -> Column:
+    """Squared Euclidean distance of an array column to a literal centre."""
     return F.aggregate(F.zip_with(vec, literal_array(centre, "double"), lambda a, b: F.pow(a - b, 2)),
                        F.lit(0.0), lambda acc, x: acc + x)
 
@@ -67,6 +71,7 @@ def nearest_word(valid: DataFrame, centres: dict[str, list[float]]) -> DataFrame
 
 
 def word_shares(words: DataFrame, word: str = "word") -> DataFrame:
+    """Share of each image's descriptors per visual word."""
     counts = words.groupBy("image_id", word).agg(F.count(F.lit(1)).alias("n"))
     total = F.sum("n").over(Window.partitionBy("image_id"))
     return counts.select("image_id", word, (F.col("n") / total).alias("share"))
@@ -89,6 +94,7 @@ def vector_lines(valid: DataFrame, names: list[str]) -> DataFrame:
 
 
 def parse_vector_lines(lines: DataFrame, column: str = "value") -> DataFrame:
+    """Label and descriptor back from 'label,v1 v2 ... ' text lines."""
     head = F.split(F.col(column), ",", 2)
     vals = F.filter(F.split(F.element_at(head, 2), " ", -1), lambda s: s != "")
     return lines.select(F.element_at(head, 1).cast("double").alias("label"),
@@ -96,6 +102,7 @@ def parse_vector_lines(lines: DataFrame, column: str = "value") -> DataFrame:
 
 
 def fit_vocabulary(valid: DataFrame, k: int = 400, max_iter: int = 20, seed: int = 42):
+    """k-means vocabulary (k = min(k, distinct descriptors)) over valid descriptors."""
     distinct = valid.select("descriptor").distinct().count()
     k = max(1, min(k, distinct))
     feats = valid.select(array_to_vector("descriptor").alias("features"))
@@ -103,6 +110,7 @@ def fit_vocabulary(valid: DataFrame, k: int = 400, max_iter: int = 20, seed: int
 
 
 def vocabulary_table(spark, model) -> DataFrame:
+    """Centres of a fitted vocabulary as (centre_id, centre array<double>)."""
     rows = [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
     return spark.createDataFrame(rows, "centre_id int, centre array<double>")
 
@@ -184,6 +192,7 @@ def _match(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
 
 
 def match_descriptors(valid: DataFrame) -> DataFrame:
+    """Brute-force nearest keypoint in the next image of the same class, per image pair."""
     pairs = next_image_pairs(valid)
     v, p = valid.alias("v"), pairs.alias("p")
     a = v.join(p, F.col("v.image_id") == F.col("p.image_a")) \

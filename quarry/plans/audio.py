@@ -20,41 +20,50 @@ def _frames(spark, root):
 
 
 def audio_frame_features(spark: SparkSession, root: str) -> DataFrame:
+    """RMS, zero crossings, centroid, rolloff and flux of every 512-sample frame of every clip."""
     return AU.frame_features(_frames(spark, root)).select(
         "clip_id", "frame_no", "rms", "zero_crossings", "centroid", "rolloff", "flux")
 
 
 def clip_spectral_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per clip: frame count, mean frame features, low-energy share, spectral variability and compactness."""
     return AU.clip_summary(_frames(spark, root)).select(
         "clip_id", "n_frames", "mean_rms", "mean_centroid", "mean_rolloff", "mean_flux",
         "low_energy_fraction", "variability", "compactness")
 
 
 def spectral_peaks(spark: SparkSession, root: str, threshold: float = 0.1) -> DataFrame:
+    """Local maxima of each frame's magnitude spectrum at or above ``threshold`` times its largest magnitude."""
     return AU.spectral_peaks(_frames(spark, root), threshold)
 
 
 def spectral_moments(spark: SparkSession, root: str) -> DataFrame:
+    """Area, mean, spread, skewness and kurtosis of each frame's power spectrum."""
     return AU.spectral_moments(_frames(spark, root))
 
 
 def lpc(spark: SparkSession, root: str) -> DataFrame:
+    """Tenth-order linear-prediction coefficients of each whole clip (null when the system is singular)."""
     return AU.lpc(load(spark, root, "audio_clips"))
 
 
 def mfcc(spark: SparkSession, root: str) -> DataFrame:
+    """Thirteen mel-frequency cepstral coefficients of every frame."""
     return AU.mfcc(_frames(spark, root))
 
 
 def constant_q(spark: SparkSession, root: str) -> DataFrame:
+    """Frame magnitudes summed into twelve-per-octave bins from 55 Hz up."""
     return AU.constant_q(_frames(spark, root))
 
 
 def beat_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Autocorrelation of each clip's RMS envelope by lag, its strongest tempo and the total."""
     return AU.beat_histogram(_frames(spark, root))
 
 
 def area_moments(spark: SparkSession, root: str) -> DataFrame:
+    """Raw two-dimensional moments of each clip's spectrogram over frames and bins."""
     return AU.area_moments(_frames(spark, root))
 
 
@@ -92,6 +101,10 @@ def _classified(spark, root):
 
 
 def audio_classifier_training(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the drum/flute naive Bayes model on training clips; confusion counts on testing clips.
+
+    Skipped clips are written as a table and accuracy to the report; the model is saved.
+    """
     clips, scored, out = _classified(spark, root)
     scored = scored.persist()
     AU.skipped_clips(clips).write.mode("overwrite").parquet(f"{out}/skipped_clips")

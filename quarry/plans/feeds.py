@@ -86,6 +86,7 @@ from readings group by all
 
 
 def weather_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """One typed row per successful weather response, temperatures in Celsius."""
     return FD.flatten_weather(load(spark, root, "api_responses"))
 
 
@@ -112,6 +113,7 @@ def _media_ratings(spark, root):
 
 
 def media_post_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Each collected media post as (user group from the name initial, tag, caption sentiment rating)."""
     return _media_ratings(spark, root)
 
 
@@ -133,6 +135,7 @@ def media_sentiment_recommendation(spark: SparkSession, root: str, n: int = 5) -
 
 
 def parse_annotations(spark: SparkSession, root: str) -> DataFrame:
+    """Status, OK flag and extracted text values of each annotation XML response."""
     return FD.parse_annotations(load(spark, root, "api_responses"))
 
 
@@ -165,4 +168,5 @@ def sensor_hourly_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sensor_geo_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Location readings per device in whole-degree latitude/longitude cells."""
     return S.geo_cells(load(spark, root, "sensor_log"))

@@ -52,26 +52,31 @@ def _out(spark, root, job):
 
 
 def nearest_visual_word(spark: SparkSession, root: str) -> DataFrame:
+    """Nearest class-mean centre (a stand-in vocabulary) of every valid descriptor, with its distance."""
     valid = _valid(spark, root)
     return IM.nearest_word(valid, IM.class_mean_centres(valid)).drop("d2")
 
 
 def visual_word_histograms(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each image's descriptors assigned to each class-mean word."""
     valid = _valid(spark, root)
     return IM.word_shares(IM.nearest_word(valid, IM.class_mean_centres(valid)))
 
 
 def clustering_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Sum of squared distances from every valid descriptor to its nearest class-mean centre."""
     valid = _valid(spark, root)
     words = IM.nearest_word(valid, IM.class_mean_centres(valid))
     return words.agg(F.sum("d2").alias("cost"), F.count(F.lit(1)).alias("n"))
 
 
 def match_descriptors(spark: SparkSession, root: str) -> DataFrame:
+    """For each keypoint, its nearest keypoint in the next image of the same class."""
     return IM.match_descriptors(_valid(spark, root))
 
 
 def image_split(spark: SparkSession, root: str) -> DataFrame:
+    """Reproducible 60/40 train/test assignment of every image with a valid descriptor."""
     return IM.split_images(_valid(spark, root))
 
 
@@ -136,6 +141,10 @@ def _trained(spark, root):
 
 
 def image_classifier_training(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion counts of the six-class histogram classifier on test images.
+
+    Unreadable images are written as a table and accuracy to the report.
+    """
     rows, names, trained, hist, model, out = _trained(spark, root)
     scored = IM.classify(model, hist.where(F.col("split") == "test"), trained) \
         .select(F.col("label").alias("actual"), "predicted").persist()
@@ -147,6 +156,7 @@ def image_classifier_training(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rank_image_tags(spark: SparkSession, root: str) -> DataFrame:
+    """The six categories of every test image ranked by the classifier's probability."""
     _, names, trained, hist, model, _ = _trained(spark, root)
     return IM.rank_tags(IM.classify(model, hist.where(F.col("split") == "test"), trained), trained, names)
 

@@ -36,6 +36,7 @@ def _out(spark, root, job):
 
 
 def pca_scores(spark: SparkSession, root: str) -> DataFrame:
+    """First two correlation-matrix principal-component scores of every reading."""
     pts = _points(spark, root)
     fit = C.pca_fit(pts, AXES)
     write_report(spark, f"{_out(spark, root, 'pca_scores')}/report", **fit)
@@ -50,6 +51,7 @@ def _converged(spark, pts, cols, k, metric, job, root, key="reading_id"):
 
 
 def pca_kmeans(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Converged k-means (k = 10) clusters of the readings' first two PCA scores."""
     pts = _points(spark, root)
     fit = C.pca_fit(pts, AXES)
     scores = C.pca_scores(pts, AXES, fit).persist()
@@ -61,6 +63,7 @@ def pca_kmeans(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 
 def kmeans_motion(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Converged k-means (k = 3) clusters of the raw readings; centres and a profile are saved."""
     pts = _points(spark, root)
     centres, iters, ok, assigned = _converged(spark, pts, AXES, k, "l2", "kmeans_motion", root)
     out = _out(spark, root, "kmeans_motion")
@@ -72,6 +75,7 @@ def kmeans_motion(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
 
 
 def kmedians_motion(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Converged k-medians (k = 3, L1 distance) clusters of the readings."""
     pts = _points(spark, root)
     centres, iters, ok, assigned = _converged(spark, pts, AXES, k, "l1", "kmedians_motion", root)
     sizes = {r.cluster: r["count"] for r in assigned.groupBy("cluster").count().collect()}
@@ -81,6 +85,7 @@ def kmedians_motion(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
 
 
 def gaussian_mixture_motion(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Most probable of three full-covariance Gaussian components per reading."""
     pts = _points(spark, root)
     probs, report = C.gaussian_mixture(pts, AXES, k)
     write_report(spark, f"{_out(spark, root, 'gaussian_mixture_motion')}/report", **report)
@@ -88,6 +93,7 @@ def gaussian_mixture_motion(spark: SparkSession, root: str, k: int = 3) -> DataF
 
 
 def pairwise_distances(spark: SparkSession, root: str) -> DataFrame:
+    """Euclidean distance of every pair of readings from one device within one UTC hour."""
     pts = _points(spark, root).withColumn("hour_start", F.date_trunc("hour", "recorded_at"))
     return C.block_pairs(pts, ["device_id", "hour_start"], "reading_id", AXES)
 

@@ -125,6 +125,7 @@ def latest_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rating_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct users and distinct restaurants over the raw ratings table."""
     return R.rating_summary(load(spark, root, "ratings"))
 
 
@@ -134,23 +135,28 @@ def _split(spark, root):
 
 
 def rating_split(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, users and restaurants in each of the train, validation and test splits."""
     return R.split_sizes(_split(spark, root))
 
 
 def positive_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """The hand-entered profile ratings above zero; fails when there are none."""
     return R.positive_ratings(load(spark, root, "ratings"))
 
 
 def mean_rating_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """RMSE on the test split of always predicting the train+validation mean."""
     return R.mean_baseline(_split(spark, root))
 
 
 def unrated_candidates(spark: SparkSession, root: str, user_id: int = PROFILE_USER) -> DataFrame:
+    """Restaurants the user has never rated, as recommendation candidates."""
     ratings, restaurants = _inputs(spark, root)
     return R.unrated_candidates(ratings, restaurants, user_id)
 
 
 def restaurant_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The catalogue with its pipe-separated tags as a cleaned list."""
     return R.restaurant_catalog(load(spark, root, "restaurants"))
 
 

@@ -83,22 +83,27 @@ group by all
 
 
 def word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of every space-separated word over all distinct posts."""
     return P.word_counts(load(spark, root, "posts"))
 
 
 def top_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent hashtags over all distinct posts."""
     return P.top_hashtags(load(spark, root, "posts"))
 
 
 def hashtag_entity_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of every structured hashtag entity over all distinct posts."""
     return P.hashtag_entity_counts(load(spark, root, "posts"))
 
 
 def english_posts(spark: SparkSession, root: str, lang: str = "en") -> DataFrame:
+    """Distinct posts in language ``lang`` with their text."""
     return P.english_posts(load(spark, root, "posts"), lang)
 
 
 def reshared_posts(spark: SparkSession, root: str, min_count: int = 1) -> DataFrame:
+    """Posts whose current delivery was reshared at least ``min_count`` times."""
     return P.reshared_posts(load(spark, root, "posts"), min_count)
 
 

@@ -84,20 +84,24 @@ def _inputs(spark, root):
 
 
 def corpus_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Split, topic label, label index and file name of every corpus file."""
     return TM.path_parts(load(spark, root, "corpus_files"))
 
 
 def corpus_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Lemmatised, filtered lowercase tokens of every corpus file, numbered."""
     corpus, rules = _inputs(spark, root)
     return TM.corpus_tokens(corpus, rules)
 
 
 def term_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Count of every term in every corpus file."""
     corpus, rules = _inputs(spark, root)
     return TM.term_frequencies(corpus, rules)
 
 
 def tf_idf(spark: SparkSession, root: str) -> DataFrame:
+    """TF-IDF weight of every term in every file, with IDF learnt on training files."""
     corpus, rules = _inputs(spark, root)
     tf = TM.term_frequencies(corpus, rules).persist()
     train = TM.path_parts(corpus).where(F.col("split") == "train")
@@ -106,6 +110,7 @@ def tf_idf(spark: SparkSession, root: str) -> DataFrame:
 
 
 def naive_bayes_text_model(spark: SparkSession, root: str) -> DataFrame:
+    """Closed-form naive Bayes parameters (priors and per-term log probabilities)."""
     corpus, rules = _inputs(spark, root)
     return TM.fit_text_model(corpus, rules).params
 
@@ -115,6 +120,7 @@ def _classifier_dir(spark: SparkSession, root: str) -> str:
 
 
 def model_dir(spark: SparkSession, root: str) -> str:
+    """Folder of the saved topic classifier for the corpus under ``root``."""
     return f"{_classifier_dir(spark, root)}/model"
 
 
