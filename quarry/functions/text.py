@@ -51,3 +51,14 @@ def initial_bucket(name) -> Column:
 def contains_any(token, topics: list[str]) -> Column:
     """The topics that occur in ``token`` as case-sensitive substrings."""
     return F.filter(F.array(*[F.lit(t) for t in topics]), lambda topic: F.instr(_col(token), topic) > 0)
+
+
+def format_ranking(rank, text, template: str = "%2d: %s") -> Column:
+    """One numbered line per ranked row (``template`` gets rank and text)."""
+    return F.format_string(template, _col(rank), _col(text))
+
+
+def join_ranked(rank, line, sep: str = "\n") -> Column:
+    """Aggregate: the lines of a group joined in rank order into one message."""
+    return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(_col(rank).alias("r"), _col(line).alias("l")))),
+                                    lambda s: s["l"]), sep)

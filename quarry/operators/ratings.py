@@ -46,10 +46,11 @@ def latest_ratings(valid: DataFrame) -> DataFrame:
     return picked.select("user_id", "item_id", "p.rating", "p.ts")
 
 
-def rating_summary(ratings: DataFrame) -> DataFrame:
-    return ratings.agg(F.count(F.lit(1)).alias("n_ratings"),
-                       F.count_distinct("user_id").alias("n_users"),
-                       F.count_distinct("item_id").alias("n_items"))
+def rating_summary(ratings: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Rows, distinct users and distinct items, overall or per ``by`` group."""
+    aggs = [F.count(F.lit(1)).alias("n_ratings"), F.count_distinct("user_id").alias("n_users"),
+            F.count_distinct("item_id").alias("n_items")]
+    return ratings.groupBy(*by).agg(*aggs) if by else ratings.agg(*aggs)
 
 
 def split_column(ts="ts", source="source"):

@@ -8,6 +8,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.text import format_ranking, join_ranked
 from quarry.operators import ratings as R
 from quarry.operators import recommend as REC
 from quarry.operators.ordering import number_within
@@ -225,8 +226,8 @@ def tuned_restaurant_recommendation(spark: SparkSession, root: str, user_id: int
     top = scored.orderBy(F.col("prediction").desc(), F.col("item_id").asc()).limit(5) \
         .select(F.row_number().over(w).cast("int").alias("rank_no"), "item_id", "name",
                 F.col("prediction").cast("double").alias("predicted")).checkpoint(eager=True)
-    msg = top.select(F.format_string("%2d: %s", "rank_no", "name").alias("line")) \
-        .agg(F.array_join(F.collect_list("line"), "\n").alias("message"))
+    msg = top.select("rank_no", format_ranking("rank_no", "name").alias("line")) \
+        .agg(join_ranked("rank_no", "line").alias("message"))
     write_outbox(spark, msg, f"{out}/outbox", "recommendation")
     indexed.unpersist()
     return top

@@ -48,6 +48,21 @@ def write_lines(df: DataFrame, path: str, column: str = "line", mode: str = "ove
     df.select(F.col(column).alias("value")).write.mode(mode).text(path)
 
 
+def preview(df: DataFrame, n: int = 20, checkpoint: str | None = None):
+    """Print the head of a batch frame, or of every micro-batch of a stream.
+
+    For a stream this starts a console sink (append mode) and returns the
+    running query; the caller stops it.
+    """
+    if not df.isStreaming:
+        df.show(n, truncate=False)
+        return None
+    writer = df.writeStream.format("console").option("numRows", n).option("truncate", False)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()
+
+
 def write_report(spark: SparkSession, path: str, **fields) -> dict:
     """Write one JSON object of run figures (sizes, errors, settings) to ``path``."""
     clean = {k: (v if isinstance(v, (int, float, str, bool, list, dict)) or v is None else str(v))

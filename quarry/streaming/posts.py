@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.sentiment import Lexicon
-from quarry.functions.text import contains_any, hashtags, space_tokens
+from quarry.functions.text import contains_any, hashtags, join_ranked, space_tokens
 from quarry.operators import posts as P
 from quarry.operators.sentiment import stream_labels
 from quarry.session import job_dir
@@ -176,9 +176,7 @@ def trending_hashtags(spark: SparkSession, root: str, k: int = 10, size: str = "
     if not finished.isEmpty():
         finished.write.mode("append").parquet(rankings)
         lines = finished.select("window_start", "rank", F.format_string("%s (%d tweets)", "tag", "n").alias("line"))
-        msgs = lines.groupBy("window_start").agg(
-            F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", "line"))), lambda s: s["line"]),
-                         "\n").alias("message"))
+        msgs = lines.groupBy("window_start").agg(join_ranked("rank", "line").alias("message"))
         write_outbox(spark, msgs, f"{out}/outbox", run_id)
     return ranked
 

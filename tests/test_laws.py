@@ -116,3 +116,19 @@ def test_lpc_matches_numpy(spark, sf001):
             continue
         mat = np.array([[r[abs(i - j)] for j in range(10)] for i in range(10)])
         assert np.allclose(got[cid], np.linalg.solve(mat, r[1:]), rtol=1e-6, atol=1e-9)
+
+
+def test_recommendation_outbox_lines(spark, sf001):
+    from quarry.session import job_dir
+    from quarry.sources.tables import table_path
+    top = ratings.tuned_restaurant_recommendation(spark, sf001).orderBy("rank_no").collect()
+    out = job_dir(spark, "tuned_restaurant_recommendation", table_path(sf001, "ratings"), layout=2)
+    lines = [r.value for r in spark.read.text(f"{out}/outbox").collect()]
+    assert lines == [f"{r.rank_no:2d}: {r.name}" for r in top]
+
+
+def test_grouped_rating_summary(spark, sf001):
+    from quarry.operators.ratings import rating_summary
+    df = load(spark, sf001, "ratings")
+    per_source = rating_summary(df, by=["source"]).collect()
+    assert sum(r.n_ratings for r in per_source) == df.count()
