@@ -9,8 +9,9 @@
 * ``harvest_topic_corpus`` -- tokens filed as test data and per-topic training data
 
 "Each post once" follows the latest-delivery rule (:mod:`quarry.streaming.latest`):
-a later delivery retracts the earlier one's contribution, so results never
-depend on arrival order or batch boundaries.
+per-post delivery state lives in Spark's state store, and a later delivery
+retracts the earlier one's contribution, so results never depend on arrival
+order or batch boundaries.
 """
 
 from __future__ import annotations
@@ -25,13 +26,13 @@ from quarry.operators.sentiment import stream_labels
 from quarry.session import job_dir
 from quarry.sources.sinks import append_batch, exists, read_batches, write_outbox
 from quarry.sources.tables import POSTS, load, stream, table_path
-from quarry.streaming.latest import latest_changes
+from quarry.streaming.latest import delivery_lists, signed_changes
 from quarry.streaming.runner import run_to_end
 
 TOPICS = ["Restaurants", "Movies", "Sports"]
 
 # Version of the saved state of the jobs that keep latest-delivery state.
-STATE_LAYOUT = 3
+STATE_LAYOUT = 4
 
 # What the streaming jobs return, stated over the whole posts table.
 CURRENT = """
@@ -94,16 +95,17 @@ def _partial_window_counts(spark, root, out, size, slide):
     """
     source = _source(spark, root).select("post_id", "received_at", "retweet_count", "created_at",
                                          hashtags("text").alias("tags"))
+    lists = delivery_lists(source, ["created_at", "tags"])
 
     def on_batch(df, batch_id):
-        changes = latest_changes(spark, df, f"{out}/versions", batch_id, ["created_at", "tags"])
+        changes = signed_changes(df, ["created_at", "tags"])
         tags = changes.select("created_at", "sign", F.explode("tags").alias("tag"))
         win = F.window("created_at", size, slide)
         partial = tags.groupBy(win.alias("w"), "tag").agg(F.sum("sign").alias("n")) \
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tag", "n")
         append_batch(partial.where(F.col("n") != 0), f"{out}/partials", batch_id)
 
-    run_to_end(source, f"{out}/checkpoint", on_batch, "hashtag_windows")
+    run_to_end(lists, f"{out}/checkpoint", on_batch, "hashtag_windows", output_mode="update")
     partials = read_batches(spark, f"{out}/partials")
     if partials is None:
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, tag string, n bigint")
@@ -243,8 +245,11 @@ def harvest_topic_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Collect test tokens and per-topic training tokens from all available posts."""
     out = job_dir(spark, "harvest_topic_corpus", _posts_path(root), layout=STATE_LAYOUT + 2)
 
+    lists = delivery_lists(_source(spark, root), ["text"])
+
     def on_batch(df, batch_id):
-        accepted = latest_changes(spark, df, f"{out}/accepted", batch_id, ["text"]).where(F.col("sign") > 0)
+        accepted = signed_changes(df, ["text"]).where(F.col("sign") > 0).drop("sign").persist()
+        append_batch(accepted.drop("text"), f"{out}/accepted", batch_id)
         toks = topic_tokens(accepted).join(accepted.select("post_id", "received_at", "retweet_count"), "post_id") \
             .persist()
         append_batch(toks.where(F.col("split") == "test").drop("topic"), f"{out}/test", batch_id)
@@ -252,8 +257,9 @@ def harvest_topic_corpus(spark: SparkSession, root: str) -> DataFrame:
         train.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("topic", "batch_id").parquet(f"{out}/train")
         toks.unpersist()
+        accepted.unpersist()
 
-    run_to_end(_source(spark, root), f"{out}/checkpoint", on_batch, "harvest")
+    run_to_end(lists, f"{out}/checkpoint", on_batch, "harvest", output_mode="update")
     schema = "split string, topic string, post_id bigint, position int, token string"
     if not exists(spark, f"{out}/accepted"):
         return spark.createDataFrame([], schema)
