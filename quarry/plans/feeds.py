@@ -146,7 +146,9 @@ def sensor_log_ingest(spark: SparkSession, root: str) -> DataFrame:
     out = job_dir(spark, "sensor_log_ingest", source)
     log.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
     good = log.where(F.col("reject_reason").isNull()).select(*S.SENSOR_COLUMNS)
-    return append_by_sensor(spark, good, f"{work_dir(spark)}/quarry/sensor_readings", source)
+    stored = append_by_sensor(spark, good, f"{work_dir(spark)}/quarry/sensor_readings", source)
+    log.unpersist()
+    return stored
 
 
 def append_by_sensor(spark: SparkSession, readings: DataFrame, path: str, source: str) -> DataFrame:
