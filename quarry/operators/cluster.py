@@ -196,30 +196,40 @@ def complete_linkage(points: np.ndarray) -> list[tuple[int, int, float]]:
     """Complete-linkage merges (cluster a, cluster b, height) by the
     nearest-neighbour chain, O(n^2) time; merged clusters keep id ``a``."""
     n = len(points)
-    diff = points[:, None, :] - points[None, :, :]
-    dist = np.sqrt((diff ** 2).sum(-1))
+    pts = np.asarray(points, dtype=np.float64)
+    # Squared distances give the same merge order; heights are rooted at the end.
+    dist = np.empty((n, n), dtype=np.float64)
+    step = max(1, 4_000_000 // max(1, n * pts.shape[1]))
+    for lo in range(0, n, step):
+        dist[lo:lo + step] = ((pts[lo:lo + step, None, :] - pts[None, :, :]) ** 2).sum(-1)
     np.fill_diagonal(dist, np.inf)
+    alive = n
+    first_alive = 0
     active = np.ones(n, dtype=bool)
     merges, chain = [], []
-    while active.sum() > 1:
+    while alive > 1:
         if not chain:
-            chain.append(int(np.flatnonzero(active)[0]))
+            while not active[first_alive]:
+                first_alive += 1
+            chain.append(first_alive)
         a = chain[-1]
-        row = np.where(active, dist[a], np.inf)
-        row[a] = np.inf
+        row = dist[a]
         b = int(np.argmin(row))
         if len(chain) > 1 and row[chain[-2]] <= row[b]:
             b = chain[-2]
         if len(chain) > 1 and b == chain[-2]:
             chain.pop()
             chain.pop()
-            h = float(dist[a, b])
+            h = float(np.sqrt(dist[a, b]))
             lo, hi = min(a, b), max(a, b)
             merged = np.maximum(dist[lo], dist[hi])
             dist[lo, :] = merged
             dist[:, lo] = merged
             dist[lo, lo] = np.inf
+            dist[hi, :] = np.inf
+            dist[:, hi] = np.inf
             active[hi] = False
+            alive -= 1
             merges.append((lo, hi, h))
         else:
             chain.append(b)

@@ -15,7 +15,7 @@ from quarry.sources.tables import load, table_path
 AXES = C.AXES
 # Distinct points up to this count are clustered exactly on the driver;
 # beyond it, k-means summaries of this many leaves stand in for them.
-MAX_LEAVES = 2000
+MAX_LEAVES = 8000
 
 PAIRWISE_DISTANCES_SQL = """
 with p as (
