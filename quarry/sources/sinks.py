@@ -149,3 +149,51 @@ def keyed_merge(spark: SparkSession, path: str, new_rows: DataFrame, reduce) ->
 def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
     versions = _versions(spark, path)
     return spark.read.parquet(f"{path}/v={versions[-1]}") if versions else None
+
+
+def _batch_ids(spark: SparkSession, path: str) -> list[int]:
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(p)
+                  if st.getPath().getName().startswith("batch_id="))
+
+
+def read_merged_log(spark: SparkSession, path: str, reduce, compact_every: int = 32) -> DataFrame | None:
+    """Reduce an append log of ``batch_id=N`` folders to its current state.
+
+    Reading starts from the latest complete snapshot (``<path>_snapshots/upto=M``)
+    plus the batches after it, which partition pruning on ``batch_id`` keeps
+    to the recent folders.  When ``compact_every`` batches have accumulated
+    since the snapshot, the reduced state is written as a new snapshot, so
+    reads stop growing with the log.  ``reduce`` must be associative (a
+    latest-wins rule), so snapshot + batches equals the whole log.
+    """
+    ids = _batch_ids(spark, path)
+    if not ids:
+        return None
+    snaps = _versions_named(spark, f"{path}_snapshots", "upto=")
+    upto = snaps[-1] if snaps else -1
+    recent = spark.read.parquet(path).where(F.col("batch_id") > upto).drop("batch_id")
+    rows = recent
+    if upto >= 0:
+        rows = spark.read.parquet(f"{path}_snapshots/upto={upto}").select(*recent.columns).unionByName(recent)
+    state = reduce(rows)
+    newer = [i for i in ids if i > upto]
+    if len(newer) >= compact_every:
+        target = f"{path}_snapshots/upto={newer[-1]}"
+        state.write.mode("overwrite").parquet(target)
+        return spark.read.parquet(target)
+    return state
+
+
+def _versions_named(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            out.append(int(name[len(prefix):]))
+    return sorted(out)

@@ -24,7 +24,7 @@ from quarry.functions.text import contains_any, hashtags, join_ranked, space_tok
 from quarry.operators import posts as P
 from quarry.operators.sentiment import stream_labels
 from quarry.session import job_dir
-from quarry.sources.sinks import append_batch, exists, read_batches, write_outbox
+from quarry.sources.sinks import append_batch, exists, read_batches, read_merged_log, write_outbox
 from quarry.sources.tables import POSTS, load, stream, table_path
 from quarry.streaming.latest import delivery_lists, signed_changes
 from quarry.streaming.runner import run_to_end
@@ -68,12 +68,14 @@ def _posts_path(root: str) -> str:
     return table_path(root, "posts")
 
 
-def posts_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def posts_upsert(spark: SparkSession, root: str, out: str | None = None, compact_every: int = 32) -> DataFrame:
     """Merge the redelivered feed into one current row per post_id.
 
     Each micro-batch's deliveries are appended to a delivery log; the keyed
     table is the log reduced by the latest-delivery rule, which is
     associative, so any split of the input into batches gives the same table.
+    Reads start from the latest snapshot of the merged table, refreshed every
+    ``compact_every`` batches.
     """
     out = out or job_dir(spark, "posts_upsert", _posts_path(root))
 
@@ -81,10 +83,10 @@ def posts_upsert(spark: SparkSession, root: str, out: str | None = None) -> Data
         append_batch(P.current_posts(df), f"{out}/deliveries", batch_id)
 
     run_to_end(_source(spark, root), f"{out}/checkpoint", on_batch, "posts_upsert")
-    log_df = read_batches(spark, f"{out}/deliveries")
-    if log_df is None:
+    merged = read_merged_log(spark, f"{out}/deliveries", P.current_posts, compact_every)
+    if merged is None:
         return spark.createDataFrame([], POSTS)
-    return P.current_posts(log_df.drop("batch_id")).select(*P.POST_COLUMNS)
+    return merged.select(*P.POST_COLUMNS)
 
 
 def _partial_window_counts(spark, root, out, size, slide):

@@ -101,3 +101,18 @@ def test_watermarked_counts_equal_exact_when_lateness_covers_the_feed(spark, sf0
     exact = S.windowed_hashtag_counts(spark, sf001)
     bounded = S.windowed_hashtag_counts(spark, sf001, allowed_lateness="3 days")
     assert exact.exceptAll(bounded).count() == 0 and bounded.exceptAll(exact).count() == 0
+
+
+def test_upsert_snapshots_keep_the_same_table(spark, sf001, scratch):
+    table = pq.read_table(os.path.join(sf001, "posts.parquet")).sort_by("received_at")
+    folder = os.path.join(scratch, "posts.parquet")
+    os.makedirs(folder)
+    step = table.num_rows // 4 + 1
+    for i in range(4):
+        pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i}.parquet"))
+        got = S.posts_upsert(spark, scratch, compact_every=2)
+    want = P.current_posts(load(spark, sf001, "posts")).select(*P.POST_COLUMNS)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    from quarry.session import job_dir
+    out = job_dir(spark, "posts_upsert", os.path.join(scratch, "posts.parquet"))
+    assert os.path.isdir(os.path.join(out, "deliveries_snapshots"))
