@@ -89,6 +89,21 @@ def posts_upsert(spark: SparkSession, root: str, out: str | None = None, compact
     return merged.select(*P.POST_COLUMNS)
 
 
+def _sum_by(key: str):
+    """Associative merge of partial window counts: sum n per (window, key)."""
+    def reduce(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("window_start", "window_end", key).agg(F.sum("n").cast("bigint").alias("n"))
+    return reduce
+
+
+def _latest_label(rows: DataFrame) -> DataFrame:
+    """Associative merge of label rows: the latest delivery's label per post."""
+    order = F.struct("received_at", "retweet_count")
+    picked = rows.groupBy("post_id").agg(
+        F.max_by(F.struct("text", "received_at", "retweet_count", "sentiment_label"), order).alias("r"))
+    return picked.select("post_id", "r.text", "r.received_at", "r.retweet_count", "r.sentiment_label")
+
+
 def _partial_window_counts(spark, root, out, size, slide):
     """Signed per-batch partial counts of hashtags per window, then summed.
 
@@ -108,10 +123,9 @@ def _partial_window_counts(spark, root, out, size, slide):
         append_batch(partial.where(F.col("n") != 0), f"{out}/partials", batch_id)
 
     run_to_end(lists, f"{out}/checkpoint", on_batch, "hashtag_windows", output_mode="update")
-    partials = read_batches(spark, f"{out}/partials")
-    if partials is None:
+    summed = read_merged_log(spark, f"{out}/partials", _sum_by("tag"))
+    if summed is None:
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, tag string, n bigint")
-    summed = partials.groupBy("window_start", "window_end", "tag").agg(F.sum("n").cast("bigint").alias("n"))
     return summed.where(F.col("n") > 0)
 
 
@@ -201,10 +215,10 @@ def windowed_word_counts(spark: SparkSession, root: str, size: str = "1 second",
         counts.unpersist()
 
     run_to_end(lines, f"{out}/checkpoint", on_batch, "word_windows")
-    partials = read_batches(spark, f"{out}/partials")
-    if partials is None:
+    summed = read_merged_log(spark, f"{out}/partials", _sum_by("word"))
+    if summed is None:
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, word string, n bigint")
-    return partials.groupBy("window_start", "window_end", "word").agg(F.sum("n").cast("bigint").alias("n"))
+    return summed
 
 
 def stream_sentiment(spark: SparkSession, root: str, lang: str = "en") -> DataFrame:
@@ -223,12 +237,10 @@ def stream_sentiment(spark: SparkSession, root: str, lang: str = "en") -> DataFr
         append_batch(labelled, f"{out}/labels", batch_id)
 
     run_to_end(english, f"{out}/checkpoint", on_batch, "stream_sentiment")
-    labels = read_batches(spark, f"{out}/labels")
+    labels = read_merged_log(spark, f"{out}/labels", _latest_label)
     if labels is None:
         return spark.createDataFrame([], "post_id bigint, text string, sentiment_label string")
-    order = F.struct("received_at", "retweet_count")
-    return labels.groupBy("post_id").agg(F.max_by(F.struct("text", "sentiment_label"), order).alias("r")) \
-        .select("post_id", "r.text", "r.sentiment_label")
+    return labels.select("post_id", "text", "sentiment_label")
 
 
 def topic_tokens(posts: DataFrame, topics: list[str] = TOPICS) -> DataFrame:
