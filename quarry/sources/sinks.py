@@ -118,15 +118,7 @@ def model_saved(spark: SparkSession, path: str) -> bool:
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
-    fs, p = _hadoop_path(spark, path)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+    return _versions_named(spark, path, "v=")
 
 
 def keyed_merge(spark: SparkSession, path: str, new_rows: DataFrame, reduce) -> DataFrame:
@@ -167,7 +159,7 @@ def read_merged_log(spark: SparkSession, path: str, reduce, compact_every: int =
     to the recent folders.  When ``compact_every`` batches have accumulated
     since the snapshot, the reduced state is written as a new snapshot, so
     reads stop growing with the log.  ``reduce`` must be associative (a
-    latest-wins rule), so snapshot + batches equals the whole log.
+    latest-wins rule or a sum), so snapshot + batches equals the whole log.
     """
     ids = _batch_ids(spark, path)
     if not ids:
