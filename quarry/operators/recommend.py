@@ -64,7 +64,7 @@ def scored_error(model: ALSModel, rows: DataFrame, rating_col: str = "rating") -
 
 
 def tune_als(train: DataFrame, validation: DataFrame, grid: list[tuple[int, float, int]], seed: int = 42,
-             parallelism: int = 4):
+             parallelism: int = 8):
     """Fit every (rank, reg, iterations) setting; lowest validation RMSE wins.
 
     Settings are fitted concurrently (Spark runs jobs from several threads
