@@ -86,7 +86,7 @@ def _classified(spark, root):
         trained = [c for c in AU.LABELS if c in present]
         y = (F.array_position(literal_array(trained), F.col("label")) - 1).cast("double")
         nb = NaiveBayes(smoothing=1.0, modelType="multinomial", labelCol="y", featuresCol="vec")
-        save_model(nb.fit(train.withColumn("y", y)), model_path)
+        save_model(nb.fit(train.withColumn("y", y)), model_path, overwrite=True)
         spark.createDataFrame(list(enumerate(trained)), "position int, label string") \
             .write.mode("overwrite").parquet(labels_path)
     model = NaiveBayesModel.load(model_path)

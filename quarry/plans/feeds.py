@@ -97,7 +97,7 @@ def media_collection(spark: SparkSession, root: str) -> DataFrame:
     status = FD.media_responses(responses).agg(F.count(F.when(~F.col("usable"), 1)).alias("skipped")).first()
     posts = FD.flatten_media_posts(responses).checkpoint(eager=True)
     write_delimited(posts.select("username", "caption", "tag", "tag_id", "url", "n", "media_id"),
-                    f"{out}/posts", sep=";", header=True, partition_by=["tag"], quote_all=True)
+                    f"{out}/posts", sep=";", header=True, partition_by=["tag"], quote_all=True, mode="overwrite")
     write_report(spark, f"{out}/report", skipped_responses=status["skipped"])
     return posts
 

@@ -86,7 +86,7 @@ def export_vector_lines(spark: SparkSession, root: str) -> DataFrame:
     every = load(spark, root, "image_descriptors").withColumn("label", IM.image_label())
     lines = IM.vector_lines(valid, IM.labels(every)).persist()
     out = _out(spark, root, "export_vector_lines")
-    write_lines(lines, f"{out}/lines")
+    write_lines(lines, f"{out}/lines", mode="overwrite")
     back = IM.parse_vector_lines(spark.read.text(f"{out}/lines"))
     write_report(spark, f"{out}/report", lines=lines.count(), read_back=back.count())
     return lines
@@ -103,7 +103,7 @@ def _vocabulary(spark, root, valid):
     saved = model_saved(spark, path) and completed(spark, report) and "fit_id" in read_report(spark, report)
     if not saved:
         model = IM.fit_vocabulary(valid, VOCABULARY_SIZE)
-        save_model(model, path)
+        save_model(model, path, overwrite=True)
         write_report(spark, report, cost=model.summary.trainingCost, k=len(model.clusterCenters()),
                      iterations=model.summary.numIter, fit_id=uuid.uuid4().hex)
     return KMeansModel.load(path), read_report(spark, report)["fit_id"]
@@ -132,7 +132,7 @@ def _trained(spark, root):
     model_path, labels_path = f"{out}/naive_bayes", f"{out}/naive_bayes_labels"
     if not (model_saved(spark, model_path) and completed(spark, labels_path)):
         model, trained = IM.fit_image_classifier(hist.where(F.col("split") == "train"))
-        save_model(model, model_path)
+        save_model(model, model_path, overwrite=True)
         spark.createDataFrame(list(enumerate(trained)), "position int, label string") \
             .write.mode("overwrite").parquet(labels_path)
     model = NaiveBayesModel.load(model_path)

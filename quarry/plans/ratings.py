@@ -209,7 +209,7 @@ def _tuned(spark, root):
                      test_rmse=test_err["rmse"], test_scored=test_err["n_scored"],
                      test_unscored=test_err["n_unscored"], baseline_rmse=base["baseline_rmse"],
                      improvement_pct=improvement)
-        save_model(model, model_path)
+        save_model(model, model_path, overwrite=True)
     return ratings, restaurants, indexed, users, items, ALSModel.load(model_path), out
 
 

@@ -34,8 +34,11 @@ def completed(spark: SparkSession, path: str) -> bool:
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = False,
-                    partition_by: list[str] | None = None, mode: str = "overwrite", quote_all: bool = False) -> None:
-    """Write ``df`` as delimited text (one folder per partition value if asked)."""
+                    partition_by: list[str] | None = None, mode: str = "errorifexists", quote_all: bool = False) -> None:
+    """Write ``df`` as delimited text (one folder per partition value if asked).
+
+    An existing ``path`` is an error unless the caller chooses another mode.
+    """
     writer = df.write.mode(mode).option("sep", sep).option("header", header)
     if quote_all:
         writer = writer.option("quoteAll", True)
@@ -44,7 +47,8 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Fal
     writer.csv(path)
 
 
-def write_lines(df: DataFrame, path: str, column: str = "line", mode: str = "overwrite") -> None:
+def write_lines(df: DataFrame, path: str, column: str = "line", mode: str = "errorifexists") -> None:
+    """Write one text line per row; an existing ``path`` is an error unless ``mode`` says otherwise."""
     df.select(F.col(column).alias("value")).write.mode(mode).text(path)
 
 
@@ -109,8 +113,10 @@ def materialize(spark: SparkSession, path: str, build, fmt: str = "parquet") ->
     return spark.read.format(fmt).load(path)
 
 
-def save_model(model, path: str) -> None:
-    model.write().overwrite().save(path)
+def save_model(model, path: str, overwrite: bool = False) -> None:
+    """Save a fitted model; replacing an existing one must be asked for."""
+    writer = model.write()
+    (writer.overwrite() if overwrite else writer).save(path)
 
 
 def model_saved(spark: SparkSession, path: str) -> bool:
