@@ -60,5 +60,5 @@ def format_ranking(rank, text, template: str = "%2d: %s") -> Column:
 
 def join_ranked(rank, line, sep: str = "\n") -> Column:
     """Aggregate: the lines of a group joined in rank order into one message."""
-    return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(_col(rank).alias("r"), _col(line).alias("l")))),
-                                    lambda s: s["l"]), sep)
+    pairs = F.array_sort(F.collect_list(F.struct(_col(rank).alias("r"), _col(line).alias("l"))))
+    return F.array_join(F.transform(pairs, lambda s: s["l"]), sep)

@@ -115,7 +115,8 @@ def variability(m: Column, mean: Column) -> Column:
 def compactness(m: Column, logs: Column) -> Column:
     """Sum of deviations of each log magnitude from its three-bin mean; null with a zero magnitude."""
     terms = F.transform(F.sequence(F.lit(1), F.size(m) - 2),
-                        lambda k: F.abs(F.get(logs, k) - (F.get(logs, k - 1) + F.get(logs, k) + F.get(logs, k + 1)) / 3))
+                        lambda k: F.abs(F.get(logs, k)
+                                        - (F.get(logs, k - 1) + F.get(logs, k) + F.get(logs, k + 1)) / 3))
     return F.when(F.array_min(m) > 0, _sum(terms))
 
 
@@ -157,7 +158,8 @@ def clip_summary(fr: DataFrame) -> DataFrame:
 def spectral_peaks(fr: DataFrame, threshold: float = 0.1) -> DataFrame:
     """Peak bins per frame."""
     pk = peaks(F.col("m"), F.col("top"), threshold)
-    return fr.withColumn("top", F.array_max("m")).select("clip_id", "frame_no", F.size(pk).cast("int").alias("n_peaks"), pk.alias("peaks"))
+    return fr.withColumn("top", F.array_max("m")).select(
+        "clip_id", "frame_no", F.size(pk).cast("int").alias("n_peaks"), pk.alias("peaks"))
 
 
 def spectral_moments(fr: DataFrame) -> DataFrame:

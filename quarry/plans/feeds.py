@@ -37,7 +37,8 @@ with m as (
          try_cast(body as json) as j
   from api_responses where source = 'media' and status = 200),
 ok as (select * from m where j is not null and json_type(j) = 'OBJECT' and json_type(j->'data') = 'ARRAY'),
-el as (select response_id, tag, tag_id, fetched_at, j, unnest(range(cast(json_array_length(j->'data') as bigint))) as pos from ok),
+el as (select response_id, tag, tag_id, fetched_at, j,
+              unnest(range(cast(json_array_length(j->'data') as bigint))) as pos from ok),
 flat as (
   select response_id, tag, tag_id, fetched_at, pos, json_extract(j, concat('$.data[', pos, ']')) as p from el),
 posts as (

@@ -34,7 +34,8 @@ def completed(spark: SparkSession, path: str) -> bool:
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = False,
-                    partition_by: list[str] | None = None, mode: str = "errorifexists", quote_all: bool = False) -> None:
+                    partition_by: list[str] | None = None, mode: str = "errorifexists",
+                    quote_all: bool = False) -> None:
     """Write ``df`` as delimited text (one folder per partition value if asked).
 
     An existing ``path`` is an error unless the caller chooses another mode.
