@@ -132,3 +132,45 @@ def test_grouped_rating_summary(spark, sf001):
     df = load(spark, sf001, "ratings")
     per_source = rating_summary(df, by=["source"]).collect()
     assert sum(r.n_ratings for r in per_source) == df.count()
+
+
+def test_hashtag_sentiment_brute_force(spark, sf001):
+    from quarry.plans import sentiment
+    lex = Lexicon.from_table(load(spark, sf001, "lexicon"))
+
+    def classify(text):
+        best = None
+        for piece in re.split(r"[.!?\r\n]+", text):
+            if not LETTERS.search(piece):
+                continue
+            words = LETTERS.findall(piece.lower())
+            score = sum(-lex.weights.get(w, 0.0) if i > 0 and words[i - 1] in lex.negators else lex.weights.get(w, 0.0)
+                        for i, w in enumerate(words))
+            if best is None or len(piece.strip()) > best[0]:
+                best = (len(piece.strip()), score)
+        if best is None:
+            return None
+        s = best[1]
+        return 0 if s <= -2 else 1 if s < 0 else 2 if s == 0 else 3 if s < 2 else 4
+
+    latest = {}
+    for r in load(spark, sf001, "posts").collect():
+        version = (r.received_at, r.retweet_count is not None, r.retweet_count or 0)
+        if r.post_id not in latest or version > latest[r.post_id][0]:
+            latest[r.post_id] = (version, r.text)
+    per_tag = defaultdict(list)
+    for _, text in latest.values():
+        if text is None:
+            continue
+        c = classify(text)
+        for tag in {t for t in text.split(" ") if t.startswith("#")}:
+            per_tag[tag].append(c)
+    got = {r.tag: r for r in sentiment.hashtag_sentiment(spark, sf001).collect()}
+    assert set(got) == set(per_tag)
+    for tag, classes in per_tag.items():
+        scored = [c for c in classes if c is not None]
+        r = got[tag]
+        assert (r.n_posts, r.n_scored) == (len(classes), len(scored))
+        if scored:
+            assert abs(r.mean_rating - (sum(scored) / len(scored) + 1)) < 1e-9
+            assert abs(r.positive_share - sum(c >= 3 for c in scored) / len(scored)) < 1e-9
