@@ -34,7 +34,8 @@ def pca_fit(points: DataFrame, cols: list[str]) -> dict:
     corr = np.eye(d)
     for i in range(d):
         for j in range(i + 1, d):
-            corr[i, j] = corr[j, i] = row[f"r_{i}_{j}"]
+            r = row[f"r_{i}_{j}"]
+            corr[i, j] = corr[j, i] = 0.0 if r is None or np.isnan(r) else r
     values, vectors = np.linalg.eigh(corr)
     order = np.argsort(-values, kind="stable")
     values, vectors = values[order], vectors[:, order]
@@ -47,7 +48,8 @@ def pca_fit(points: DataFrame, cols: list[str]) -> dict:
 
 def pca_scores(points: DataFrame, cols: list[str], fit: dict, k: int = 2, key: str = "reading_id") -> DataFrame:
     """Dot products of standardised columns with the first ``k`` components."""
-    z = [(F.col(c) - F.lit(m)) / F.lit(s) for c, m, s in zip(cols, fit["means"], fit["stds"])]
+    z = [((F.col(c) - F.lit(m)) / F.lit(s)) if s else F.lit(0.0)
+         for c, m, s in zip(cols, fit["means"], fit["stds"])]
     scores = []
     for i in range(k):
         comp = fit["components"][i]

@@ -100,3 +100,12 @@ def test_complete_linkage_matches_naive():
             if len(set(want)) == len(want):
                 assert got_groups == want_groups
             assert len(got_groups) == k
+
+
+def test_pca_constant_axis(spark):
+    # Made-up readings for the test: z never varies.
+    df = spark.createDataFrame([(i, float(i), float(i % 3), 5.0) for i in range(10)],
+                               "reading_id long, x double, y double, z double")
+    fit = C.pca_fit(df, ["x", "y", "z"])
+    scores = C.pca_scores(df, ["x", "y", "z"], fit).collect()
+    assert len(scores) == 10 and all(r.pc1 is not None for r in scores)
