@@ -28,14 +28,15 @@ def motion_points(readings: DataFrame) -> DataFrame:
 def pca_fit(points: DataFrame, cols: list[str]) -> dict:
     """Correlation-matrix PCA: means, population stddevs, components, eigenvalues."""
     aggs = [F.avg(c).alias(f"m_{c}") for c in cols] + [F.stddev_pop(c).alias(f"s_{c}") for c in cols]
-    aggs += [F.corr(a, b).alias(f"r_{i}_{j}") for i, a in enumerate(cols) for j, b in enumerate(cols) if i < j]
+    aggs += [F.covar_pop(a, b).alias(f"c_{i}_{j}") for i, a in enumerate(cols) for j, b in enumerate(cols) if i < j]
     row = points.agg(*aggs).first()
     d = len(cols)
     corr = np.eye(d)
     for i in range(d):
         for j in range(i + 1, d):
-            r = row[f"r_{i}_{j}"]
-            corr[i, j] = corr[j, i] = 0.0 if r is None or np.isnan(r) else r
+            si, sj = row[f"s_{cols[i]}"], row[f"s_{cols[j]}"]
+            cov = row[f"c_{i}_{j}"]
+            corr[i, j] = corr[j, i] = cov / (si * sj) if si and sj and cov is not None else 0.0
     values, vectors = np.linalg.eigh(corr)
     order = np.argsort(-values, kind="stable")
     values, vectors = values[order], vectors[:, order]
