@@ -9,9 +9,59 @@ from quarry.functions.sentiment import Lexicon, sentiment_class
 from quarry.functions.text import hashtags
 from quarry.operators import sentiment as SE
 from quarry.operators.posts import current_posts
+from quarry.plans.social import CURRENT_POSTS_SQL
 from quarry.sources.tables import load
 
 
+# Sentences, words, lexicon weights with negation, longest sentence, class.
+SENTIMENT_CTES_SQL = r""", lex as (
+  select lower(regexp_replace(word, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g')) as w, avg(weight) as weight
+  from lexicon where list = 'sentiment' and weight is not null group by 1),
+neg as (
+  select distinct lower(regexp_replace(word, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g')) as w
+  from lexicon where list = 'negation'),
+pieces as (
+  select post_id, unnest(regexp_split_to_array(text, '[.!?\r\n]+')) as s,
+         unnest(range(1, len(regexp_split_to_array(text, '[.!?\r\n]+')) + 1)) as si
+  from current_posts where text is not null),
+sents as (select post_id, si, s from pieces where regexp_matches(s, '\p{L}')),
+words as (
+  select post_id, si, unnest(regexp_extract_all(lower(s), '\p{L}+')) as w,
+         unnest(range(1, len(regexp_extract_all(lower(s), '\p{L}+')) + 1)) as wi
+  from sents),
+scored_words as (
+  select words.post_id, words.si, words.wi, coalesce(lex.weight, 0) as weight,
+         lag(words.w) over (partition by words.post_id, words.si order by words.wi) as prev
+  from words left join lex on lex.w = words.w),
+sent_scores as (
+  select s.post_id, s.si, length(regexp_replace(s.s, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g')) as len,
+         coalesce(sum(case when sw.prev in (select w from neg) then -sw.weight else sw.weight end), 0) as score
+  from sents s left join scored_words sw on sw.post_id = s.post_id and sw.si = s.si
+  group by s.post_id, s.si, s.s),
+longest as (
+  select post_id, score from (
+    select *, row_number() over (partition by post_id order by len desc, si) as rn from sent_scores) where rn = 1),
+classes as (
+  select post_id, cast(case when score <= -2 then 0 when score < 0 then 1 when score = 0 then 2
+                            when score < 2 then 3 else 4 end as integer) as c from longest)
+"""
+
+POST_SENTIMENT_SQL = CURRENT_POSTS_SQL + SENTIMENT_CTES_SQL + """
+select p.post_id, c.c as sentiment_class,
+       ['very negative', 'negative', 'neutral', 'positive', 'very positive'][c.c + 1] as sentiment_label,
+       cast([0, 1, -1, 3, 4][c.c + 1] as integer) as sentiment_code, cast(c.c + 1 as double) as rating
+from current_posts p left join classes c using (post_id)
+"""
+
+STREAM_SENTIMENT_SQL = CURRENT_POSTS_SQL.replace("from posts)", "from posts where lang = 'en')") \
+    + SENTIMENT_CTES_SQL + """
+select p.post_id, p.text,
+       case when c.c <> 2 then ['very negative', 'negative', 'neutral', 'positive', 'very positive'][c.c + 1]
+       end as sentiment_label
+from current_posts p left join classes c using (post_id)
+"""
+
+
 def post_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Class, label, code and rating of every distinct post."""
     lex = Lexicon.from_table(load(spark, root, "lexicon"))

@@ -90,3 +90,12 @@ def test_post_sentiment_brute_force(spark, sf001):
 def test_lexicon_from_table(spark, sf001):
     lex = Lexicon.from_table(load(spark, sf001, "lexicon"))
     assert lex.weights and lex.negators
+
+
+def test_post_sentiment_sql(spark, sf001):
+    assert_same(sentiment.post_sentiment(spark, sf001), sf001, sentiment.POST_SENTIMENT_SQL)
+
+
+def test_stream_sentiment_sql(spark, sf001):
+    from quarry.streaming import posts as streams
+    assert_same(streams.stream_sentiment(spark, sf001), sf001, sentiment.STREAM_SENTIMENT_SQL)
