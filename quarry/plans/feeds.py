@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quarry.functions.sentiment import Lexicon, class_rating, sentiment_class
 from quarry.functions.text import initial_bucket, letters_only
 from quarry.operators import feeds as FD
+from quarry.plans.sentiment import SENTIMENT_CTES_SQL
 from quarry.operators import recommend as REC
 from quarry.operators import sensors as S
 from quarry.session import job_dir, work_dir
@@ -57,6 +58,19 @@ select media_id, tag, tag_id,
 from firsts
 """
 
+MEDIA_POST_RATINGS_SQL = "with collected as (" + MEDIA_COLLECTION_SQL.strip() + """
+),
+current_posts as (
+  select media_id as post_id, lower(regexp_replace(caption, '[^a-zA-Z]', ' ', 'g')) as text,
+         lower(regexp_replace(coalesce(username, ''), '[^a-zA-Z]', '', 'g')) as name, tag_id
+  from collected where caption is not null)
+""" + SENTIMENT_CTES_SQL + """
+select p.post_id as media_id, cast(ascii(p.name) - 96 as integer) as user_bucket, p.tag_id,
+       cast(c.c + 1 as double) as rating
+from current_posts p join classes c using (post_id)
+where length(p.name) > 0
+"""
+
 SENSOR_GEO_CELLS_SQL = """
 select device_id, cast(trunc(lat) as integer) as cell_lat, cast(trunc(lon) as integer) as cell_lon,
        count(*) as n

@@ -4,7 +4,8 @@ from quarry.plans import feeds
 from tests.oracle import assert_same
 
 
-@pytest.mark.parametrize("name", ["weather_flatten", "sensor_geo_cells", "sensor_log_ingest", "media_collection"])
+@pytest.mark.parametrize("name", ["weather_flatten", "sensor_geo_cells", "sensor_log_ingest", "media_collection",
+                                  "media_post_ratings"])
 def test_feed_jobs_sql(spark, sf001, name):
     assert_same(getattr(feeds, name)(spark, sf001), sf001, getattr(feeds, name.upper() + "_SQL"))
 
