@@ -42,6 +42,19 @@ from (select image_id, word, count(*) as n from best group by image_id, word)
 
 CLUSTERING_COST_SQL = VALID_SQL + "select sum(d2) as cost, count(*) as n from best"
 
+MATCH_DESCRIPTORS_SQL = VALID_SQL.split("dims as")[0].rstrip().rstrip(",") + """
+, imgs as (select label, image_id, row_number() over (partition by label order by image_id) as k
+           from (select distinct label, image_id from valid)),
+pairs as (select a.image_id as image_a, b.image_id as image_b from imgs a join imgs b
+          on a.label = b.label and b.k = a.k + 1),
+cand as (
+  select p.image_a, va.keypoint_no as keypoint_a, p.image_b, vb.keypoint_no as keypoint_b,
+         list_sum(list_transform(range(1, 129), lambda i: power(va.descriptor[i] - vb.descriptor[i], 2))) as d2
+  from pairs p join valid va on va.image_id = p.image_a join valid vb on vb.image_id = p.image_b)
+select image_a, keypoint_a, image_b, arg_min(keypoint_b, (d2, keypoint_b)) as keypoint_b, sqrt(min(d2)) as distance
+from cand group by image_a, keypoint_a, image_b
+"""
+
 
 def _valid(spark, root):
     return IM.valid_descriptors(load(spark, root, "image_descriptors")).persist()

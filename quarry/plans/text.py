@@ -79,6 +79,37 @@ from totals t cross join terms left join wct on wct.label = t.label and wct.term
 """
 
 
+# Scores of test files under the closed-form model: prior + sum of weight * log probability,
+# unseen terms at the smoothed zero-weight value; the first label in name order wins ties.
+NB_SCORES_SQL = TF_IDF_CTE_SQL + r"""
+, labelled as (select doc_id, label from parts where split = 'train' and label is not null),
+labels as (select * from (values ('Movies', 0), ('Restaurants', 1), ('Sports', 2)) t(label, pos)),
+lw as (select l.label, w.term, w.weight from weights w join labelled l using (doc_id)),
+totals as (select labels.label, labels.pos, coalesce(sum(lw.weight), 0) as total
+           from labels left join lw using (label) group by labels.label, labels.pos),
+wct as (select label, term, sum(weight) as w from lw group by all),
+priors as (select labels.label, ln((count(labelled.doc_id) + 1.0) / ((select count(*) from labelled) + 3)) as prior
+           from labels left join labelled using (label) group by labels.label),
+docs as (select doc_id from corpus_files c join parts using (doc_id) where split = 'test' and c.text is not null),
+dw as (select w.doc_id, w.term, w.weight from weights w join docs using (doc_id)),
+scores as (
+  select d.doc_id, t.label, t.pos,
+         p.prior + coalesce(sum(dw.weight * ln((coalesce(wct.w, 0) + 1) / (t.total + 1048576))), 0) as score
+  from docs d cross join totals t join priors p on p.label = t.label
+  left join dw on dw.doc_id = d.doc_id
+  left join wct on wct.label = t.label and wct.term = dw.term
+  group by d.doc_id, t.label, t.pos, p.prior, t.total),
+predicted as (select doc_id, arg_max(label, (score, -pos)) as predicted from scores group by doc_id)
+"""
+
+CLASSIFY_CORPUS_SQL = NB_SCORES_SQL + "select doc_id, predicted from predicted"
+
+TEXT_CLASSIFIER_TRAINING_SQL = NB_SCORES_SQL + """
+select p2.label as actual, predicted, count(*) as n
+from predicted join parts p2 using (doc_id) where p2.label is not null group by all
+"""
+
+
 def _inputs(spark, root):
     return load(spark, root, "corpus_files"), TM.TermRules.from_lexicon(load(spark, root, "lexicon"))
 

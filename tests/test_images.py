@@ -6,7 +6,8 @@ from quarry.plans import images
 from tests.oracle import assert_same
 
 
-@pytest.mark.parametrize("name", ["nearest_visual_word", "visual_word_histograms", "clustering_cost"])
+@pytest.mark.parametrize("name", ["nearest_visual_word", "visual_word_histograms", "clustering_cost",
+                                  "match_descriptors"])
 def test_image_jobs_sql(spark, sf001, name):
     assert_same(getattr(images, name)(spark, sf001), sf001, getattr(images, name.upper() + "_SQL"), digits=4)
 

@@ -5,7 +5,7 @@ from tests.oracle import assert_same
 
 
 @pytest.mark.parametrize("name", ["corpus_labels", "corpus_tokens", "term_frequencies", "tf_idf",
-                                  "naive_bayes_text_model"])
+                                  "naive_bayes_text_model", "classify_corpus", "text_classifier_training"])
 def test_text_jobs_sql(spark, sf001, name):
     assert_same(getattr(text, name)(spark, sf001), sf001, getattr(text, name.upper() + "_SQL"))
 
