@@ -62,6 +62,16 @@ from current_posts p left join classes c using (post_id)
 """
 
 
+HASHTAG_SENTIMENT_SQL = CURRENT_POSTS_SQL + SENTIMENT_CTES_SQL + """
+, tags as (
+  select distinct post_id, unnest(list_filter(string_split(text, ' '), lambda x: starts_with(x, '#'))) as tag
+  from current_posts where text is not null)
+select t.tag, count(*) as n_posts, count(c.c) as n_scored, avg(c.c + 1) as mean_rating,
+       avg(case when c.c is not null then cast(c.c >= 3 as double) end) as positive_share
+from tags t left join classes c using (post_id) group by t.tag
+"""
+
+
 def post_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Class, label, code and rating of every distinct post."""
     lex = Lexicon.from_table(load(spark, root, "lexicon"))

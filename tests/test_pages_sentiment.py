@@ -99,3 +99,7 @@ def test_post_sentiment_sql(spark, sf001):
 def test_stream_sentiment_sql(spark, sf001):
     from quarry.streaming import posts as streams
     assert_same(streams.stream_sentiment(spark, sf001), sf001, sentiment.STREAM_SENTIMENT_SQL)
+
+
+def test_hashtag_sentiment_sql(spark, sf001):
+    assert_same(sentiment.hashtag_sentiment(spark, sf001), sf001, sentiment.HASHTAG_SENTIMENT_SQL)
