@@ -49,3 +49,16 @@ def test_match_brute_force(spark, sf001):
                 j = int(np.argmin(dist))
                 want[(a, kp)] = (b, int(rb.keypoint_no.iloc[j]), round(float(dist[j]), 6))
     assert got == want
+
+
+def test_vector_lines_keep_negative_zero(spark, scratch):
+    # A made-up descriptor for the test, holding a negative zero.
+    import math
+    df = spark.createDataFrame([(1, 0, "/x/dish/1.jpg", [-0.0, 2.5, 255.0])],
+                               "image_id long, keypoint_no int, path string, descriptor array<float>")
+    valid = IM.valid_descriptors(df)
+    lines = IM.vector_lines(valid, ["dish"])
+    assert lines.first().line == "0.0,-0.0 2.5 255.0 "
+    lines.select("line").write.text(f"{scratch}/neg")
+    back = IM.parse_vector_lines(spark.read.text(f"{scratch}/neg")).first()
+    assert math.copysign(1.0, back.descriptor[0]) == -1.0 and back.descriptor[1:] == [2.5, 255.0]
