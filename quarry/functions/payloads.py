@@ -71,5 +71,6 @@ def decode_base64(col) -> Column:
 
 
 def encode_base64(col) -> Column:
+    """Base64 text of bytes on one line (no line breaks)."""
     c = F.col(col) if isinstance(col, str) else col
     return F.regexp_replace(F.base64(c), r"\s", "")

@@ -67,6 +67,7 @@ def sentence_scores(text, lex: Lexicon) -> Column:
 
 
 def score_class(score: Column) -> Column:
+    """Sentiment class 0..4 of a score (thresholds -2, 0 and 2)."""
     return (F.when(score.isNull(), None).when(score <= -2, 0).when(score < 0, 1)
             .when(score == 0, 2).when(score < 2, 3).otherwise(4)).cast("int")
 
@@ -82,12 +83,15 @@ def sentiment_class(text, lex: Lexicon) -> Column:
 
 
 def class_label(cls: Column) -> Column:
+    """Label of a class: very negative .. very positive."""
     return F.element_at(literal_array(LABELS), cls + 1)
 
 
 def class_code(cls: Column) -> Column:
+    """Integer code of a class; neutral is -1."""
     return F.element_at(literal_array(CODES, "int"), cls + 1)
 
 
 def class_rating(cls: Column) -> Column:
+    """Rating of a class: class + 1, as a double."""
     return (cls + 1).cast("double")

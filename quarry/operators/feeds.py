@@ -15,6 +15,7 @@ def one_per_response(responses: DataFrame) -> DataFrame:
 
 
 def flatten_weather(responses: DataFrame) -> DataFrame:
+    """One typed row per successful weather response, kelvin converted to Celsius."""
     ok = one_per_response(responses.where((F.col("source") == "weather") & (F.col("status") == 200)))
     v = parse_json("body")
     parsed = ok.select("response_id", F.col("query").alias("city"), v.alias("v")).where(F.col("v").isNotNull())
@@ -66,6 +67,7 @@ def flatten_media_posts(responses: DataFrame) -> DataFrame:
 
 
 def parse_annotations(responses: DataFrame) -> DataFrame:
+    """Status, OK flag and text values of each annotation response (one per id)."""
     rows = one_per_response(responses.where((F.col("source") == "annotation") & F.col("body").isNotNull()))
     parsed = rows.select("response_id", F.col("query").alias("kind"), parse_annotation_xml("body").alias("a"))
     return parsed.select("response_id", "kind", "a.status", "a.ok", "a.texts")

@@ -25,10 +25,12 @@ def regression_error(pairs: DataFrame, actual: str = "rating", predicted: str =
 
 
 def accuracy(pairs: DataFrame, actual: str = "actual", predicted: str = "predicted") -> float | None:
+    """Share of rows whose prediction equals the actual value."""
     return pairs.agg(F.avg((F.col(actual) == F.col(predicted)).cast("double"))).first()[0]
 
 
 def confusion_matrix(pairs: DataFrame, actual: str = "actual", predicted: str = "predicted") -> DataFrame:
+    """Row counts per (actual, predicted) pair."""
     return pairs.groupBy(actual, predicted).agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -55,6 +55,7 @@ def top_k(counts: DataFrame, k: int = 10, key: str = "tag", score: str = "n") ->
 
 
 def top_hashtags(posts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent hashtags, ranked."""
     return top_k(hashtag_counts(posts), k)
 
 

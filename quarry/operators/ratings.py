@@ -31,6 +31,7 @@ def valid_ratings(ratings: DataFrame, restaurants: DataFrame) -> DataFrame:
 
 
 def quarantined_ratings(ratings: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Invalid rows with their rejection reason."""
     checked = with_reject_reason(ratings, restaurants)
     return checked.where(F.col("reject_reason").isNotNull()).select(*RATING_COLUMNS, "reject_reason")
 
@@ -61,10 +62,12 @@ def split_column(ts="ts", source="source"):
 
 
 def with_split(valid: DataFrame) -> DataFrame:
+    """Valid ratings with their train/validation/test split."""
     return valid.withColumn("split", split_column())
 
 
 def split_sizes(split: DataFrame) -> DataFrame:
+    """Rows, users and items per split, every split listed."""
     sizes = split.groupBy("split").agg(F.count(F.lit(1)).alias("n_ratings"),
                                        F.count_distinct("user_id").alias("n_users"),
                                        F.count_distinct("item_id").alias("n_items"))

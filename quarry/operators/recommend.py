@@ -40,11 +40,13 @@ def dense_index(ids: DataFrame, column: str, out: str) -> DataFrame:
 
 
 def index_ratings(ratings: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    """Ratings with dense user (u) and item (i) indexes."""
     return ratings.join(users, "user_id").join(items, "item_id")
 
 
 def fit_als(train: DataFrame, rank: int, max_iter: int, reg: float, seed: int = 42,
             user_col: str = "u", item_col: str = "i", rating_col: str = "rating") -> ALSModel:
+    """Explicit-feedback ALS; unseen ids predict NaN (counted, not scored)."""
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol=user_col, itemCol=item_col,
               ratingCol=rating_col, seed=seed, coldStartStrategy="nan", nonnegative=False)
     return als.fit(train)

@@ -21,6 +21,7 @@ def parse_compact_ts(recorded) -> F.Column:
 
 
 def with_parsed_ts(log: DataFrame) -> DataFrame:
+    """Sensor rows with parsed ``ts`` and a bad_timestamp reason where it fails."""
     return log.withColumn("ts", parse_compact_ts("recorded")).withColumn(
         "reject_reason", F.when(F.col("ts").isNull(), F.lit("bad_timestamp")))
 

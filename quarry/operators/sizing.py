@@ -38,6 +38,7 @@ def literal_map(pairs: list[tuple], key_type: str = "string", value_type: str =
 
 
 def literal_array(values: list, element_type: str = "string") -> Column:
+    """An array literal of ``values`` (typed even when empty)."""
     if not values:
         return F.expr(f"cast(array() as array<{element_type}>)")
     return F.array(*[F.lit(v) for v in values]).cast(f"array<{element_type}>")

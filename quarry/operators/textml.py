@@ -60,11 +60,13 @@ class TermRules:
 
 
 def corpus_tokens(corpus: DataFrame, rules: TermRules) -> DataFrame:
+    """Kept terms of each document, numbered from 1."""
     kept = corpus.select("doc_id", F.posexplode(rules.terms("text")).alias("pos", "token"))
     return kept.select("doc_id", (F.col("pos") + 1).cast("int").alias("position"), "token")
 
 
 def term_frequencies(docs: DataFrame, rules: TermRules, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Count of each kept term per document."""
     terms = docs.select(key, F.explode(rules.terms(text)).alias("term"))
     return terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
 

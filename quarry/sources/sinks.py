@@ -24,6 +24,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
     fs, p = _hadoop_path(spark, path)
     return bool(fs.exists(p))
 
@@ -79,6 +80,7 @@ def write_report(spark: SparkSession, path: str, **fields) -> dict:
 
 
 def read_report(spark: SparkSession, path: str) -> dict:
+    """The JSON object a report holds."""
     return json.loads(spark.read.text(path).first()[0])
 
 
@@ -121,6 +123,7 @@ def save_model(model, path: str, overwrite: bool = False) -> None:
 
 
 def model_saved(spark: SparkSession, path: str) -> bool:
+    """True when a model was completely saved at ``path``."""
     return completed(spark, f"{path.rstrip('/')}/metadata")
 
 
@@ -146,6 +149,7 @@ def keyed_merge(spark: SparkSession, path: str, new_rows: DataFrame, reduce) ->
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
+    """Latest complete version of a keyed table, or None."""
     versions = _versions(spark, path)
     return spark.read.parquet(f"{path}/v={versions[-1]}") if versions else None
 

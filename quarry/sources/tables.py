@@ -123,6 +123,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -44,6 +44,7 @@ def decode_payload_lines(lines: DataFrame) -> DataFrame:
 
 
 def classify_payloads(desc: DataFrame, vocab, model, names: list[str]) -> DataFrame:
+    """Predicted category of each decoded image via its word histogram."""
     k = len(vocab.clusterCenters())
     words = vocab.transform(desc.select("image_id", array_to_vector("descriptor").alias("features"))) \
         .select("image_id", F.col("prediction").alias("word"))
