@@ -48,11 +48,16 @@ def labels(valid: DataFrame) -> list[str]:
     return sorted(r.label for r in collect_bounded(valid.select("label").distinct(), 10_000))
 
 
+# Class-mean centres become one literal distance expression per class, so
+# their number is bounded; larger vocabularies go through a k-means model.
+MAX_LITERAL_CENTRES = 256
+
+
 def class_mean_centres(valid: DataFrame) -> dict[str, list[float]]:
     """Element-wise mean descriptor of each label (Summarizer, no explode)."""
     means = valid.select("label", array_to_vector("descriptor").alias("v")).groupBy("label") \
         .agg(Summarizer.mean(F.col("v")).alias("m"))
-    return {r.label: r.m.toArray().tolist() for r in collect_bounded(means, 10_000)}
+    return {r.label: r.m.toArray().tolist() for r in collect_bounded(means, MAX_LITERAL_CENTRES)}
 
 
 def squared_distance(vec: Column, centre: list[float]) -> Column:

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 2_000_000
-LITERAL_ROWS = 50_000
+# Word lists embedded as literals are searched linearly per lookup, so they
+# stay small; larger lists belong in a broadcast join.
+LITERAL_ROWS = 10_000
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
