@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import LETTER_RUN, strip_ws
-from quarry.operators.sizing import collect_bounded, literal_array, literal_map, maybe_broadcast
+from quarry.operators.sizing import LITERAL_ROWS, literal_array, literal_map, maybe_broadcast
 
 # The three topic labels, in alphabetical order (their index is the position).
 LABELS = ["Movies", "Restaurants", "Sports"]
@@ -38,19 +38,33 @@ def path_parts(corpus: DataFrame) -> DataFrame:
 
 @dataclass
 class TermRules:
-    lemmas: dict[str, str]
-    stops: list[str]
+    """Lemma and stop-word lists for turning text into terms.
+
+    Small lists (the usual case) are embedded as literals and applied
+    row-locally; lists above the literal bound stay tables and are applied
+    with size-checked joins instead (``lemmas``/``stops`` are then None).
+    """
+    lemmas: dict[str, str] | None
+    stops: list[str] | None
+    lemma_table: DataFrame | None = None
+    stop_table: DataFrame | None = None
 
     @classmethod
-    def from_lexicon(cls, lexicon: DataFrame) -> "TermRules":
+    def from_lexicon(cls, lexicon: DataFrame, max_literal: int = LITERAL_ROWS) -> "TermRules":
         word = F.lower(strip_ws("word"))
         lemmas = lexicon.where((F.col("list") == "lemma") & F.col("target").isNotNull()) \
             .groupBy(word.alias("w")).agg(F.min(F.lower("target")).alias("t"))
         stops = lexicon.where(F.col("list") == "stop").select(word.alias("w")).distinct()
-        return cls({r.w: r.t for r in collect_bounded(lemmas)}, sorted(r.w for r in collect_bounded(stops)))
+        small_lemmas = lemmas.limit(max_literal + 1).collect()
+        small_stops = stops.limit(max_literal + 1).collect()
+        if len(small_lemmas) <= max_literal and len(small_stops) <= max_literal:
+            return cls({r.w: r.t for r in small_lemmas}, sorted(r.w for r in small_stops))
+        return cls(None, None, lemmas, stops)
 
     def terms(self, text) -> Column:
         """Letter runs, lowercased, lemmatised, then longer than 2 and not stop words."""
+        if self.lemmas is None:
+            raise ValueError("word lists too large for literals; use explode_terms")
         col = F.col(text) if isinstance(text, str) else text
         lemma_map = literal_map(sorted(self.lemmas.items()), value_type="string")
         stops = literal_array(self.stops)
@@ -58,17 +72,32 @@ class TermRules:
         lemmatised = F.transform(tokens, lambda t: F.coalesce(F.try_element_at(lemma_map, t), t))
         return F.filter(lemmatised, lambda t: (F.length(t) > 2) & ~F.array_contains(stops, t))
 
+    def explode_terms(self, docs: DataFrame, key: str, text: str) -> DataFrame:
+        """(key, pos, term) rows in text order, with either application path."""
+        if self.lemmas is not None:
+            return docs.select(key, F.posexplode(self.terms(text)).alias("pos", "term"))
+        tokens = docs.select(key, F.posexplode(F.regexp_extract_all(F.lower(text), F.lit(LETTER_RUN), 0))
+                             .alias("pos", "tok"))
+        lemmatised = tokens.join(maybe_broadcast(self.lemma_table), tokens.tok == F.col("w"), "left") \
+            .select(key, "pos", F.coalesce("t", "tok").alias("term"))
+        kept = lemmatised.where(F.length("term") > 2) \
+            .join(maybe_broadcast(self.stop_table), F.col("term") == F.col("w"), "left_anti")
+        return kept.select(key, "pos", "term")
+
 
 def corpus_tokens(corpus: DataFrame, rules: TermRules) -> DataFrame:
     """Kept terms of each document, numbered from 1."""
-    kept = corpus.select("doc_id", F.posexplode(rules.terms("text")).alias("pos", "token"))
-    return kept.select("doc_id", (F.col("pos") + 1).cast("int").alias("position"), "token")
+    kept = rules.explode_terms(corpus, "doc_id", "text")
+    if rules.lemmas is not None:
+        position = (F.col("pos") + 1).cast("int")
+    else:
+        position = F.row_number().over(Window.partitionBy("doc_id").orderBy("pos")).cast("int")
+    return kept.select("doc_id", position.alias("position"), F.col("term").alias("token"))
 
 
 def term_frequencies(docs: DataFrame, rules: TermRules, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Count of each kept term per document."""
-    terms = docs.select(key, F.explode(rules.terms(text)).alias("term"))
-    return terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
+    return rules.explode_terms(docs, key, text).groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def fit_idf(tf: DataFrame, train_docs: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -28,3 +28,17 @@ def test_classifier_accuracy(spark, sf001):
     assert total > 0 and right / total > 0.8
     preds = text.classify_corpus(spark, sf001).collect()
     assert preds and all(p.predicted in ("Movies", "Restaurants", "Sports") for p in preds)
+
+
+def test_join_path_matches_literal_path(spark, sf001):
+    from quarry.operators import textml as TM
+    from quarry.sources.tables import load
+    corpus, lexicon = load(spark, sf001, "corpus_files"), load(spark, sf001, "lexicon")
+    literal = TM.TermRules.from_lexicon(lexicon)
+    joined = TM.TermRules.from_lexicon(lexicon, max_literal=1)
+    assert literal.lemmas is not None and joined.lemmas is None
+    a = TM.corpus_tokens(corpus, literal)
+    b = TM.corpus_tokens(corpus, joined)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    ta, tb = TM.term_frequencies(corpus, literal), TM.term_frequencies(corpus, joined)
+    assert ta.exceptAll(tb).count() == 0 and tb.exceptAll(ta).count() == 0
