@@ -104,14 +104,14 @@ def _latest_label(rows: DataFrame) -> DataFrame:
     return picked.select("post_id", "r.text", "r.received_at", "r.retweet_count", "r.sentiment_label")
 
 
-def _partial_window_counts(spark, root, out, size, slide):
+def _partial_window_counts(spark, root, out, size, slide, max_files_per_trigger=None):
     """Signed per-batch partial counts of hashtags per window, then summed.
 
     Only the latest delivery of a post counts: each batch retracts the tags
     of deliveries it supersedes, so the sum equals the batch definition.
     """
-    source = _source(spark, root).select("post_id", "received_at", "retweet_count", "created_at",
-                                         hashtags("text").alias("tags"))
+    source = _source(spark, root, max_files_per_trigger).select(
+        "post_id", "received_at", "retweet_count", "created_at", hashtags("text").alias("tags"))
     lists = delivery_lists(source, ["created_at", "tags"])
 
     def on_batch(df, batch_id):
@@ -130,7 +130,8 @@ def _partial_window_counts(spark, root, out, size, slide):
 
 
 def windowed_hashtag_counts(spark: SparkSession, root: str, size: str = "30 seconds",
-                            slide: str = "5 seconds", allowed_lateness: str | None = None) -> DataFrame:
+                            slide: str = "5 seconds", allowed_lateness: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Hashtag occurrences per sliding window, each post counted once.
 
     Without ``allowed_lateness`` no row is ever dropped and the latest
@@ -138,12 +139,13 @@ def windowed_hashtag_counts(spark: SparkSession, root: str, size: str = "30 seco
     event-time watermark bounds the state instead: the first delivery of a
     post counts, rows later than the watermark are dropped, and window state
     is evicted once the watermark passes -- the low-latency mode for feeds
-    whose lateness is known.
+    whose lateness is known.  ``max_files_per_trigger`` bounds the input of
+    each micro-batch.
     """
     if allowed_lateness:
         return _watermarked_window_counts(spark, root, size, slide, allowed_lateness)
     out = job_dir(spark, "windowed_hashtag_counts", _posts_path(root), layout=STATE_LAYOUT)
-    return _partial_window_counts(spark, root, out, size, slide)
+    return _partial_window_counts(spark, root, out, size, slide, max_files_per_trigger)
 
 
 def _watermarked_window_counts(spark, root, size, slide, lateness):

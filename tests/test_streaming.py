@@ -116,3 +116,16 @@ def test_upsert_snapshots_keep_the_same_table(spark, sf001, scratch):
     from quarry.session import job_dir
     out = job_dir(spark, "posts_upsert", os.path.join(scratch, "posts.parquet"))
     assert os.path.isdir(os.path.join(out, "deliveries_snapshots"))
+
+
+def test_many_micro_batches_in_one_run(spark, sf001, scratch):
+    # The feed is cut into files by arrival time, so redeliveries land in later files.
+    table = pq.read_table(os.path.join(sf001, "posts.parquet")).sort_by("received_at")
+    folder = os.path.join(scratch, "posts.parquet")
+    os.makedirs(folder)
+    step = table.num_rows // 5 + 1
+    for i in range(5):
+        pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i}.parquet"))
+    got = S.windowed_hashtag_counts(spark, scratch, max_files_per_trigger=1)
+    want = P.windowed_hashtag_counts(load(spark, sf001, "posts"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
