@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import LETTER_RUN, strip_ws
-from quarry.operators.sizing import collect_bounded, literal_array, literal_map
+from quarry.operators.sizing import LITERAL_ROWS, literal_array, literal_map, maybe_broadcast
 
 # Class labels, position = class 0..4.
 LABELS = ["very negative", "negative", "neutral", "positive", "very positive"]
@@ -28,25 +28,42 @@ SENTENCE_BREAK = r"[.!?\r\n]+"
 
 @dataclass
 class Lexicon:
-    weights: dict[str, float]
-    negators: list[str]
+    """Sentiment word weights and negators.
+
+    Small lists (the usual case) are literals for row-local scoring; lists
+    above the literal bound stay tables (``weights``/``negators`` are None)
+    and batch jobs score by joins instead (:func:`class_by_join`).
+    """
+    weights: dict[str, float] | None
+    negators: list[str] | None
+    weight_table: DataFrame | None = None
+    negator_table: DataFrame | None = None
 
     @classmethod
-    def from_table(cls, lexicon: DataFrame) -> "Lexicon":
+    def from_table(cls, lexicon: DataFrame, max_literal: int = LITERAL_ROWS) -> "Lexicon":
         word = F.lower(strip_ws("word"))
         weights = lexicon.where(F.col("list") == "sentiment").groupBy(word.alias("w")) \
             .agg(F.avg("weight").alias("weight")).where(F.col("weight").isNotNull())
         negators = lexicon.where(F.col("list") == "negation").select(word.alias("w")).distinct()
-        return cls({r.w: r.weight for r in collect_bounded(weights)},
-                   sorted(r.w for r in collect_bounded(negators)))
+        small_w = weights.limit(max_literal + 1).collect()
+        small_n = negators.limit(max_literal + 1).collect()
+        if len(small_w) <= max_literal and len(small_n) <= max_literal:
+            return cls({r.w: r.weight for r in small_w}, sorted(r.w for r in small_n))
+        return cls(None, None, weights, negators)
+
+    @property
+    def literal(self) -> bool:
+        return self.weights is not None
 
 
 def sentence_scores(text, lex: Lexicon) -> Column:
-    """array<struct<sentence string, length int, score double>> per text.
+    """array<struct<sentence string, length int, score double>> per text (literal lexicon).
 
     Each sentence's word array is computed once and bound as a struct field,
     so the scoring lambdas only index into it (linear in the sentence).
     """
+    if not lex.literal:
+        raise ValueError("lexicon too large for literals; use class_by_join")
     col = F.col(text) if isinstance(text, str) else text
     weights = literal_map(sorted(lex.weights.items()))
     negators = literal_array(lex.negators)
@@ -95,3 +112,35 @@ def class_code(cls: Column) -> Column:
 def class_rating(cls: Column) -> Column:
     """Rating of a class: class + 1, as a double."""
     return (cls + 1).cast("double")
+
+
+def class_by_join(docs: DataFrame, key: str, text: str, lex: Lexicon) -> DataFrame:
+    """(key, sentiment_class) for a lexicon of any size, by joins.
+
+    Sentences and words are exploded with their positions, weights come from
+    a size-checked join, a word is negated when the previous word of its
+    sentence is a negator (a window per sentence), and each document takes
+    the class of its longest sentence, the earliest on ties.
+    """
+    weights = lex.weight_table if not lex.literal else docs.sparkSession.createDataFrame(
+        sorted(lex.weights.items()), "w string, weight double")
+    negators = lex.negator_table if not lex.literal else docs.sparkSession.createDataFrame(
+        [(w,) for w in lex.negators], "w string")
+    pieces = docs.select(key, F.posexplode(F.split(F.col(text), SENTENCE_BREAK, -1)).alias("si", "s")) \
+        .where(F.col("s").rlike(r"\p{L}"))
+    sentences = pieces.select(key, "si", F.length(strip_ws("s")).alias("length"),
+                              F.regexp_extract_all(F.lower("s"), F.lit(LETTER_RUN), 0).alias("words"))
+    words = sentences.select(key, "si", F.posexplode("words").alias("wi", "word"))
+    prev = F.lag("word").over(Window.partitionBy(key, "si").orderBy("wi"))
+    words = words.withColumn("prev", prev)
+    weighted = words.join(maybe_broadcast(weights), words.word == F.col("w"), "left") \
+        .select(key, "si", "prev", F.coalesce("weight", F.lit(0.0)).alias("weight"))
+    flagged = weighted.join(maybe_broadcast(negators.withColumnRenamed("w", "neg")),
+                            F.col("prev") == F.col("neg"), "left") \
+        .select(key, "si", F.when(F.col("neg").isNotNull(), -F.col("weight")).otherwise(F.col("weight"))
+                .alias("v"))
+    scores = flagged.groupBy(key, "si").agg(F.sum("v").alias("score"))
+    per_sentence = sentences.select(key, "si", "length").join(scores, [key, "si"], "left") \
+        .select(key, "si", "length", F.coalesce("score", F.lit(0.0)).alias("score"))
+    best = per_sentence.groupBy(key).agg(F.max_by("score", F.struct("length", -F.col("si"))).alias("score"))
+    return best.select(key, score_class(F.col("score")).alias("sentiment_class"))

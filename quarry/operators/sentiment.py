@@ -5,13 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.sentiment import (Lexicon, class_code, class_label, class_rating, score_class,
-                                        sentence_scores, sentiment_class)
+from quarry.functions.sentiment import (Lexicon, class_by_join, class_code, class_label, class_rating,
+                                        score_class, sentence_scores, sentiment_class)
 
 
 def post_sentiment(posts: DataFrame, lex: Lexicon) -> DataFrame:
-    """Class, label, code and rating of each post's text."""
-    scored = posts.select("post_id", sentiment_class("text", lex).alias("sentiment_class"))
+    """Class, label, code and rating of each post's text.
+
+    Row-local with a literal lexicon; by joins when the lexicon is too large
+    for literals.
+    """
+    if lex.literal:
+        scored = posts.select("post_id", sentiment_class("text", lex).alias("sentiment_class"))
+    else:
+        classes = class_by_join(posts.where(F.col("text").isNotNull()), "post_id", "text", lex)
+        scored = posts.select("post_id").join(classes, "post_id", "left")
     c = F.col("sentiment_class")
     return scored.select("post_id", "sentiment_class", class_label(c).alias("sentiment_label"),
                          class_code(c).alias("sentiment_code"), class_rating(c).alias("rating"))

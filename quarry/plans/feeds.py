@@ -8,7 +8,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.sentiment import Lexicon, class_rating, sentiment_class
+from quarry.functions.sentiment import Lexicon, class_by_join, class_rating, sentiment_class
 from quarry.functions.text import initial_bucket, letters_only
 from quarry.operators import feeds as FD
 from quarry.plans.sentiment import SENTIMENT_CTES_SQL
@@ -122,8 +122,15 @@ def _media_ratings(spark, root):
     lex = Lexicon.from_table(load(spark, root, "lexicon"))
     posts = FD.flatten_media_posts(responses)
     caption = letters_only("caption", " ")
-    rated = posts.select("media_id", initial_bucket("username").alias("user_bucket"), "tag_id",
-                         class_rating(sentiment_class(caption, lex)).alias("rating"))
+    if lex.literal:
+        rated = posts.select("media_id", initial_bucket("username").alias("user_bucket"), "tag_id",
+                             class_rating(sentiment_class(caption, lex)).alias("rating"))
+    else:
+        cleaned = posts.select("media_id", caption.alias("text")).where(F.col("text").isNotNull())
+        classes = class_by_join(cleaned, "media_id", "text", lex)
+        rated = posts.select("media_id", initial_bucket("username").alias("user_bucket"), "tag_id") \
+            .join(classes, "media_id", "left").select(
+                "media_id", "user_bucket", "tag_id", class_rating(F.col("sentiment_class")).alias("rating"))
     return rated.where(F.col("user_bucket").isNotNull() & F.col("rating").isNotNull())
 
 

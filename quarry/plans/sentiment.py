@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.sentiment import Lexicon, sentiment_class
+from quarry.functions.sentiment import Lexicon, class_by_join, sentiment_class
 from quarry.functions.text import hashtags
 from quarry.operators import sentiment as SE
 from quarry.operators.posts import current_posts
@@ -88,8 +88,13 @@ def hashtag_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """
     lex = Lexicon.from_table(load(spark, root, "lexicon"))
     posts = current_posts(load(spark, root, "posts").select("post_id", "received_at", "retweet_count", "text"))
-    scored = posts.select("post_id", F.array_distinct(hashtags("text")).alias("tags"),
-                          sentiment_class("text", lex).alias("c"))
+    if lex.literal:
+        scored = posts.select("post_id", F.array_distinct(hashtags("text")).alias("tags"),
+                              sentiment_class("text", lex).alias("c"))
+    else:
+        classes = class_by_join(posts.where(F.col("text").isNotNull()), "post_id", "text", lex)
+        scored = posts.select("post_id", F.array_distinct(hashtags("text")).alias("tags")) \
+            .join(classes.withColumnRenamed("sentiment_class", "c"), "post_id", "left")
     per_tag = scored.select("post_id", "c", F.explode("tags").alias("tag"))
     return per_tag.groupBy("tag").agg(
         F.count(F.lit(1)).alias("n_posts"), F.count("c").alias("n_scored"),

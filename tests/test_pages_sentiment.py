@@ -103,3 +103,30 @@ def test_stream_sentiment_sql(spark, sf001):
 
 def test_hashtag_sentiment_sql(spark, sf001):
     assert_same(sentiment.hashtag_sentiment(spark, sf001), sf001, sentiment.HASHTAG_SENTIMENT_SQL)
+
+
+def test_sentiment_join_path_matches_literal(spark, sf001):
+    from quarry.operators.posts import current_posts
+    from quarry.operators import sentiment as SE
+    lexicon = load(spark, sf001, "lexicon")
+    posts = current_posts(load(spark, sf001, "posts").select("post_id", "received_at", "retweet_count", "text"))
+    literal = SE.post_sentiment(posts, Lexicon.from_table(lexicon))
+    joined_lex = Lexicon.from_table(lexicon, max_literal=1)
+    assert not joined_lex.literal
+    joined = SE.post_sentiment(posts, joined_lex)
+    assert literal.exceptAll(joined).count() == 0 and joined.exceptAll(literal).count() == 0
+
+
+def test_hashtag_and_media_join_paths(spark, sf001, monkeypatch):
+    from quarry.functions import sentiment as FS
+    from quarry.plans import feeds
+    literal_tags = sentiment.hashtag_sentiment(spark, sf001).collect()
+    literal_media = feeds.media_post_ratings(spark, sf001).collect()
+    original = FS.Lexicon.from_table.__func__
+    monkeypatch.setattr(FS.Lexicon, "from_table", classmethod(lambda cls, t, max_literal=1: original(cls, t, 1)))
+    joined_tags = sentiment.hashtag_sentiment(spark, sf001).collect()
+    joined_media = feeds.media_post_ratings(spark, sf001).collect()
+    def key(r):
+        return tuple("" if v is None else (round(v, 9) if isinstance(v, float) else v) for v in r)
+    assert sorted(map(key, literal_tags)) == sorted(map(key, joined_tags))
+    assert sorted(map(key, literal_media)) == sorted(map(key, joined_media))
