@@ -114,25 +114,24 @@ def class_rating(cls: Column) -> Column:
     return (cls + 1).cast("double")
 
 
-def class_by_join(docs: DataFrame, key: str, text: str, lex: Lexicon) -> DataFrame:
-    """(key, sentiment_class) for a lexicon of any size, by joins.
+def sentence_table(docs: DataFrame, key: str, text: str, lex: Lexicon) -> DataFrame:
+    """(key, si, sentence, length, score) per sentence, for a lexicon of any size.
 
     Sentences and words are exploded with their positions, weights come from
-    a size-checked join, a word is negated when the previous word of its
-    sentence is a negator (a window per sentence), and each document takes
-    the class of its longest sentence, the earliest on ties.
+    a size-checked join, and a word is negated when the previous word of its
+    sentence is a negator (a window per sentence).
     """
-    weights = lex.weight_table if not lex.literal else docs.sparkSession.createDataFrame(
+    spark = docs.sparkSession
+    weights = lex.weight_table if not lex.literal else spark.createDataFrame(
         sorted(lex.weights.items()), "w string, weight double")
-    negators = lex.negator_table if not lex.literal else docs.sparkSession.createDataFrame(
+    negators = lex.negator_table if not lex.literal else spark.createDataFrame(
         [(w,) for w in lex.negators], "w string")
     pieces = docs.select(key, F.posexplode(F.split(F.col(text), SENTENCE_BREAK, -1)).alias("si", "s")) \
         .where(F.col("s").rlike(r"\p{L}"))
-    sentences = pieces.select(key, "si", F.length(strip_ws("s")).alias("length"),
+    sentences = pieces.select(key, "si", F.col("s").alias("sentence"), F.length(strip_ws("s")).alias("length"),
                               F.regexp_extract_all(F.lower("s"), F.lit(LETTER_RUN), 0).alias("words"))
     words = sentences.select(key, "si", F.posexplode("words").alias("wi", "word"))
-    prev = F.lag("word").over(Window.partitionBy(key, "si").orderBy("wi"))
-    words = words.withColumn("prev", prev)
+    words = words.withColumn("prev", F.lag("word").over(Window.partitionBy(key, "si").orderBy("wi")))
     weighted = words.join(maybe_broadcast(weights), words.word == F.col("w"), "left") \
         .select(key, "si", "prev", F.coalesce("weight", F.lit(0.0)).alias("weight"))
     flagged = weighted.join(maybe_broadcast(negators.withColumnRenamed("w", "neg")),
@@ -140,7 +139,13 @@ def class_by_join(docs: DataFrame, key: str, text: str, lex: Lexicon) -> DataFra
         .select(key, "si", F.when(F.col("neg").isNotNull(), -F.col("weight")).otherwise(F.col("weight"))
                 .alias("v"))
     scores = flagged.groupBy(key, "si").agg(F.sum("v").alias("score"))
-    per_sentence = sentences.select(key, "si", "length").join(scores, [key, "si"], "left") \
-        .select(key, "si", "length", F.coalesce("score", F.lit(0.0)).alias("score"))
+    return sentences.select(key, "si", "sentence", "length").join(scores, [key, "si"], "left") \
+        .select(key, "si", "sentence", "length", F.coalesce("score", F.lit(0.0)).alias("score"))
+
+
+def class_by_join(docs: DataFrame, key: str, text: str, lex: Lexicon) -> DataFrame:
+    """(key, sentiment_class): the class of each document's longest sentence
+    (earliest on ties), for a lexicon of any size."""
+    per_sentence = sentence_table(docs, key, text, lex)
     best = per_sentence.groupBy(key).agg(F.max_by("score", F.struct("length", -F.col("si"))).alias("score"))
     return best.select(key, score_class(F.col("score")).alias("sentiment_class"))

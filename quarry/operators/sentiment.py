@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.sentiment import (Lexicon, class_by_join, class_code, class_label, class_rating,
-                                        score_class, sentence_scores, sentiment_class)
+                                        score_class, sentence_scores, sentence_table, sentiment_class)
 
 
 def post_sentiment(posts: DataFrame, lex: Lexicon) -> DataFrame:
@@ -36,6 +36,14 @@ def stream_labels(posts: DataFrame, lex: Lexicon, keep: list[str] | None = None)
 def targeted_sentiment(docs: DataFrame, lex: Lexicon, target: str | None = None,
                        key: str = "page_id", text: str = "text") -> DataFrame:
     """Mean sentence score of each document, or of its sentences holding ``target``."""
+    if not lex.literal:
+        table = sentence_table(docs.where(F.col(text).isNotNull()), key, text, lex)
+        if target is not None:
+            table = table.where(F.instr(F.lower("sentence"), F.lit(target.lower())) > 0)
+        agg = table.groupBy(key).agg(F.count(F.lit(1)).cast("int").alias("n"), F.avg("score").alias("score"))
+        joined = docs.select(key).join(agg, key, "left")
+        return joined.select(key, F.coalesce("n", F.lit(0)).cast("int").alias("n_sentences"), "score",
+                             class_label(score_class(F.col("score"))).alias("sentiment_label"))
     sents = sentence_scores(text, lex)
     if target is not None:
         needle = F.lit(target.lower())

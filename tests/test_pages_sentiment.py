@@ -130,3 +130,18 @@ def test_hashtag_and_media_join_paths(spark, sf001, monkeypatch):
         return tuple("" if v is None else (round(v, 9) if isinstance(v, float) else v) for v in r)
     assert sorted(map(key, literal_tags)) == sorted(map(key, joined_tags))
     assert sorted(map(key, literal_media)) == sorted(map(key, joined_media))
+
+
+def test_targeted_join_path(spark, sf001):
+    from quarry.operators import pages as PG
+    from quarry.operators import sentiment as SE
+    texts = PG.page_text(load(spark, sf001, "web_pages"))
+    lexicon = load(spark, sf001, "lexicon")
+    for target in (None, "the"):
+        a = SE.targeted_sentiment(texts, Lexicon.from_table(lexicon), target).collect()
+        b = SE.targeted_sentiment(texts, Lexicon.from_table(lexicon, max_literal=1), target).collect()
+
+        def norm(rows):
+            return sorted((r.page_id, r.n_sentences, None if r.score is None else round(r.score, 9),
+                           r.sentiment_label) for r in rows)
+        assert norm(a) == norm(b)
