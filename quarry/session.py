@@ -59,8 +59,7 @@ def work_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     path = tempfile.mkdtemp(prefix="quarry-")
     spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
-    return path
+    return spark.sparkContext.getCheckpointDir()
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str, layout: int = 1) -> str:

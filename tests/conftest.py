@@ -3,17 +3,14 @@ import tempfile
 
 import pytest
 
-from quarry.session import get_session
+from quarry.session import get_session, work_dir
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = get_session("quarry-tests", master="local[*]", conf={"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="quarry-tests-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
+    work_dir(session)
     yield session
 
 
