@@ -59,6 +59,19 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0]:at[-1]], at - at[0]
 
 
+def sorted_unique(values: np.ndarray) -> np.ndarray:
+    """Distinct values in order; for large arrays much faster than ``np.unique``, which hashes them."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
+
+
+def cut_places(changes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where to cut bytes: at both ends, at document offsets, and after byte i if ``changes[i]``."""
+    cut = np.append(np.append(False, changes), False)
+    cut[offsets] = True
+    return np.flatnonzero(cut)
+
+
 def runs(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
     """The byte array cut at ``cuts`` (which start with 0 and end with its length), as binary values."""
     return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cuts) - 1,

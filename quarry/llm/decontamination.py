@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.arrowtext import LOWER, NON_WORDS, SHINGLE_WORDS, joined_hashes, span_hashes, text_bytes, text_slices, words
+from quarry.llm.arrowtext import LOWER, NON_WORDS, SHINGLE_WORDS, joined_hashes, sorted_unique, span_hashes, text_bytes, text_slices, words
 
 CONTAINED = 0.8
 ITEMS_AT_ONCE = 20_000
@@ -47,13 +47,13 @@ def index_items(texts: pa.Array, share: float = CONTAINED) -> list[ItemIndex]:
         if not len(chosen):
             continue
         joined = joined_hashes(word, length)
-        parts = [np.unique(joined[first[i]:first[i + 1] - length + 1]) for i in chosen]
+        parts = [sorted_unique(joined[first[i]:first[i + 1] - length + 1]) for i in chosen]
         sizes = np.zeros(len(texts), np.int64)
         sizes[chosen] = [len(p) for p in parts]
         sketch = [p[:len(p) - int(np.ceil(share * len(p) - 1e-9)) + 1] for p in parts]
         hashes, items = np.concatenate(parts), np.repeat(chosen, sizes[chosen])
         order = np.argsort(hashes, kind="stable")
-        out.append(ItemIndex(length, hashes[order], items[order], np.unique(np.concatenate(sketch)), sizes))
+        out.append(ItemIndex(length, hashes[order], items[order], sorted_unique(np.concatenate(sketch)), sizes))
     return out
 
 

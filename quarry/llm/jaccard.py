@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.arrowtext import text_shingles
+from quarry.llm.arrowtext import sorted_unique, text_shingles
 from quarry.llm.components import components
 from quarry.llm.shared_hashes import shared_hashes
 from quarry.llm.storage import stored
@@ -58,7 +58,7 @@ class SignatureTree:
     def _leaf(self, first: int, last: int) -> Node:
         bits, excess = np.zeros(SIGNATURE_WORDS * 64, bool), 0
         for own in self.sets[first:last]:
-            token = np.unique(own % np.uint64(len(bits)))
+            token = sorted_unique(own % np.uint64(len(bits)))
             bits[token] = True
             excess = max(excess, len(own) - len(token))
         return Node(first, last, int(self.sizes[first:last].min()), int(self.sizes[first:last].max()), np.packbits(bits).view(np.uint64), excess)
@@ -78,7 +78,7 @@ class SignatureTree:
 
     def _table(self, leaf: Node) -> tuple[np.ndarray, np.ndarray]:
         if leaf.first not in self.dense:
-            self.dense[leaf.first] = self._rows(leaf, np.unique(np.concatenate(self.sets[leaf.first:leaf.last])))
+            self.dense[leaf.first] = self._rows(leaf, sorted_unique(np.concatenate(self.sets[leaf.first:leaf.last])))
         return self.dense[leaf.first]
 
     def _rows(self, leaf: Node, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.arrowtext import ragged_take, recall, run_memory, runs, text_bytes, text_slices
+from quarry.llm.arrowtext import cut_places, ragged_take, recall, run_memory, runs, text_bytes, text_slices
 
 MARKER = "▁"
 SPACE = 32
@@ -204,7 +204,7 @@ class PieceModel:
         if not len(data):
             return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
         space = data == SPACE
-        cuts = np.unique(np.concatenate((offsets, np.flatnonzero(space[1:] & ~space[:-1]) + 1)))
+        cuts = cut_places(space[1:] & ~space[:-1], offsets)
         coded = runs(data, cuts).dictionary_encode()
         each = recall(run_memory(self.name), coded.dictionary, self._learn)
         at = np.concatenate(([0], np.cumsum(np.fromiter(map(len, each), np.int64, len(each))))) // 4

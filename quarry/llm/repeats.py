@@ -148,7 +148,8 @@ def repeated_parts(data: np.ndarray, at: np.ndarray, doc: np.ndarray, anchor: np
     # Equal stretches need no sorting; of the others, one of each kind stands for all.
     kept = np.flatnonzero(first == doc)
     kinds = np.unique(np.stack((anchor[kept], content[kept])), axis=1)[0]
-    several = np.unique(kinds)[np.unique(kinds, return_counts=True)[1] > 1]
+    several, count = np.unique(kinds, return_counts=True)
+    several = several[count > 1]
     kept = kept[np.isin(anchor[kept], several)]
     count = at[kept + 1] - at[kept] - LENGTH + 1
     owner = np.repeat(kept, count)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from quarry.llm.arrowtext import mix, text_slices
+from quarry.llm.arrowtext import mix, sorted_unique, text_slices
 
 BLOCK_BYTES = 6 << 20
 SEVERAL = np.uint64(0xFFFF)
@@ -55,7 +55,7 @@ def shared_hashes(docs: DataFrame, find: Callable[[pa.Array], tuple[np.ndarray,
         for number, batch in enumerate(text_slices(batches, limit=BLOCK_BYTES)):
             block = (TaskContext.get().partitionId() << 32) + number
             doc, hashed = find(batch.column("text"))
-            both = np.unique((hashed >> LOW << LOW) | doc.astype(np.uint64))
+            both = sorted_unique((hashed >> LOW << LOW) | doc.astype(np.uint64))
             same = both[1:] >> LOW == both[:-1] >> LOW
             after, before = np.append(same, False), np.insert(same, 0, False)
             out = np.where(after, both | SEVERAL, both)[~before]

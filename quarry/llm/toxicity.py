@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.arrowtext import LOWER, NON_WORDS, joined_hashes, mix, span_hashes, text_bytes, text_slices, words
+from quarry.llm.arrowtext import LOWER, NON_WORDS, joined_hashes, mix, sorted_unique, span_hashes, text_bytes, text_slices, words
 
 FEATURE_BITS = 20
 TRAINING_ROWS = 12_000
@@ -37,7 +37,7 @@ def features(texts: pa.Array, bits: int = FEATURE_BITS) -> tuple[np.ndarray, np.
 
 def distinct(doc: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each document's features once, by document."""
-    both = np.unique((doc.astype(np.int64) << 32) | feature)
+    both = sorted_unique((doc.astype(np.int64) << 32) | feature)
     return both >> 32, both & 0xFFFFFFFF
 
 
