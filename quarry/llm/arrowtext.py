@@ -59,6 +59,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0]:at[-1]], at - at[0]
 
 
+def piecewise(find: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], texts: pa.Array,
+              limit: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+    """``find(texts)``, a text number and a value each, worked out for about ``limit`` bytes at a time to save memory."""
+    docs, values, done = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
+    for part in text_slices(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), limit=limit):
+        doc, value = find(part.column("text"))
+        docs.append(doc + done)
+        values.append(value)
+        done += part.num_rows
+    return np.concatenate(docs), np.concatenate(values)
+
+
 def sorted_unique(values: np.ndarray) -> np.ndarray:
     """Distinct values in order; for large arrays much faster than ``np.unique``, which hashes them."""
     values = np.sort(values)

@@ -24,6 +24,7 @@ from quarry.llm.storage import stored
 LENGTH = 50
 ANCHOR = 24
 SHALLOW = 24
+SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 STRETCHES = "part int, block long, doc binary, start binary, length binary, anchor binary, text binary, size int"
 ADDED = ("n_bytes", "n_removed", "n_spans", "kept")
@@ -35,11 +36,12 @@ def anchored_stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarra
     windows = len(data) - LENGTH + 1
     if windows <= 0:
         return (np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
-    grams = {1: data.astype(np.uint64) + np.uint64(1)}
+    # Hashes of 2, 4, 8 and 16 bytes from those of half the length; 24 are 16 and 8.
+    gram = data.astype(np.uint64) + np.uint64(1)
     for size in (1, 2, 4, 8):
-        own = grams[size]
-        grams[2 * size] = own[:-size] * np.uint64(pow(_BASE, size, 1 << 64)) + own[size:]
-    least = mix(grams[16][:-8] * np.uint64(pow(_BASE, 8, 1 << 64)) + grams[8][16:])
+        half, gram = gram, gram[:-size] * np.uint64(pow(_BASE, size, 1 << 64)) + gram[size:]
+    least = mix(gram[:-8] * np.uint64(pow(_BASE, 8, 1 << 64)) + half[16:])
+    del half, gram
     width, size = LENGTH - ANCHOR + 1, 1
     while 2 * size <= width:
         least, size = np.minimum(least[:-size], least[size:]), 2 * size
@@ -48,7 +50,8 @@ def anchored_stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarra
     whole = np.arange(windows) + LENGTH <= offsets[1:][doc]
     new = (least[1:] != least[:-1]) | ~whole[:-1] | ~whole[1:]
     first, last = np.flatnonzero(whole & np.append(True, new)), np.flatnonzero(whole & np.append(new, True))
-    return doc[first], least[first], first, last - first + LENGTH
+    # The least of many hashes is small; mixed again, they spread evenly over the tasks.
+    return doc[first], mix(least[first]), first, last - first + LENGTH
 
 
 def text_anchors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -185,7 +188,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     bounds = (np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts))
 
     def gather(batches):
-        for number, batch in enumerate(text_slices(batches)):
+        for number, batch in enumerate(text_slices(batches, limit=SLICE_BYTES)):
             block = (TaskContext.get().partitionId() << 32) + number
             data, offsets = text_bytes(batch.column("text"))
             doc, anchor, start, length = anchored_stretches(data, offsets)
@@ -231,7 +234,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return pa.table({"doc_id": pa.array(ids, pa.int64()), "_spans": pa.array([x.tobytes() for x in spans][:len(ids)], pa.binary())})
 
     def cut(batches):
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SLICE_BYTES):
             data, offsets = text_bytes(batch.column("text"))
             spans, row = joined(pa.chunked_array([batch.column("_spans")]), np.int32)
             start = spans[::2] + offsets[row[::2]]

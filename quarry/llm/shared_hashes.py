@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from quarry.llm.arrowtext import mix, sorted_unique, text_slices
+from quarry.llm.arrowtext import mix, piecewise, sorted_unique, text_slices
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 SEVERAL = np.uint64(0xFFFF)
 LOW = np.uint64(16)
 PACKED = "part int, block long, sent binary, spread binary, kept binary, docs binary, sizes binary, sets binary"
@@ -54,7 +54,7 @@ def shared_hashes(docs: DataFrame, find: Callable[[pa.Array], tuple[np.ndarray,
     def send(batches):
         for number, batch in enumerate(text_slices(batches, limit=BLOCK_BYTES)):
             block = (TaskContext.get().partitionId() << 32) + number
-            doc, hashed = find(batch.column("text"))
+            doc, hashed = piecewise(find, batch.column("text"))
             both = sorted_unique((hashed >> LOW << LOW) | doc.astype(np.uint64))
             same = both[1:] >> LOW == both[:-1] >> LOW
             after, before = np.append(same, False), np.insert(same, 0, False)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.arrowtext import SPACES, ragged_take, recall, runs, text_bytes, text_slices
+from quarry.llm.arrowtext import SPACES, cut_places, ragged_take, recall, runs, text_bytes, text_slices
 
 HEADER_BYTES = 128
 SELECT_STEP = 256
@@ -120,25 +121,32 @@ class TextEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
-        self.plain = re.compile(rb"([A-Za-z]+)([.,]?)")
+        # Words of Latin letters, and how the model's byte alphabet spells those beyond a to z.
+        self.plain = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+        spelling = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelled = {c: spelling.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
         self.width = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        self.marks = {m: np.array(self.tokenizer.encode(m.decode(), add_special_tokens=False).ids, self.width).tobytes()
-                      for m in (b"", b".", b",")}
+        self.code = np.dtype(self.width).char
+        self.marks = {m: np.array(self.tokenizer.encode(m, add_special_tokens=False).ids, self.width).tobytes()
+                      for m in ("", ".", ",")}
 
     def _learn(self, new: list[bytes]) -> list[bytes]:
         """Plain words go straight to the model, everything else through the whole tokenizer."""
         model, out, rest = self.tokenizer.model, [b""] * len(new), []
+        new = [r.decode("utf-8", "replace") for r in new]
         for i, run in enumerate(new):
             if found := self.plain.fullmatch(run):
-                out[i] = np.array([t.id for t in model.tokenize(found[1].decode().lower())], self.width).tobytes() + self.marks[found[2]]
+                word = found[1].lower().translate(self.spelled)
+                out[i] = array(self.code, [t.id for t in model.tokenize(word)]).tobytes() + self.marks[found[2]]
             else:
                 rest.append(i)
-        encoded = self.tokenizer.encode_batch_fast([new[i].decode("utf-8", "replace") for i in rest], add_special_tokens=False)
+        encoded = self.tokenizer.encode_batch_fast([new[i] for i in rest], add_special_tokens=False)
         for i, e in zip(rest, encoded, strict=True):
-            out[i] = np.array(e.ids, self.width).tobytes()
+            out[i] = array(self.code, e.ids).tobytes()
         return out
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +155,7 @@ class TextEncoder:
         if not len(data):
             return np.zeros(0, self.width), np.zeros(len(texts), np.int64)
         space = SPACES[data]
-        cuts = np.unique(np.concatenate((offsets, np.flatnonzero(space[1:] != space[:-1]) + 1)))
+        cuts = cut_places(space[1:] != space[:-1], offsets)
         coded = runs(data, cuts).dictionary_encode()
         each = recall(self.known, coded.dictionary, self._learn)
         at = np.concatenate(([0], np.cumsum(np.fromiter(map(len, each), np.int64, len(each))))) // np.dtype(self.width).itemsize
