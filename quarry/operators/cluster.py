@@ -191,67 +191,3 @@ def block_pairs(points: DataFrame, block: list[str], key: str, cols: list[str])
                       F.pow(F.col(f"a_{cols[0]}") - F.col(f"b_{cols[0]}"), 2)))
     return joined.select(*block, F.least("_a", "_bb").alias("a"), F.greatest("_a", "_bb").alias("b"),
                          dist.cast("double").alias("distance"))
-
-
-# ------------------------------------------------------- hierarchical
-
-def complete_linkage(points: np.ndarray) -> list[tuple[int, int, float]]:
-    """Complete-linkage merges (cluster a, cluster b, height) by the
-    nearest-neighbour chain, O(n^2) time; merged clusters keep id ``a``."""
-    n = len(points)
-    pts = np.asarray(points, dtype=np.float64)
-    # Squared distances give the same merge order; heights are rooted at the end.
-    dist = np.empty((n, n), dtype=np.float64)
-    step = max(1, 4_000_000 // max(1, n * pts.shape[1]))
-    for lo in range(0, n, step):
-        dist[lo:lo + step] = ((pts[lo:lo + step, None, :] - pts[None, :, :]) ** 2).sum(-1)
-    np.fill_diagonal(dist, np.inf)
-    alive = n
-    first_alive = 0
-    active = np.ones(n, dtype=bool)
-    merges, chain = [], []
-    while alive > 1:
-        if not chain:
-            while not active[first_alive]:
-                first_alive += 1
-            chain.append(first_alive)
-        a = chain[-1]
-        row = dist[a]
-        b = int(np.argmin(row))
-        if len(chain) > 1 and row[chain[-2]] <= row[b]:
-            b = chain[-2]
-        if len(chain) > 1 and b == chain[-2]:
-            chain.pop()
-            chain.pop()
-            h = float(np.sqrt(dist[a, b]))
-            lo, hi = min(a, b), max(a, b)
-            merged = np.maximum(dist[lo], dist[hi])
-            dist[lo, :] = merged
-            dist[:, lo] = merged
-            dist[lo, lo] = np.inf
-            dist[hi, :] = np.inf
-            dist[:, hi] = np.inf
-            active[hi] = False
-            alive -= 1
-            merges.append((lo, hi, h))
-        else:
-            chain.append(b)
-    return sorted(merges, key=lambda m: m[2])
-
-
-def cut_tree(n: int, merges: list[tuple[int, int, float]], k: int) -> list[int]:
-    """Group labels 0..k-1 after applying the n-k lowest merges."""
-    parent = list(range(n))
-
-    def find(i):
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
-    for a, b, _ in merges[: max(0, n - k)]:
-        ra, rb = find(a), find(b)
-        parent[max(ra, rb)] = min(ra, rb)
-    roots = sorted({find(i) for i in range(n)})
-    index = {r: i for i, r in enumerate(roots)}
-    return [index[find(i)] for i in range(n)]

@@ -84,7 +84,7 @@ def grey_images(images: DataFrame, max_side: int | None = None) -> DataFrame:
     return flat.mapInPandas(run, GREY_SCHEMA)
 
 
-def _descriptors(grey: np.ndarray, patch: int = 16, stride: int = 8, max_keypoints: int = 500) -> np.ndarray:
+def _descriptors(grey: np.ndarray, patch: int = 16, stride: int = 8) -> np.ndarray:
     gy, gx = np.gradient(grey)
     mag = np.hypot(gx, gy)
     ang = (np.arctan2(gy, gx) % (2 * np.pi)) / (2 * np.pi) * 8
@@ -104,12 +104,10 @@ def _descriptors(grey: np.ndarray, patch: int = 16, stride: int = 8, max_keypoin
             v = d.ravel()
             norm = np.linalg.norm(v)
             out.append(np.minimum(v / norm * 512.0, 255.0) if norm > 0 else v)
-            if len(out) >= max_keypoints:
-                return np.array(out)
     return np.array(out).reshape(-1, 128)
 
 
-def extract_descriptors(grey: DataFrame, max_keypoints: int = 500) -> DataFrame:
+def extract_descriptors(grey: DataFrame) -> DataFrame:
     """Grey images -> one row per keypoint with a 128-value descriptor (0..255)."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -118,7 +116,7 @@ def extract_descriptors(grey: DataFrame, max_keypoints: int = 500) -> DataFrame:
                 if r.pixels is None:
                     continue
                 img = np.asarray(r.pixels, dtype=np.float64).reshape(r.height, r.width)
-                for i, d in enumerate(_descriptors(img, max_keypoints=max_keypoints)):
+                for i, d in enumerate(_descriptors(img)):
                     out.append((r.path, r.label, i, d.astype(np.float32).tolist()))
             yield pd.DataFrame(out, columns=["path", "label", "keypoint_no", "descriptor"])
     return grey.where(F.col("pixels").isNotNull()).select("path", "label", "height", "width", "pixels") \

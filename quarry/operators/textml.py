@@ -68,7 +68,7 @@ class TermRules:
         col = F.col(text) if isinstance(text, str) else text
         lemma_map = literal_map(sorted(self.lemmas.items()), value_type="string")
         stops = literal_array(self.stops)
-        tokens = F.regexp_extract_all(F.lower(col), F.lit(LETTER_RUN), 0)
+        tokens = F.transform(F.regexp_extract_all(col, F.lit(LETTER_RUN), 0), F.lower)
         lemmatised = F.transform(tokens, lambda t: F.coalesce(F.try_element_at(lemma_map, t), t))
         return F.filter(lemmatised, lambda t: (F.length(t) > 2) & ~F.array_contains(stops, t))
 
@@ -76,7 +76,7 @@ class TermRules:
         """(key, pos, term) rows in text order, with either application path."""
         if self.lemmas is not None:
             return docs.select(key, F.posexplode(self.terms(text)).alias("pos", "term"))
-        tokens = docs.select(key, F.posexplode(F.regexp_extract_all(F.lower(text), F.lit(LETTER_RUN), 0))
+        tokens = docs.select(key, F.posexplode(F.transform(F.regexp_extract_all(text, F.lit(LETTER_RUN), 0), F.lower))
                              .alias("pos", "tok"))
         lemmatised = tokens.join(maybe_broadcast(self.lemma_table), tokens.tok == F.col("w"), "left") \
             .select(key, "pos", F.coalesce("t", "tok").alias("term"))

@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import cluster as C
-from quarry.operators.sizing import collect_bounded
 from quarry.session import job_dir
 from quarry.sources.sinks import write_report
 from quarry.sources.tables import load, table_path
 
 AXES = C.AXES
-# Distinct points up to this count are clustered exactly on the driver;
-# beyond it, k-means summaries of this many leaves stand in for them.
-MAX_LEAVES = 8000
 
 PAIRWISE_DISTANCES_SQL = """
 with p as (
@@ -96,32 +91,3 @@ def pairwise_distances(spark: SparkSession, root: str) -> DataFrame:
     """Euclidean distance of every pair of readings from one device within one UTC hour."""
     pts = _points(spark, root).withColumn("hour_start", F.date_trunc("hour", "recorded_at"))
     return C.block_pairs(pts, ["device_id", "hour_start"], "reading_id", AXES)
-
-
-def hierarchical_clustering(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
-    """Complete-linkage clusters of the readings, cut into ``k`` groups.
-
-    Equal points merge first at height 0, so clustering the distinct points
-    is exact.  When there are more than MAX_LEAVES distinct points, points
-    are summarised by a grid whose cell size doubles until at most
-    MAX_LEAVES cells remain; the cells' member means are clustered and every
-    reading follows its cell -- an approximation that keeps the quadratic
-    step bounded while the heavy pass stays a Spark aggregate.
-    """
-    pts = _points(spark, root)
-    size = 0.0
-    while True:
-        keys = [(F.col(c) if size == 0 else F.floor(F.col(c) / size)).alias(f"cell_{c}") for c in AXES]
-        cells = pts.select("reading_id", *AXES, *keys)
-        leaves = cells.groupBy(*[f"cell_{c}" for c in AXES]).agg(*[F.avg(c).alias(c) for c in AXES])
-        if leaves.limit(MAX_LEAVES + 1).count() <= MAX_LEAVES:
-            break
-        size = 1.0 if size == 0 else size * 2
-    rows = collect_bounded(leaves, MAX_LEAVES)
-    merges = C.complete_linkage(np.array([[r[c] for c in AXES] for r in rows], dtype=float))
-    labels = C.cut_tree(len(rows), merges, k)
-    cell_cols = [f"cell_{c}" for c in AXES]
-    table = spark.createDataFrame([(*[float(r[c]) for c in cell_cols], lab) for r, lab in zip(rows, labels)],
-                                  ", ".join(f"{c} double" for c in cell_cols) + ", cluster int")
-    keyed = cells.select("reading_id", *[F.col(c).cast("double").alias(c) for c in cell_cols])
-    return keyed.join(F.broadcast(table), cell_cols).select("reading_id", "cluster")

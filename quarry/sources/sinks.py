@@ -41,7 +41,8 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Fal
 
     An existing ``path`` is an error unless the caller chooses another mode.
     """
-    writer = df.write.mode(mode).option("sep", sep).option("header", header)
+    writer = df.write.mode(mode).option("sep", sep).option("header", header).option("escape", '"') \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if quote_all:
         writer = writer.option("quoteAll", True)
     if partition_by:

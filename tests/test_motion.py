@@ -5,12 +5,6 @@ from quarry.plans import motion
 from tests.oracle import assert_same
 
 
-def test_complete_linkage_fixture():
-    merges = C.complete_linkage(np.array([[0.0], [1.0], [5.0], [7.0]]))
-    assert [round(h, 6) for _, _, h in merges] == [1.0, 2.0, 7.0]
-    assert C.cut_tree(4, merges, 2) == [0, 0, 1, 1]
-
-
 def test_kmedians_median_rule(spark):
     df = spark.createDataFrame([(0, 1.0), (0, 2.0), (0, 100.0), (1, 4.0), (1, 6.0)], "cluster int, x double")
     assert C.exact_medians(df, ["x"]) == {0: {"x": 2.0}, 1: {"x": 5.0}}
@@ -58,50 +52,13 @@ def test_kmedians_converged(spark, sf001):
     _check_converged(spark, sf001, motion.kmedians_motion(spark, sf001), ["x", "y", "z"], "l1")
 
 
-def test_gmm_and_hierarchical_run(spark, sf001):
+def test_gmm_and_pca_kmeans_run(spark, sf001):
     g = motion.gaussian_mixture_motion(spark, sf001).toPandas()
     assert g.probability.between(1 / 3 - 1e-9, 1 + 1e-9).all() and set(g.component) <= {0, 1, 2}
-    h = motion.hierarchical_clustering(spark, sf001).toPandas()
-    assert set(h.cluster) == {0, 1, 2} and h.reading_id.is_unique
     p = motion.pca_kmeans(spark, sf001).toPandas()
     assert p.reading_id.is_unique and p.cluster.between(0, 9).all()
 
 
-def _naive_complete_linkage(points):
-    clusters = {i: [i] for i in range(len(points))}
-    d = np.sqrt(((points[:, None, :] - points[None, :, :]) ** 2).sum(-1))
-    heights, history = [], []
-    while len(clusters) > 1:
-        keys = sorted(clusters)
-        best = None
-        for ai, a in enumerate(keys):
-            for b in keys[ai + 1:]:
-                h = max(d[i, j] for i in clusters[a] for j in clusters[b])
-                if best is None or h < best[0]:
-                    best = (h, a, b)
-        h, a, b = best
-        clusters[a] += clusters.pop(b)
-        heights.append(h)
-        history.append({k: sorted(v) for k, v in clusters.items()})
-    return heights, history
-
-
-def test_complete_linkage_matches_naive():
-    rng = np.random.default_rng(7)
-    for pts in (rng.integers(0, 6, size=(30, 3)).astype(float), rng.normal(size=(25, 2))):
-        pts = np.unique(pts, axis=0)
-        merges = C.complete_linkage(pts)
-        want, history = _naive_complete_linkage(pts)
-        assert np.allclose([h for _, _, h in merges], want)
-        for k in (2, 3, 5):
-            labels = C.cut_tree(len(pts), merges, k)
-            got_groups = sorted(sorted(np.flatnonzero(np.array(labels) == g).tolist()) for g in set(labels))
-            want_groups = sorted(history[len(pts) - k - 1].values())
-            if len(set(want)) == len(want):
-                assert got_groups == want_groups
-            assert len(got_groups) == k
-
-
 def test_pca_constant_axis(spark):
     # Made-up readings for the test: z never varies.
     df = spark.createDataFrame([(i, float(i), float(i % 3), 5.0) for i in range(10)],
