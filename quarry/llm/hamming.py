@@ -62,7 +62,8 @@ def nearest_codes(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         near = F.transform(F.split(F.lit(masks), ",").cast("array<int>"), lambda m: m.bitwiseXOR(F.col("own")))
         probes = open_.select("query", F.posexplode("query").alias("segment", "own")) \
             .select("query", "segment", F.explode(near).alias("value"))
-        new = probes.join(index, ["segment", "value"]).select("query", "code", "members", "first").distinct() \
+        # The probes multiply with the radius, which Spark's size estimate misses: never broadcast them.
+        new = probes.join(index.hint("merge"), ["segment", "value"]).select("query", "code", "members", "first").distinct() \
             .withColumn("distance", distance("query", "code"))
         seen = new if found is None else new.unionByName(found.select(new.columns)).distinct()
         # Codes up to the one with which k + 1 members are reached, and all as near as it.
