@@ -57,7 +57,7 @@ def shared_hashes(docs: DataFrame, find: Callable[[pa.Array], tuple[np.ndarray,
             doc, hashed = piecewise(find, batch.column("text"))
             both = sorted_unique((hashed >> LOW << LOW) | doc.astype(np.uint64))
             same = both[1:] >> LOW == both[:-1] >> LOW
-            after, before = np.append(same, False), np.insert(same, 0, False)
+            after, before = np.append(same, False)[:len(both)], np.insert(same, 0, False)[:len(both)]
             out = np.where(after, both | SEVERAL, both)[~before]
             cuts = np.searchsorted(out, bounds)
             pieces = [p.tobytes() for p in np.split(out, cuts)]
