@@ -5,19 +5,22 @@ goes.  Of the 24-byte strings inside such a window the one with the smallest
 hash is its anchor.  Equal windows have equal anchors, so only stretches of text
 whose anchor occurs in another document are gathered, by anchor.  There a suffix
 array of their windows brings equal ones together: multikey quicksort orders it
-to a shallow depth, and blind tries order the groups that agree so far.
+to a shallow depth, and blind tries order the groups that agree so far.  Of equal
+stretches in a block of documents only the first document's are sent there, so a
+passage that a third of all documents share costs a few bytes a block.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from quarry.llm.arrowtext import mix, runs, span_hashes, text_bytes, text_slices
+from quarry.llm.arrowtext import mix, ragged_take, runs, span_hashes, text_bytes, text_slices
 from quarry.llm.shared_hashes import joined, shared_hashes
 from quarry.llm.storage import stored
 
@@ -26,9 +29,10 @@ ANCHOR = 24
 SHALLOW = 24
 SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
-STRETCHES = "part int, block long, doc binary, start binary, length binary, anchor binary, text binary, size int"
+STRETCHES = "part int, block long, doc binary, own binary, start binary, length binary, anchor binary, text binary, size int"
 ADDED = ("n_bytes", "n_removed", "n_spans", "kept")
-REMOVED = "block long, doc binary, start binary, length binary"
+SPANS = {"doc": np.int64, "own": np.int32, "start": np.int32, "length": np.int32}
+REMOVED = "block long, doc binary, own binary, start binary, length binary"
 
 
 def anchored_stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -168,6 +172,26 @@ def repeated_parts(data: np.ndarray, at: np.ndarray, doc: np.ndarray, anchor: np
             np.concatenate(((at[1:] - at[:-1])[whole], tail - head + LENGTH)))
 
 
+def portions(group: np.ndarray, size: np.ndarray, limit: int) -> np.ndarray:
+    """Where to cut sorted elements into portions of about ``limit`` that leave every group whole."""
+    head = np.flatnonzero(np.append(True, group[1:] != group[:-1])[:len(group)])
+    portion = (np.cumsum(size) - size)[head] // limit
+    return np.append(head[np.append(True, portion[1:] != portion[:-1])[:len(head)]], len(group))
+
+
+def united(doc: np.ndarray, own: np.ndarray, start: np.ndarray, length: np.ndarray) -> list[np.ndarray]:
+    """The same spans in order of document and text, with those that touch or overlap made one."""
+    if not len(doc):
+        return [doc, own, start, length]
+    order = np.lexsort((start, own, doc))
+    doc, own, start, length = doc[order], own[order], start[order].astype(np.int64), length[order]
+    text = np.cumsum(np.append(False, (doc[1:] != doc[:-1]) | (own[1:] != own[:-1]))) << 32
+    reach = np.maximum.accumulate(text + start + length)
+    head = np.flatnonzero(np.append(True, (text + start)[1:] > reach[:-1]))
+    end = reach[np.append(head[1:], len(doc)) - 1] - text[head]
+    return [doc[head], own[head], start[head].astype(np.int32), (end - start[head]).astype(np.int32)]
+
+
 def covered(length: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Which of ``length`` bytes lie in one of the spans."""
     depth = np.bincount(start, minlength=length + 1) - np.bincount(end, minlength=length + 1)
@@ -191,70 +215,90 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for number, batch in enumerate(text_slices(batches, limit=SLICE_BYTES)):
             block = (TaskContext.get().partitionId() << 32) + number
             data, offsets = text_bytes(batch.column("text"))
-            doc, anchor, start, length = anchored_stretches(data, offsets)
-            shared, row = joined(pa.chunked_array([batch.column("_hashes")]), np.uint64)
-            shared = np.sort((shared << np.uint64(16)) | row.astype(np.uint64))
-            wanted = (anchor >> np.uint64(16) << np.uint64(16)) | doc.astype(np.uint64)
+            row, anchor, start, length = anchored_stretches(data, offsets)
+            shared, holder = joined(pa.chunked_array([batch.column("_hashes")]), np.uint64)
+            shared = np.sort((shared << np.uint64(16)) | holder.astype(np.uint64))
+            wanted = (anchor >> np.uint64(16) << np.uint64(16)) | row.astype(np.uint64)
             at = np.minimum(np.searchsorted(shared, wanted), max(0, len(shared) - 1))
             used = np.flatnonzero(shared[at] == wanted) if len(shared) else np.zeros(0, np.int64)
+            if not len(used):
+                continue
             used = used[np.argsort(anchor[used])]
-            doc, anchor, start, length = doc[used], anchor[used], start[used], length[used]
-            ids, inside = batch.column("doc_id").to_numpy()[doc], start - offsets[doc]
-            cuts = np.concatenate(([0], np.searchsorted(anchor, bounds), [len(used)]))
-            rows = []
+            row, anchor, start, length = row[used], anchor[used], start[used], length[used]
+            doc, own = pc.fill_null(batch.column("doc_id"), 0).to_numpy()[row], batch.column("_own").to_numpy()[row]
+            spans = (doc, own, (start - offsets[row]).astype(np.int32), length.astype(np.int32))
+            again = least_by(span_hashes(data, start, start + length), doc) < doc
+            rows = [(block % parts, block, *[x.tobytes() for x in united(*[x[again] for x in spans])], None, None, None)]
+            first = np.flatnonzero(~again)
+            cuts = np.concatenate(([0], np.searchsorted(anchor[first], bounds), [len(first)]))
             for part, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)):
                 if a < b:
-                    text = np.concatenate([data[s:s + n] for s, n in zip(start[a:b].tolist(), length[a:b].tolist(), strict=True)])
-                    rows.append((part, block, ids[a:b].tobytes(), inside[a:b].astype(np.int32).tobytes(),
-                                 length[a:b].astype(np.int32).tobytes(), anchor[a:b].astype(np.uint32).tobytes(),
+                    some = first[a:b]
+                    text = np.concatenate([data[s:s + n] for s, n in zip(start[some].tolist(), length[some].tolist(), strict=True)])
+                    rows.append((part, block, *[x[some].tobytes() for x in spans], anchor[some].astype(np.uint32).tobytes(),
                                  pa.compress(text.tobytes(), "zstd", asbytes=True), len(text)))
-            if rows:
-                names = [c.split()[0] for c in STRETCHES.split(", ")]
-                kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 5, pa.int32()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
+            names = [c.split()[0] for c in STRETCHES.split(", ")]
+            kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 6, pa.int32()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
 
     def compare(table: pa.Table) -> pa.Table:
-        doc, row = joined(table.column("doc"), np.int64)
-        start, length, anchor = (joined(table.column(c), k)[0] for c, k in (("start", np.int32), ("length", np.int32), ("anchor", np.uint32)))
+        """The parts of each block's stretches that an earlier document has; spans sent without text are passed on."""
+        passed = table.filter(pc.is_null(table.column("text"))).select(["block", *SPANS])
+        table = table.filter(pc.is_valid(table.column("text")))
+        if not table.num_rows:
+            return passed
+        _, row = joined(table.column("doc"), np.int64)
+        spans = {c: joined(table.column(c), kind)[0] for c, kind in SPANS.items()}
+        anchor, _ = joined(table.column("anchor"), np.uint32)
         text = b"".join(pa.decompress(t, n, "zstd", asbytes=True) for t, n in zip(*(table.column(c).to_pylist() for c in ("text", "size")), strict=True))
-        at = np.concatenate(([0], np.cumsum(length, dtype=np.int64)))
-        which, inside, size = repeated_parts(np.frombuffer(text, np.uint8), at, doc, anchor)
+        text, at = np.frombuffer(text, np.uint8), np.concatenate(([0], np.cumsum(spans["length"], dtype=np.int64)))
+        order, found = np.argsort(anchor, kind="stable"), []
+        cuts = portions(anchor[order], spans["length"][order].astype(np.int64), SLICE_BYTES)
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+            some = order[a:b]
+            data, length = ragged_take(text, at, some)
+            which, inside, size = repeated_parts(data, np.concatenate(([0], np.cumsum(length))), spans["doc"][some], anchor[some])
+            found.append((some[which], inside, size))
+        which, inside, size = (np.concatenate(x) for x in zip(*found, strict=True))
         order = np.argsort(row[which], kind="stable")
         which, inside, size = which[order], inside[order], size[order]
         cuts = np.searchsorted(row[which], np.arange(1, table.num_rows))
-        split = [[x.tobytes() for x in np.split(v, cuts)] for v in (doc[which], (start[which] + inside).astype(np.int32), size.astype(np.int32))]
-        return pa.table({"block": table.column("block"), **dict(zip(("doc", "start", "length"), split, strict=True))})
+        removed = (spans["doc"][which], spans["own"][which], (spans["start"][which] + inside).astype(np.int32), size.astype(np.int32))
+        split = [pa.array([x.tobytes() for x in np.split(v, cuts)], pa.binary()) for v in removed]
+        return pa.concat_tables([passed, pa.table([table.column("block"), *split], schema=passed.schema)])
 
     def merge(table: pa.Table) -> pa.Table:
         """The removed spans of each document of a block."""
-        doc, start, length = (joined(table.column(c), k)[0] for c, k in (("doc", np.int64), ("start", np.int32), ("length", np.int32)))
-        order = np.argsort(doc, kind="stable")
-        ids, first = np.unique(doc[order], return_index=True)
-        spans = np.split(np.stack((start, length), axis=1)[order], first[1:])
+        doc, own, start, length = united(*(joined(table.column(c), kind)[0] for c, kind in SPANS.items()))
+        ids, first = np.unique(doc, return_index=True)
+        spans = np.split(np.stack((own, start, length), axis=1), first[1:])
         return pa.table({"doc_id": pa.array(ids, pa.int64()), "_spans": pa.array([x.tobytes() for x in spans][:len(ids)], pa.binary())})
 
     def cut(batches):
         for batch in text_slices(batches, limit=SLICE_BYTES):
             data, offsets = text_bytes(batch.column("text"))
             spans, row = joined(pa.chunked_array([batch.column("_spans")]), np.int32)
-            start = spans[::2] + offsets[row[::2]]
-            gone = covered(len(data), start, start + spans[1::2])
+            spans, row = spans.reshape(-1, 3), row[::3]
+            # Rows with the same id but another text have spans of their own.
+            own = spans[:, 0] == batch.column("_own").to_numpy()[row]
+            start = spans[own, 1] + offsets[row[own]]
+            gone = covered(len(data), start, start + spans[own, 2])
             before = np.append(False, gone[:-1])
             before[offsets[:-1][offsets[:-1] < len(data)]] = False
             total, spans = (np.concatenate(([0], np.cumsum(x)))[offsets] for x in (gone, gone & ~before))
             new = [pa.array(np.diff(x), pa.int64()) for x in (offsets, total, spans)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *new, runs(data[~gone], offsets - total).cast(pa.binary())],
-                                             names=[*batch.schema.names[:-1], *ADDED])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *new, runs(data[~gone], offsets - total).cast(pa.binary())],
+                                             names=[*batch.schema.names[:-2], *ADDED])
 
     def by_document(df: DataFrame, column: str) -> DataFrame:
         """One row per doc_id, with the packed values of all its rows."""
         return df.groupBy("doc_id").agg(F.unhex(F.array_join(F.collect_list(F.hex(column)), "")).alias(column))
 
     # Both joins below read the same exchange of the texts.
-    texts = docs.drop(*ADDED, "_hashes", "_spans").repartition(parts // 4, "doc_id")
+    texts = docs.drop(*ADDED, "_hashes", "_spans", "_own").withColumn("_own", F.hash("text")).repartition(parts // 4, "doc_id")
     shared = stored(shared_hashes(docs, text_anchors).where("octet_length(hashes) > 0").select("doc_id", F.col("hashes").alias("_hashes")), "anchors")
     removed = texts.join(by_document(shared, "_hashes").hint("shuffle_hash"), "doc_id", "left").mapInArrow(gather, STRETCHES) \
         .groupBy("part").applyInArrow(compare, REMOVED).groupBy("block").applyInArrow(merge, "doc_id long, _spans binary")
     joined_texts = texts.join(by_document(removed, "_spans").hint("shuffle_hash"), "doc_id", "left")
     added = [StructField(c, BinaryType() if c == "kept" else LongType()) for c in ADDED]
-    return joined_texts.mapInArrow(cut, StructType([*joined_texts.schema.fields[:-1], *added]))
+    return joined_texts.mapInArrow(cut, StructType([*joined_texts.schema.fields[:-2], *added]))

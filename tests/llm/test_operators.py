@@ -112,6 +112,14 @@ def test_repeats_are_removed_byte_by_byte(docs):
         assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans, bytes(got[i].kept)) == (len(data), sum(gone), spans, kept)
 
 
+def test_repeats_with_odd_ids(spark):
+    a, b = (" ".join(f"{w}{i}" for i in range(30)) for w in ("left", "right"))
+    rows = [(2, a), (2, b), (2, b), (1, f"{b} end"), (None, a), (3, f"{a} {a}"), (3, None)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in got) == sorted(
+        [(2, len(a), 0), (2, len(b), len(b)), (2, len(b), len(b)), (1, len(b) + 4, 0), (0, len(a), 0), (3, 2 * len(a) + 1, 2 * len(a)), (3, 0, 0)])
+
+
 def test_jaccard_components_match_all_pairs(docs):
     sets = []
     for text in made_texts():
