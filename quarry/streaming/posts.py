@@ -24,7 +24,7 @@ from quarry.functions.text import contains_any, hashtags, join_ranked, space_tok
 from quarry.operators import posts as P
 from quarry.operators.sentiment import stream_labels
 from quarry.session import job_dir
-from quarry.sources.sinks import append_batch, exists, read_batches, read_merged_log, write_outbox
+from quarry.sources.sinks import append_batch, complete_batches, exists, read_batches, read_merged_log, write_outbox
 from quarry.sources.tables import POSTS, load, stream, table_path
 from quarry.streaming.latest import delivery_lists, signed_changes
 from quarry.streaming.runner import run_to_end
@@ -32,7 +32,7 @@ from quarry.streaming.runner import run_to_end
 TOPICS = ["Restaurants", "Movies", "Sports"]
 
 # Version of the saved state of the jobs that keep latest-delivery state.
-STATE_LAYOUT = 4
+STATE_LAYOUT = 5
 
 # What the streaming jobs return, stated over the whole posts table.
 CURRENT = """
@@ -168,36 +168,32 @@ def _watermarked_window_counts(spark, root, size, slide, lateness):
 
 
 def trending_hashtags(spark: SparkSession, root: str, k: int = 10, size: str = "30 seconds",
-                      slide: str = "5 seconds", allowed_lateness: str | None = None) -> DataFrame:
+                      slide: str = "5 seconds", lateness: str = "3 hours") -> DataFrame:
     """Top ``k`` tags per sliding window with the window's distinct-tag count.
 
-    Windows are finished when the input is exhausted (``allowed_lateness``
-    None) or when they end more than ``allowed_lateness`` before the latest
-    event seen.  Each finished window's ranking is written once to
-    ``rankings/`` and one notification per window, a line 'tag (n tweets)'
-    per ranked tag, is appended to ``outbox/``; re-runs skip windows already
-    written.
+    A window is finished when it ends ``lateness`` or more before the latest
+    one, as posts may arrive that late.  Each run adds the rankings of newly
+    finished windows to ``rankings/`` and then, from these, one notification per
+    window, a line 'tag (n tweets)' per ranked tag, to ``outbox/``.  Messages
+    that a stopped run did not write follow in the next.
     """
     out = job_dir(spark, "trending_hashtags", _posts_path(root), layout=STATE_LAYOUT)
-    counts = _partial_window_counts(spark, root, out, size, slide).persist()
-    ranked = P.rank_windows(counts, k).persist()
-    finished = ranked
-    if allowed_lateness:
-        latest = counts.agg(F.max("window_end")).first()[0]
-        if latest is not None:
-            cutoff = F.lit(latest) - F.expr(f"INTERVAL {allowed_lateness}")
-            finished = ranked.where(F.col("window_end") <= cutoff)
-    rankings = f"{out}/rankings"
-    if exists(spark, rankings):
-        done = spark.read.parquet(rankings).select("window_start").distinct()
+    counts = _partial_window_counts(spark, root, out, size, slide).checkpoint()
+    ranked = P.rank_windows(counts, k)
+    rankings, outbox = f"{out}/rankings", f"{out}/outbox"
+    latest = counts.agg(F.max("window_end").alias("latest"))
+    finished = ranked.join(F.broadcast(latest), F.col("window_end") <= F.col("latest") - F.expr(f"INTERVAL {lateness}")) \
+        .drop("latest")
+    written = complete_batches(spark, rankings)
+    if written:
+        done = spark.read.parquet(*[f"{rankings}/batch_id={i}" for i in written]).select("window_start").distinct()
         finished = finished.join(done, "window_start", "left_anti")
-    finished = finished.persist()
-    run_id = spark.sparkContext.startTime
-    if not finished.isEmpty():
-        finished.write.mode("append").parquet(rankings)
-        lines = finished.select("window_start", "rank", F.format_string("%s (%d tweets)", "tag", "n").alias("line"))
-        msgs = lines.groupBy("window_start").agg(join_ranked("rank", "line").alias("message"))
-        write_outbox(spark, msgs, f"{out}/outbox", run_id)
+    written.append(written[-1] + 1 if written else 0)
+    append_batch(finished, rankings, written[-1])
+    for batch in sorted(set(written) - set(complete_batches(spark, outbox))):
+        lines = spark.read.parquet(f"{rankings}/batch_id={batch}") \
+            .select("window_start", "rank", F.format_string("%s (%d tweets)", "tag", "n").alias("line"))
+        write_outbox(spark, lines.groupBy("window_start").agg(join_ranked("rank", "line").alias("message")), outbox, batch)
     return ranked
 
 

@@ -1,9 +1,12 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import posts as P
 from quarry.plans import social
+from quarry.session import job_dir
 from quarry.streaming import posts as S
 from quarry.sources.tables import load
 from tests.oracle import assert_same
@@ -78,23 +81,34 @@ def test_redelivery_with_changed_text_counts_latest(spark, scratch):
     assert got == {("#a", 1), ("#c", 1)}
 
 
-def test_trending_writes_each_window_once(spark, sf001, scratch):
+def test_trending_writes_each_window_once(spark, sf001, scratch, monkeypatch):
     table = pq.read_table(os.path.join(sf001, "posts.parquet")).sort_by("received_at")
     folder = os.path.join(scratch, "posts.parquet")
     os.makedirs(folder)
-    half = table.num_rows // 2
-    pq.write_table(table.slice(0, half), os.path.join(folder, "part-0.parquet"))
+    third = table.num_rows // 3
+    pq.write_table(table.slice(0, third), os.path.join(folder, "part-0.parquet"))
     S.trending_hashtags(spark, scratch)
-    pq.write_table(table.slice(half), os.path.join(folder, "part-1.parquet"))
+    pq.write_table(table.slice(third, third), os.path.join(folder, "part-1.parquet"))
+
+    def stopped(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(S, "write_outbox", stopped)
+        S.trending_hashtags(spark, scratch)
+    pq.write_table(table.slice(2 * third), os.path.join(folder, "part-2.parquet"))
     full = S.trending_hashtags(spark, scratch)
-    S.trending_hashtags(spark, scratch)
-    from quarry.session import job_dir
-    out = job_dir(spark, "trending_hashtags", os.path.join(scratch, "posts.parquet"), layout=S.STATE_LAYOUT)
-    written = spark.read.parquet(f"{out}/rankings")
-    per_window = written.groupBy("window_start", "rank").count()
-    assert per_window.where("count > 1").count() == 0
-    assert written.select("window_start").distinct().count() == full.select("window_start").distinct().count()
-    assert spark.read.text(f"{out}/outbox").count() > 0
+    assert_same(full, sf001, social.TRENDING_HASHTAGS_SQL)
+    out = job_dir(spark, "trending_hashtags", folder, layout=S.STATE_LAYOUT)
+    written = spark.read.parquet(f"{out}/rankings").select(full.columns)
+    latest = full.agg(F.max("window_end")).first()[0]
+    finished = full.where(F.col("window_end") <= F.lit(latest) - F.expr("INTERVAL 3 HOURS"))
+    assert written.count() > 0
+    assert written.exceptAll(finished).count() == finished.exceptAll(written).count() == 0
+    # Some tags hold line breaks, at which the text reader cuts too.
+    lines = finished.select(F.explode(F.split(F.format_string("%s (%d tweets)", "tag", "n"), "\r\n|\r|\n")).alias("value"))
+    sent = spark.read.text(f"{out}/outbox").select("value")
+    assert sent.exceptAll(lines).count() == lines.exceptAll(sent).count() == 0
 
 
 def test_watermarked_counts_equal_exact_when_lateness_covers_the_feed(spark, sf001):
@@ -113,7 +127,6 @@ def test_upsert_snapshots_keep_the_same_table(spark, sf001, scratch):
         got = S.posts_upsert(spark, scratch, compact_every=2)
     want = P.current_posts(load(spark, sf001, "posts")).select(*P.POST_COLUMNS)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    from quarry.session import job_dir
     out = job_dir(spark, "posts_upsert", os.path.join(scratch, "posts.parquet"))
     assert os.path.isdir(os.path.join(out, "deliveries_snapshots"))
 
