@@ -132,18 +132,22 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     return _versions_named(spark, path, "v=")
 
 
-def keyed_merge(spark: SparkSession, path: str, new_rows: DataFrame, reduce) -> DataFrame:
+def keyed_merge(spark: SparkSession, path: str, new_rows: DataFrame, reduce, replaced: DataFrame | None = None) -> DataFrame:
     """Merge ``new_rows`` into the keyed table at ``path`` and return the result.
 
     ``reduce`` turns a bag of rows into one row per key; it must be
     associative (latest-wins rules are), so merging batch by batch equals
-    reducing everything at once.  Each merge writes a new complete version
+    reducing everything at once.  Stored rows whose key is in ``replaced`` are
+    left out, whether or not a new row takes their place.  Each merge writes a new complete version
     ``v=N`` beside the old one, so a failed merge never damages the table.
     """
     versions = _versions(spark, path)
     rows = new_rows
     if versions:
-        rows = spark.read.parquet(f"{path}/v={versions[-1]}").select(*new_rows.columns).unionByName(new_rows)
+        stored = spark.read.parquet(f"{path}/v={versions[-1]}").select(*new_rows.columns)
+        if replaced is not None:
+            stored = stored.join(replaced, replaced.columns, "left_anti")
+        rows = stored.unionByName(new_rows)
     target = f"{path}/v={(versions[-1] + 1) if versions else 0}"
     reduce(rows).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
@@ -155,6 +159,11 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(f"{path}/v={versions[-1]}") if versions else None
 
 
+def complete_batches(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the ``batch_id=N`` folders under ``path`` that were completely written."""
+    return _versions_named(spark, path, "batch_id=")
+
+
 def _batch_ids(spark: SparkSession, path: str) -> list[int]:
     fs, p = _hadoop_path(spark, path)
     if not fs.exists(p):
