@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry.operators import audio as AU
 from quarry.operators.metrics import accuracy, binary_metrics, confusion_matrix
 from quarry.operators.sizing import literal_array
-from quarry.session import job_dir
+from quarry.session import stage_dir
 from quarry.sources.sinks import completed, model_saved, save_model, write_report
 from quarry.sources.tables import load, table_path
 
@@ -75,7 +75,7 @@ def _classified(spark, root):
     numbers classes by position among the labels it was trained on).
     """
     clips = load(spark, root, "audio_clips")
-    out = job_dir(spark, "audio_classifier", table_path(root, "audio_clips"), layout=2)
+    out = stage_dir(spark, "audio_classifier", table_path(root, "audio_clips"), layout=2)
     paths = AU.clip_paths(clips)
     data = AU.clip_features(clips).join(paths, "clip_id").where(F.col("label").isin(*AU.LABELS)) \
         .select("clip_id", "split", "label", array_to_vector("features").alias("vec")).persist()

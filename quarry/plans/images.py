@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import image as IM
 from quarry.operators.metrics import accuracy, confusion_matrix
-from quarry.session import job_dir
+from quarry.session import stage_dir
 from quarry.sources.sinks import (completed, materialize, model_saved, read_report, save_model, write_lines,
                                   write_report)
 from quarry.sources.tables import load, table_path
@@ -61,7 +61,7 @@ def _valid(spark, root):
 
 
 def _out(spark, root, job):
-    return job_dir(spark, job, table_path(root, "image_descriptors"))
+    return stage_dir(spark, job, table_path(root, "image_descriptors"))
 
 
 def nearest_visual_word(spark: SparkSession, root: str) -> DataFrame:

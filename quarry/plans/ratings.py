@@ -14,7 +14,7 @@ from quarry.operators import recommend as REC
 from quarry.operators.ordering import number_within
 from quarry.operators.posts import current_posts
 from quarry.operators.sizing import maybe_broadcast
-from quarry.session import job_dir
+from quarry.session import job_dir, stage_dir
 from quarry.sources.sinks import keyed_merge, materialize, model_saved, save_model, write_outbox, write_report
 from quarry.sources.tables import load, table_path
 
@@ -188,7 +188,7 @@ def _tuned(spark, root):
     """
     ratings, restaurants = _inputs(spark, root)
     valid = R.with_split(R.valid_ratings(ratings, restaurants))
-    out = job_dir(spark, "tuned_restaurant_recommendation", table_path(root, "ratings"), layout=2)
+    out = stage_dir(spark, "tuned_restaurant_recommendation", table_path(root, "ratings"), table_path(root, "restaurants"))
     users = materialize(spark, f"{out}/users", lambda: REC.dense_index(valid, "user_id", "u"))
     items = materialize(spark, f"{out}/items", lambda: REC.dense_index(valid, "item_id", "i"))
     indexed = REC.index_ratings(valid, users, items).persist()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import textml as TM
 from quarry.operators.metrics import accuracy, confusion_matrix
-from quarry.session import job_dir
+from quarry.session import stage_dir
 from quarry.sources.sinks import completed, write_report
 from quarry.sources.tables import load, table_path
 
@@ -147,7 +147,7 @@ def naive_bayes_text_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _classifier_dir(spark: SparkSession, root: str) -> str:
-    return job_dir(spark, "text_classifier", table_path(root, "corpus_files"))
+    return stage_dir(spark, "text_classifier", table_path(root, "corpus_files"), table_path(root, "lexicon"))
 
 
 def model_dir(spark: SparkSession, root: str) -> str:

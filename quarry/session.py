@@ -13,6 +13,7 @@ import os
 import tempfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -75,6 +76,17 @@ def job_dir(spark: SparkSession, job: str, *inputs: str, layout: int = 1) -> str
     return f"{work_dir(spark)}/quarry/{job}/{key}"
 
 
+def stage_dir(spark: SparkSession, job: str, *inputs: str, layout: int = 1) -> str:
+    """A folder for what a job has learnt from its inputs as they are now.
+
+    Names, sizes and change times of the input files are part of its key, so a
+    saved model or table is found again only while its inputs stay the same.
+    """
+    files = [spark.read.format("binaryFile").option("recursiveFileLookup", True).load(p) for p in inputs]
+    state = [f.agg(F.expr("bit_xor(xxhash64(path, length, modificationTime))"), F.count("path")).first() for f in files]
+    return f"{job_dir(spark, job, *inputs, layout=layout)}/inputs={hashlib.sha1(repr([tuple(s) for s in state]).encode()).hexdigest()[:12]}"
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can use the path."""
     if path.startswith("file://"):

@@ -158,10 +158,15 @@ def size_shuffles(spark: SparkSession, path: str) -> None:
 
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` under ``root`` with its declared schema."""
+    """Read table ``name`` under ``root`` with its declared schema.
+
+    Frames cached over the same path are brought up to date, as they would
+    otherwise stand in for files that have changed or been added since.
+    """
     use_utc(spark)
     path = table_path(root, name)
     size_shuffles(spark, path)
+    spark.catalog.refreshByPath(path)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 

@@ -119,10 +119,10 @@ def test_lpc_matches_numpy(spark, sf001):
 
 
 def test_recommendation_outbox_lines(spark, sf001):
-    from quarry.session import job_dir
+    from quarry.session import stage_dir
     from quarry.sources.tables import table_path
     top = ratings.tuned_restaurant_recommendation(spark, sf001).orderBy("rank_no").collect()
-    out = job_dir(spark, "tuned_restaurant_recommendation", table_path(sf001, "ratings"), layout=2)
+    out = stage_dir(spark, "tuned_restaurant_recommendation", table_path(sf001, "ratings"), table_path(sf001, "restaurants"))
     lines = [r.value for r in spark.read.text(f"{out}/outbox").collect()]
     assert lines == [f"{r.rank_no:2d}: {r.name}" for r in top]
 

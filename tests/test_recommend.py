@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import recommend as REC
 from quarry.plans import ratings
-from quarry.session import job_dir
+from quarry.session import stage_dir
 from quarry.sources.tables import table_path
 
 
@@ -31,7 +31,7 @@ def test_dense_index(spark):
 
 def test_recommend_all_users_exact(spark, sf001):
     got = ratings.recommend_all_users(spark, sf001)
-    out = job_dir(spark, "tuned_restaurant_recommendation", table_path(sf001, "ratings"), layout=2)
+    out = stage_dir(spark, "tuned_restaurant_recommendation", table_path(sf001, "ratings"), table_path(sf001, "restaurants"))
     model = ALSModel.load(f"{out}/model")
     users = {r.u: r.user_id for r in spark.read.parquet(f"{out}/users").collect()}
     items = {r.i: r.item_id for r in spark.read.parquet(f"{out}/items").collect()}
