@@ -6,8 +6,11 @@ hash is its anchor.  Equal windows have equal anchors, so only stretches of text
 whose anchor occurs in another document are gathered, by anchor.  There a suffix
 array of their windows brings equal ones together: multikey quicksort orders it
 to a shallow depth, and blind tries order the groups that agree so far.  Of equal
-stretches in a block of documents only the first document's are sent there, so a
-passage that a third of all documents share costs a few bytes a block.
+stretches in a block of documents only the first document's are sent there, so the
+middle of a passage that a third of all documents share costs a few bytes a block.
+At its ends the windows reach into each document's own text, and the stretches of
+one anchor all differ.  An anchor with very many of them is given up: each of its
+windows is gathered by its own hash instead, so no task gets them all.
 """
 
 from __future__ import annotations
@@ -28,6 +31,9 @@ LENGTH = 50
 ANCHOR = 24
 SHALLOW = 24
 SLICE_BYTES = 1 << 20
+# An anchor with this many different stretches is common; a slice of the texts reports those it has several of.
+COMMON = 20_000
+SEVERAL = 4
 _BASE = 0x9E3779B97F4A7C15
 STRETCHES = "part int, block long, doc binary, own binary, start binary, length binary, anchor binary, text binary, size int"
 ADDED = ("n_bytes", "n_removed", "n_spans", "kept")
@@ -63,6 +69,36 @@ def text_anchors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return anchored_stretches(*text_bytes(texts))[:2]
 
 
+def common_anchors(docs: DataFrame) -> np.ndarray:
+    """The anchors, in order, under which about ``COMMON`` or more different stretches would meet."""
+    def count(batches):
+        for batch in text_slices(batches):
+            found = []
+            for part in text_slices(iter([batch]), limit=SLICE_BYTES):
+                data, offsets = text_bytes(part.column("text"))
+                _, anchor, start, length = anchored_stretches(data, offsets)
+                _, first = np.unique(span_hashes(data, start, start + length), return_index=True)
+                found.append(anchor[first])
+            anchor, n = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(anchor[n >= SEVERAL].view(np.int64)), pa.array(n[n >= SEVERAL])], names=["anchor", "n"])
+
+    counts = docs.where("doc_id is not null").select("text").mapInArrow(count, "anchor long, n long")
+    found = counts.groupBy("anchor").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON).select("anchor").collect()
+    return np.sort(np.array([r["anchor"] for r in found], np.int64).view(np.uint64))
+
+
+def single_windows(data: np.ndarray, row: np.ndarray, anchor: np.ndarray, start: np.ndarray, length: np.ndarray,
+                   common: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same stretches, but those with a ``common`` anchor cut into their windows, each with its own hash as anchor."""
+    cut = np.isin(anchor, common)
+    if not cut.any():
+        return row, anchor, start, length
+    count = length[cut] - LENGTH + 1
+    at = np.repeat(start[cut] - np.cumsum(count) + count, count) + np.arange(count.sum())
+    return (np.concatenate((row[~cut], np.repeat(row[cut], count))), np.concatenate((anchor[~cut], span_hashes(data, at, at + LENGTH))),
+            np.concatenate((start[~cut], at)), np.concatenate((length[~cut], np.full(len(at), LENGTH))))
+
+
 def blind_trie(strings: list[bytes]) -> list[list[int]]:
     """Order equally long strings: the places of equal ones together, in ascending order.
 
@@ -198,17 +234,9 @@ def covered(length: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.cumsum(depth[:length]) > 0
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text and others) and the columns n_bytes, n_removed, n_spans and kept.
-
-    ``kept`` has the remaining UTF-8 bytes joined together, which can cut a
-    character in two; a null text is an empty one.  Windows never cross
-    documents and are judged on the texts as they came.  Rows with the same id
-    are one document as far as earlier and later go; rows without an id are
-    left whole and count for no other.  Columns of these names that ``docs`` has
-    already are replaced.
-    """
-    parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def sent_stretches(texts: DataFrame, common: np.ndarray) -> DataFrame:
+    """What each block of ``texts`` (doc_id, text, _own, _hashes) sends to be compared, dealt by anchor, and the spans it has settled itself."""
+    parts = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bounds = (np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts))
 
     def gather(batches):
@@ -223,8 +251,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             used = np.flatnonzero(shared[at] == wanted) if len(shared) else np.zeros(0, np.int64)
             if not len(used):
                 continue
-            used = used[np.argsort(anchor[used])]
-            row, anchor, start, length = row[used], anchor[used], start[used], length[used]
+            row, anchor, start, length = single_windows(data, row[used], anchor[used], start[used], length[used], common)
+            order = np.argsort(anchor)
+            row, anchor, start, length = row[order], anchor[order], start[order], length[order]
             doc, own = pc.fill_null(batch.column("doc_id"), 0).to_numpy()[row], batch.column("_own").to_numpy()[row]
             spans = (doc, own, (start - offsets[row]).astype(np.int32), length.astype(np.int32))
             again = least_by(span_hashes(data, start, start + length), doc) < doc
@@ -241,6 +270,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 6, pa.int32()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
 
+    return texts.mapInArrow(gather, STRETCHES)
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text and others) and the columns n_bytes, n_removed, n_spans and kept.
+
+    ``kept`` has the remaining UTF-8 bytes joined together, which can cut a
+    character in two; a null text is an empty one.  Windows never cross
+    documents and are judged on the texts as they came.  Rows with the same id
+    are one document as far as earlier and later go; rows without an id are
+    left whole and count for no other.  Columns of these names that ``docs`` has
+    already are replaced.
+    """
     def compare(table: pa.Table) -> pa.Table:
         """The parts of each block's stretches that an earlier document has; spans sent without text are passed on."""
         passed = table.filter(pc.is_null(table.column("text"))).select(["block", *SPANS])
@@ -295,9 +337,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return df.groupBy("doc_id").agg(F.unhex(F.array_join(F.collect_list(F.hex(column)), "")).alias(column))
 
     # Both joins below read the same exchange of the texts.
-    texts = docs.drop(*ADDED, "_hashes", "_spans", "_own").withColumn("_own", F.hash("text")).repartition(parts // 4, "doc_id")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = docs.drop(*ADDED, "_hashes", "_spans", "_own").withColumn("_own", F.hash("text")).repartition(parts, "doc_id")
     shared = stored(shared_hashes(docs, text_anchors).where("octet_length(hashes) > 0").select("doc_id", F.col("hashes").alias("_hashes")), "anchors")
-    removed = texts.join(by_document(shared, "_hashes").hint("shuffle_hash"), "doc_id", "left").mapInArrow(gather, STRETCHES) \
+    anchored = texts.join(by_document(shared, "_hashes").hint("shuffle_hash"), "doc_id", "left")
+    removed = sent_stretches(anchored, common_anchors(docs)) \
         .groupBy("part").applyInArrow(compare, REMOVED).groupBy("block").applyInArrow(merge, "doc_id long, _spans binary")
     joined_texts = texts.join(by_document(removed, "_spans").hint("shuffle_hash"), "doc_id", "left")
     added = [StructField(c, BinaryType() if c == "kept" else LongType()) for c in ADDED]

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm import queries
+from quarry.llm import queries, repeats
 from quarry.llm.chat import chat_digest, format_chats
 from quarry.llm.decontamination import find_contained
 from quarry.llm.hamming import nearest_codes
@@ -23,6 +23,7 @@ from quarry.llm.language import fit_languages, identify_languages
 from quarry.llm.pieces import piece_round_trip
 from quarry.llm.repeats import blind_trie, remove_repeats
 from quarry.llm.shards import shard_documents
+from quarry.llm.shared_hashes import shared_hashes
 from quarry.llm.storage import new_folder
 from quarry.llm.token_files import EliasFano, encoder, read_token_files, write_token_files
 from quarry.llm.toxicity import fit_toxicity, score_toxicity
@@ -98,7 +99,9 @@ def test_blind_trie_sorts():
         assert sorted(i for c in classes for i in c) == list(range(len(strings)))
 
 
-def test_repeats_are_removed_byte_by_byte(docs):
+@pytest.mark.parametrize("common", [repeats.COMMON, 4])
+def test_repeats_are_removed_byte_by_byte(docs, monkeypatch, common):
+    monkeypatch.setattr(repeats, "COMMON", common)
     got = {r.doc_id: r for r in remove_repeats(docs).collect()}
     seen: dict[bytes, int] = {}
     for i, text in enumerate(made_texts()):
@@ -112,6 +115,17 @@ def test_repeats_are_removed_byte_by_byte(docs):
         assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans, bytes(got[i].kept)) == (len(data), sum(gone), spans, kept)
 
 
+def test_common_phrase_is_compared_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "COMMON", 200)
+    # Made-up texts: a phrase of 45 bytes that all share, between digits of their own.
+    own, phrase = F.sha2(F.col("id").cast("string"), 256), F.lit(" all rights reserved by the owners of this pa")
+    docs = spark.range(5_000).select(F.col("id").alias("doc_id"), F.concat(F.substring(own, 1, 30), phrase, F.substring(own, 31, 30)).alias("text"))
+    anchors = shared_hashes(docs, repeats.text_anchors).select("doc_id", F.col("hashes").alias("_hashes"))
+    texts = docs.withColumn("_own", F.hash("text")).join(anchors, "doc_id")
+    sent = repeats.sent_stretches(texts, repeats.common_anchors(docs)).groupBy("part").agg(F.sum("size").alias("size")).toPandas()["size"]
+    assert sent.max() < 0.1 * sent.sum()
+
+
 def test_repeats_with_odd_ids(spark):
     a, b = (" ".join(f"{w}{i}" for i in range(30)) for w in ("left", "right"))
     rows = [(2, a), (2, b), (2, b), (1, f"{b} end"), (None, a), (3, f"{a} {a}"), (3, None)]
