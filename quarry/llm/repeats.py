@@ -270,7 +270,8 @@ def sent_stretches(texts: DataFrame, common: np.ndarray) -> DataFrame:
             kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 6, pa.int32()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
 
-    return texts.mapInArrow(gather, STRETCHES)
+    # A task that runs again gets its rows in another order; sorted, they are cut into the same blocks.
+    return texts.sortWithinPartitions("doc_id", "_own", "text").mapInArrow(gather, STRETCHES)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

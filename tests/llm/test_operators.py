@@ -126,6 +126,15 @@ def test_common_phrase_is_compared_in_many_tasks(spark, monkeypatch):
     assert sent.max() < 0.1 * sent.sum()
 
 
+def test_blocks_do_not_depend_on_the_order_of_rows(spark):
+    # Made-up texts of over 1 MB in all, so that there are several blocks.
+    docs = spark.range(3_000).select(F.col("id").alias("doc_id"), F.repeat(F.sha2((F.col("id") % 1_000).cast("string"), 512), 4).alias("text"))
+    anchors = shared_hashes(docs, repeats.text_anchors).select("doc_id", F.col("hashes").alias("_hashes"))
+    texts = docs.withColumn("_own", F.hash("text")).join(anchors, "doc_id").cache()
+    one, other = (repeats.sent_stretches(texts.coalesce(1).sortWithinPartitions(F.xxhash64("doc_id", F.lit(seed))), np.zeros(0, np.uint64)).collect() for seed in (1, 2))
+    assert len({r.block for r in one}) > 1 and one == other
+
+
 def test_repeats_with_odd_ids(spark):
     a, b = (" ".join(f"{w}{i}" for i in range(30)) for w in ("left", "right"))
     rows = [(2, a), (2, b), (2, b), (1, f"{b} end"), (None, a), (3, f"{a} {a}"), (3, None)]
