@@ -19,9 +19,13 @@ from quarry.llm.storage import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without any letter."""
-    found = identify_languages(docs, fit_languages(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    """Drop documents whose language can't be told: those without any letter.
+
+    If no document has a label, no language is learnt and the others all stay.
+    """
+    model = fit_languages(docs)
+    known = F.col("lang_pred") != UNKNOWN if model.texts else F.col("text").rlike(r"\p{L}")
+    return identify_languages(docs, model).where(known).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
