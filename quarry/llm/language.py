@@ -14,14 +14,14 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from quarry.llm.arrowtext import LOWER, text_bytes, text_slices
 
 SAMPLE_TEXTS = 200
-EXCERPT_CHARS = 150
+SAMPLE_CHARS = 30_000
 BLOCK = 512
 UNKNOWN = "und"
 
@@ -81,7 +81,7 @@ def lower_bytes(data: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Excerpts of each language; the automata are built once in each Python worker."""
+    """Some text of each language; the automata are built once in each Python worker."""
 
     texts: dict[str, bytes]
 
@@ -139,13 +139,15 @@ class LanguageModel:
         return {"texts": self.texts}
 
 
-def fit_languages(labelled: DataFrame, texts: int = SAMPLE_TEXTS, excerpt: int = EXCERPT_CHARS) -> LanguageModel:
-    """Gather excerpts of ``labelled`` (doc_id, text, lang) for each language.
+def fit_languages(labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> LanguageModel:
+    """Gather whole texts of ``labelled`` (doc_id, text, lang) for each language.
 
-    About ``texts`` documents of each language are picked by a hash of their id
-    and give at most ``excerpt`` characters from their middle, so the model's
-    size depends on these two numbers only.  Rows without a language or a letter
-    don't count.
+    About ``texts`` documents of each language are picked by a hash of their id,
+    and of these as many are learnt, whole, as it takes to reach ``chars``
+    characters.  Texts longer than that come last, so they are learnt only where
+    a language has too little else.  A language with less text is learnt from all
+    it has and leaves the others as they are.  Rows without a language or a
+    letter don't count.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     count = labelled.where("lang is not null").groupBy("lang").count().collect()
@@ -153,13 +155,13 @@ def fit_languages(labelled: DataFrame, texts: int = SAMPLE_TEXTS, excerpt: int =
         return LanguageModel({})
     share = F.create_map(*[F.lit(x) for r in count for x in (r["lang"], min(1.0, texts / r["count"]))])
     chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
-    middle = F.greatest(F.lit(1), F.floor((F.length("text") - excerpt) / 2)).cast("int")
-    found = chosen.select("lang", "doc_id", F.col("text").substr(middle, F.lit(excerpt)).alias("part")).collect()
+    length = F.length("text")
+    earlier = Window.partitionBy("lang").orderBy(length > chars, F.xxhash64("doc_id"), "doc_id", "text").rowsBetween(Window.unboundedPreceding, -1)
+    found = chosen.select("lang", "doc_id", "text", F.coalesce(F.sum(length).over(earlier), F.lit(0)).alias("before")).where(F.col("before") < chars).collect()
     parts: dict[str, list[str]] = {}
-    for row in sorted(found, key=lambda r: (r["lang"], str(r["doc_id"]), r["part"])):
-        parts.setdefault(row["lang"], []).append(row["part"])
-    size = min(sum(map(len, p)) for p in parts.values()) if parts else 0
-    return LanguageModel({lang: " ".join(p)[:max(4 * size, 2_000)].encode() for lang, p in parts.items()})
+    for row in sorted(found, key=lambda r: (r["lang"], str(r["doc_id"]), r["text"])):
+        parts.setdefault(row["lang"], []).append(row["text"])
+    return LanguageModel({lang: " ".join(p).encode() for lang, p in parts.items()})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

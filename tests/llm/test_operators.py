@@ -202,6 +202,14 @@ def test_models_on_held_out_documents(spark, sf0001):
     assert score[1] > score[2] and 0 <= score[3] <= 1
 
 
+def test_rare_language_leaves_the_others_whole(spark):
+    # Made-up texts: 100 in one language, three short ones in another.
+    many = [(i, " ".join(f"word{i * j}" for j in range(60)), "aa") for i in range(100)]
+    few = [(200 + i, f"rare text {i} " * 20, "bb") for i in range(3)]
+    learnt = fit_languages(spark.createDataFrame(many + few, "doc_id long, text string, lang string")).texts
+    assert len(learnt["aa"]) >= 30_000 and all(t.encode() in learnt["bb"] for _, t, _ in few)
+
+
 def test_empty_tables(nothing):
     assert identify_languages(nothing, fit_languages(nothing)).count() == 0
     assert jaccard_components(nothing).count() == remove_repeats(nothing).count() == shard_documents(nothing, 3).count() == 0
