@@ -2,8 +2,8 @@
 
 An item is contained if at least 80 % of its word shingles occur in a document.
 Items are short and documents long, so their MinHash values cannot be compared
-as they are.  Instead the items are partitioned by size, and each size gets as
-many of its smallest hashes as make the search exact: an item with s shingles of
+as they are.  Instead each item gets a sketch of as many of its smallest hashes
+as make the search exact, and all items with shingles of one length share an index: an item with s shingles of
 which at most m may be missing has m + 1 of them in its sketch, so a document
 that contains the item holds at least one.  Those candidates are then verified
 against all shingles of the item.
