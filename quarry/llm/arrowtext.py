@@ -16,7 +16,9 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
 SHINGLE_WORDS = 5
-REMEMBERED_RUNS = 1_000_000
+REMEMBERED_BYTES = 64 << 20
+# Bytes that Python needs for a remembered run besides its text and result.
+RUN_OVERHEAD = 170
 
 # Bytes that end a word: white space, and white space with ASCII punctuation.
 SPACES = np.zeros(256, bool)
@@ -91,25 +93,37 @@ def runs(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
                                              pa.py_buffer(np.ascontiguousarray(data))])
 
 
-@lru_cache(maxsize=2)
-def run_memory(owner: str) -> dict[bytes, bytes]:
-    """What a Python worker has worked out for ``owner``; it outlives the task."""
-    return {}
+class RunMemory:
+    """What a Python worker has worked out for runs of text, in about ``limit`` bytes.
 
+    New and reused runs go into the recent half; when it is full it becomes the
+    older one, whose runs are forgotten unless they come up again.
+    """
 
-def recall(known: dict[bytes, bytes], runs: pa.Array, learn: Callable[[list[bytes]], list[bytes]]) -> list[bytes]:
-    """The result for each distinct run, with ``learn`` called for new ones only.
+    def __init__(self, limit: int = REMEMBERED_BYTES):
+        self.limit = limit
+        self.recent: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        self.held = 0
+
+    def recall(self, runs: pa.Array, learn: Callable[[list[bytes]], list[bytes]]) -> list[bytes]:
+        """The result for each distinct run, with ``learn`` called for unknown ones only."""
+        distinct = runs.to_pylist()
+        moved = {r: self.older.get(r) for r in distinct if r not in self.recent}
+        unknown = [r for r, found in moved.items() if found is None]
+        moved.update(zip(unknown, learn(unknown) if unknown else [], strict=True))
+        self.recent.update(moved)
+        found = [self.recent[r] for r in distinct]
+        self.held += sum(map(len, moved)) + sum(map(len, moved.values())) + RUN_OVERHEAD * len(moved)
+        if self.held > self.limit // 2:
+            self.older, self.recent, self.held = self.recent, {}, 0
+        return found
 
-    A memory that would exceed ``REMEMBERED_RUNS`` starts anew.
-    """
-    distinct = runs.to_pylist()
-    new = [r for r in distinct if r not in known]
-    if new and len(known) + len(new) > REMEMBERED_RUNS:
-        known.clear()
-        new = distinct
-    if new:
-        known.update(zip(new, learn(new), strict=True))
-    return [known[r] for r in distinct]
+
+@lru_cache(maxsize=2)
+def run_memory(owner: str) -> RunMemory:
+    """The memory of a Python worker for ``owner``; it outlives the task."""
+    return RunMemory()
 
 
 def words(data: np.ndarray, offsets: np.ndarray,

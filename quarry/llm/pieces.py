@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.arrowtext import cut_places, ragged_take, recall, run_memory, runs, text_bytes, text_slices
+from quarry.llm.arrowtext import cut_places, ragged_take, run_memory, runs, text_bytes, text_slices
 
 MARKER = "▁"
 SPACE = 32
@@ -206,7 +206,7 @@ class PieceModel:
         space = data == SPACE
         cuts = cut_places(space[1:] & ~space[:-1], offsets)
         coded = runs(data, cuts).dictionary_encode()
-        each = recall(run_memory(self.name), coded.dictionary, self._learn)
+        each = run_memory(self.name).recall(coded.dictionary, self._learn)
         at = np.concatenate(([0], np.cumsum(np.fromiter(map(len, each), np.int64, len(each))))) // 4
         ids, length = ragged_take(np.frombuffer(b"".join(each), np.int32), at, coded.indices.to_numpy())
         total = np.concatenate(([0], np.cumsum(length)))
@@ -222,35 +222,36 @@ class PieceModel:
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """(doc_id, text, pieces) of every row of ``docs``; a null or empty text has no pieces."""
+    """(doc_id, pieces, restored) of every row of ``docs``; a null or empty text has no pieces.
+
+    ``restored`` says whether the pieces, decoded again, are the text byte by byte.
+    """
     def encode(batches):
-        for batch in text_slices(batches):
-            ids, count = model.encode(batch.column("text"))
+        for batch in text_slices(batches, limit=1 << 20):
+            text = pc.fill_null(batch.column("text").cast(pa.large_binary()), b"")
+            ids, count = model.encode(text)
             at = np.concatenate(([0], np.cumsum(count))).astype(np.int32)
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "text": batch.column("text"),
-                                              "pieces": pa.ListArray.from_arrays(at, pa.array(ids, pa.int32()))})
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "pieces": pa.ListArray.from_arrays(at, pa.array(ids, pa.int32())),
+                                              "restored": pc.equal(text, model.decode(ids, count))})
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, text string, pieces array<int>")
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, pieces array<int>, restored boolean")
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
-    """Add ``decoded``, the text that the column ``pieces`` spells; null pieces spell an empty one."""
+    """(doc_id, text) of every row of ``encoded`` (doc_id, pieces); null pieces spell an empty text."""
     def decode(batches):
         for batch in batches:
             lists = batch.column("pieces")
             count = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-            part = max(1, int(np.ceil(batch.num_rows * (1 << 20) / max(1, count.sum()))))
+            part = max(1, int(batch.num_rows * (1 << 20) / max(1, count.sum())))
             for start in range(0, batch.num_rows, part):
                 ids = pc.list_flatten(lists.slice(start, part)).to_numpy(zero_copy_only=False)
                 text = model.decode(ids, count[start:start + part]).cast(pa.binary()).cast(pa.string())
-                yield pa.RecordBatch.from_arrays([*batch.slice(start, part).columns, text], names=[*batch.schema.names, "decoded"])
+                yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").slice(start, part), "text": text})
 
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(decode, f"{kinds}, decoded string")
+    return encoded.select("doc_id", "pieces").mapInArrow(decode, "doc_id long, text string")
 
 
 def piece_round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
     """(doc_id, pieces, n_pieces, restored): the pieces, and whether they give the text back byte by byte."""
-    both = decode_pieces(encode_pieces(docs, model), model)
-    return both.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"),
-                       (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("restored"))
+    return encode_pieces(docs, model).select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "restored")

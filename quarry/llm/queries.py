@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from quarry.llm.decontamination import find_contained
 from quarry.llm.hamming import nearest_codes
+from quarry.llm.interactions import document_failures, filter_interactions
 from quarry.llm.jaccard import jaccard_components
 from quarry.llm.language import fit_languages, identify_languages
 from quarry.llm.pieces import PieceModel, piece_round_trip
 from quarry.llm.repeats import remove_repeats
+from quarry.llm.secret_scan import KINDS, find_secrets, fit_string_models, labelled_strings, spelled_spans
 from quarry.llm.shards import shard_documents
 from quarry.llm.storage import new_folder
 from quarry.llm.token_files import read_token_files, write_token_files
@@ -90,3 +92,19 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest codes among all embeddings for every hundredth one."""
     vectors = table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     return nearest_codes(vectors, vectors.where("id % 100 = 0"), 10)
+
+
+def filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from all documents, by language, order of the filters and step."""
+    docs = table(spark, root, "documents").select("doc_id", "text", "lang")
+    return filter_interactions(document_failures(docs, table(spark, root, "labels")), "ABCDE")
+
+
+def secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Passwords, keys and random-looking strings in all documents."""
+    docs = table(spark, root, "documents")
+    found = find_secrets(docs, fit_string_models(labelled_strings(docs)))
+    formal = F.filter("spans", lambda s: s["kind"] < KINDS.index("random"))
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
+    return found.select("doc_id", *counts, F.sha2(spelled_spans(formal), 256).alias("base_sha256"),
+                        spelled_spans(F.col("spans")).alias("spans"))

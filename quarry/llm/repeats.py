@@ -274,11 +274,12 @@ def sent_stretches(texts: DataFrame, common: np.ndarray) -> DataFrame:
     return texts.sortWithinPartitions("doc_id", "_own", "text").mapInArrow(gather, STRETCHES)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """``docs`` (doc_id, text and others) and the columns n_bytes, n_removed, n_spans and kept.
 
     ``kept`` has the remaining UTF-8 bytes joined together, which can cut a
-    character in two; a null text is an empty one.  Windows never cross
+    character in two; with ``whole_characters`` it lacks all bytes of such a
+    character, though they don't count as removed.  A null text is an empty one.  Windows never cross
     documents and are judged on the texts as they came.  Rows with the same id
     are one document as far as earlier and later go; rows without an id are
     left whole and count for no other.  Columns of these names that ``docs`` has
@@ -330,6 +331,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             before[offsets[:-1][offsets[:-1] < len(data)]] = False
             total, spans = (np.concatenate(([0], np.cumsum(x)))[offsets] for x in (gone, gone & ~before))
             new = [pa.array(np.diff(x), pa.int64()) for x in (offsets, total, spans)]
+            if whole_characters and gone.any():
+                character = np.cumsum(data & 0xC0 != 0x80) - 1
+                gone = (np.bincount(character, gone) > 0)[character]
+                total = np.concatenate(([0], np.cumsum(gone)))[offsets]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *new, runs(data[~gone], offsets - total).cast(pa.binary())],
                                              names=[*batch.schema.names[:-2], *ADDED])
 

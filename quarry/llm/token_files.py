@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.arrowtext import SPACES, cut_places, ragged_take, recall, runs, text_bytes, text_slices
+from quarry.llm.arrowtext import SPACES, RunMemory, cut_places, ragged_take, runs, text_bytes, text_slices
 
 HEADER_BYTES = 128
 SELECT_STEP = 256
@@ -124,7 +124,7 @@ class TextEncoder:
         from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
+        self.known = RunMemory()
         # Words of Latin letters, and how the model's byte alphabet spells those beyond a to z.
         self.plain = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
         spelling = ByteLevel(add_prefix_space=False, use_regex=False)
@@ -157,7 +157,7 @@ class TextEncoder:
         space = SPACES[data]
         cuts = cut_places(space[1:] != space[:-1], offsets)
         coded = runs(data, cuts).dictionary_encode()
-        each = recall(self.known, coded.dictionary, self._learn)
+        each = self.known.recall(coded.dictionary, self._learn)
         at = np.concatenate(([0], np.cumsum(np.fromiter(map(len, each), np.int64, len(each))))) // np.dtype(self.width).itemsize
         ids, length = ragged_take(np.frombuffer(b"".join(each), self.width), at, coded.indices.to_numpy())
         total = np.concatenate(([0], np.cumsum(length)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import math
 import os
 import random
 import re
@@ -15,12 +16,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import queries, repeats
+from quarry.llm.arrowtext import RunMemory
 from quarry.llm.chat import chat_digest, format_chats
 from quarry.llm.decontamination import find_contained
 from quarry.llm.hamming import nearest_codes
 from quarry.llm.jaccard import jaccard_components
 from quarry.llm.language import fit_languages, identify_languages
-from quarry.llm.pieces import piece_round_trip
+from quarry.llm.pieces import decode_pieces, encode_pieces, piece_round_trip
 from quarry.llm.repeats import blind_trie, remove_repeats
 from quarry.llm.shards import shard_documents
 from quarry.llm.shared_hashes import shared_hashes
@@ -90,6 +92,44 @@ def test_pieces_give_the_text_back(docs):
     assert len(rows) == docs.count() and all(r.restored for r in rows)
 
 
+def test_pieces_score_best(spark):
+    model = queries.piece_model()
+    score = {p: s for p, s in zip(model.pieces, model.scores.tolist(), strict=True)}
+    texts = ["the cat sat on it", " two  spaces ", "naïve 日本 🙂", "aaaaaaaaaa", "unbelievably"]
+
+    def best(data: bytes) -> float:
+        """Highest score of any way to cut the bytes."""
+        at = [0.0] + [-math.inf] * len(data)
+        for i in range(len(data)):
+            for j in range(i + 1, len(data) + 1):
+                at[j] = max(at[j], at[i] + score.get(data[i:j], -math.inf))
+            char = len(data[i:].decode("utf-8", "ignore")[:1].encode()) if data[i] & 0xC0 != 0x80 else 0
+            if char:
+                at[i + char] = max(at[i + char], at[i] + model.unknown)
+        return at[-1]
+
+    spelled, byte = dict(zip(model.ids.tolist(), model.pieces, strict=True)), {i: b for b, i in enumerate(model.byte_ids.tolist())}
+    for row in encode_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect():
+        own = bytes(byte[i] for i in row.pieces if i in byte).decode()
+        total = sum(score[spelled[i]] for i in row.pieces if i not in byte) + model.unknown * len(own)
+        assert math.isclose(total, best(f" {texts[row.doc_id]}".encode())), texts[row.doc_id]
+
+
+def test_pieces_decode(docs):
+    model = queries.piece_model()
+    back = {r.doc_id: r.text for r in decode_pieces(encode_pieces(docs, model), model).collect()}
+    assert back == {i: t or "" for i, t in enumerate(made_texts())}
+
+
+def test_run_memory_is_bounded():
+    memory, learnt = RunMemory(limit=100_000), []
+    for i in range(50):
+        runs = [b"common", *[f"run {i} {j}".encode() for j in range(100)]]
+        assert memory.recall(pa.array(runs), lambda new: learnt.extend(new) or [r[::-1] for r in new]) == [r[::-1] for r in runs]
+        assert len(memory.recent) + len(memory.older) < 800
+    assert learnt.count(b"common") == 1
+
+
 def test_blind_trie_sorts():
     rng = random.Random(3)
     for _ in range(200):
@@ -210,7 +250,12 @@ def test_rare_language_leaves_the_others_whole(spark):
     assert len(learnt["aa"]) >= 30_000 and all(t.encode() in learnt["bb"] for _, t, _ in few)
 
 
-def test_empty_tables(nothing):
+def test_empty_tables(spark, nothing):
+    write_token_files(nothing, path := new_folder(spark, "test-no-tokens"), TOKENIZER, end_id=1)
+    assert read_token_files(spark, path).count() == piece_round_trip(nothing, queries.piece_model()).count() == 0
+    turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    vectors = spark.createDataFrame([], "id long, vector array<double>")
+    assert chat_digest(format_chats(turns)).count() == nearest_codes(vectors, vectors, 3).count() == 0
     assert identify_languages(nothing, fit_languages(nothing)).count() == 0
     assert jaccard_components(nothing).count() == remove_repeats(nothing).count() == shard_documents(nothing, 3).count() == 0
     assert find_contained(nothing, nothing.withColumnRenamed("doc_id", "item_id")).count() == 0
