@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.text import LETTER_RUN, strip_ws
+from quarry.functions.text import lower_words, strip_ws
 from quarry.operators.sizing import LITERAL_ROWS, literal_array, literal_map, maybe_broadcast
 
 # Class labels, position = class 0..4.
@@ -69,7 +69,7 @@ def sentence_scores(text, lex: Lexicon) -> Column:
     negators = literal_array(lex.negators)
     pieces = F.filter(F.split(col, SENTENCE_BREAK, -1), lambda s: s.rlike(r"\p{L}"))
     staged = F.transform(pieces, lambda s: F.struct(
-        s.alias("sentence"), F.regexp_extract_all(F.lower(s), F.lit(LETTER_RUN), 0).alias("words")))
+        s.alias("sentence"), lower_words(s).alias("words")))
 
     def score(x):
         words = x["words"]
@@ -129,7 +129,7 @@ def sentence_table(docs: DataFrame, key: str, text: str, lex: Lexicon) -> DataFr
     pieces = docs.select(key, F.posexplode(F.split(F.col(text), SENTENCE_BREAK, -1)).alias("si", "s")) \
         .where(F.col("s").rlike(r"\p{L}"))
     sentences = pieces.select(key, "si", F.col("s").alias("sentence"), F.length(strip_ws("s")).alias("length"),
-                              F.regexp_extract_all(F.lower("s"), F.lit(LETTER_RUN), 0).alias("words"))
+                              lower_words("s").alias("words"))
     words = sentences.select(key, "si", F.posexplode("words").alias("wi", "word"))
     words = words.withColumn("prev", F.lag("word").over(Window.partitionBy(key, "si").orderBy("wi")))
     weighted = words.join(maybe_broadcast(weights), words.word == F.col("w"), "left") \

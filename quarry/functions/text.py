@@ -62,3 +62,8 @@ def join_ranked(rank, line, sep: str = "\n") -> Column:
     """Aggregate: the lines of a group joined in rank order into one message."""
     pairs = F.array_sort(F.collect_list(F.struct(_col(rank).alias("r"), _col(line).alias("l"))))
     return F.array_join(F.transform(pairs, lambda s: s["l"]), sep)
+
+
+def lower_words(text, run: str = LETTER_RUN) -> Column:
+    """Maximal runs of letters, each lowercased after it is cut: a lowercase form can hold a mark that is no letter."""
+    return F.transform(F.regexp_extract_all(F.col(text) if isinstance(text, str) else text, F.lit(run), 0), F.lower)

@@ -106,12 +106,12 @@ def parse_vector_lines(lines: DataFrame, column: str = "value") -> DataFrame:
                         F.transform(vals, lambda s: s.cast("float")).alias("descriptor"))
 
 
-def fit_vocabulary(valid: DataFrame, k: int = 400, max_iter: int = 20, seed: int = 42):
+def fit_vocabulary(valid: DataFrame, k: int = 400, max_iter: int = 20, seed: int = 42, start: str = "k-means||"):
     """k-means vocabulary (k = min(k, distinct descriptors)) over valid descriptors."""
-    distinct = valid.select("descriptor").distinct().count()
-    k = max(1, min(k, distinct))
+    distinct = valid.select("descriptor").distinct().limit(k).count()
+    k = max(1, distinct)
     feats = valid.select(array_to_vector("descriptor").alias("features"))
-    return KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(feats)
+    return KMeans(k=k, maxIter=max_iter, seed=seed, initMode=start, featuresCol="features").fit(feats)
 
 
 def vocabulary_table(spark, model) -> DataFrame:
@@ -131,8 +131,8 @@ def histograms(valid: DataFrame, vocab, k: int) -> DataFrame:
     return packed.join(labelled, "image_id").select("image_id", "label", dense.alias("histogram"))
 
 
-def fit_image_classifier(train: DataFrame) -> tuple:
-    """Multinomial naive Bayes (smoothing 1) on training histograms.
+def fit_image_classifier(train: DataFrame, smoothing: float = 1.0) -> tuple:
+    """Multinomial naive Bayes on training histograms.
 
     Labels are indexed among those present in the training split (Spark's
     model numbers classes by that position), and the label list is returned
@@ -141,7 +141,7 @@ def fit_image_classifier(train: DataFrame) -> tuple:
     names = labels(train)
     data = train.select(array_to_vector("histogram").alias("features"),
                         (F.array_position(literal_array(names), F.col("label")) - 1).cast("double").alias("y"))
-    model = NaiveBayes(smoothing=1.0, modelType="multinomial", labelCol="y", featuresCol="features").fit(data)
+    model = NaiveBayes(smoothing=smoothing, modelType="multinomial", labelCol="y", featuresCol="features").fit(data)
     return model, names
 
 

@@ -24,39 +24,40 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WAV_SCHEMA = "path string, sample_rate int, samples array<float>, error string"
+WAV_SCHEMA = "path string, sample_rate int, n_channels int, samples array<float>, error string"
 GREY_SCHEMA = "path string, label string, height int, width int, pixels array<float>, error string"
 DESCRIPTOR_SCHEMA = "path string, label string, keypoint_no int, descriptor array<float>"
 
 
-def _wav(content: bytes):
+def _wav(content: bytes) -> tuple[int, int, np.ndarray]:
+    """Sample rate, number of channels and the mean of the channels of an uncompressed 8- or 16-bit file."""
     with wave.open(io.BytesIO(content)) as w:
         rate, width, channels, n = w.getframerate(), w.getsampwidth(), w.getnchannels(), w.getnframes()
         raw = w.readframes(n)
+    if len(raw) < n * width * channels:
+        raise ValueError("the file is cut off")
     if width == 1:
         x = (np.frombuffer(raw, dtype=np.uint8).astype(np.float32) - 128.0) / 128.0
     elif width == 2:
         x = np.frombuffer(raw, dtype="<i2").astype(np.float32) / 32768.0
-    elif width == 4:
-        x = np.frombuffer(raw, dtype="<i4").astype(np.float32) / 2147483648.0
     else:
         raise ValueError(f"unsupported sample width {width}")
-    x = x.reshape(-1, channels).mean(axis=1)
-    return rate, x
+    return rate, channels, x.reshape(-1, channels).mean(axis=1)
 
 
 def decode_wav(files: DataFrame) -> DataFrame:
-    """(path, content) -> (path, sample_rate, samples mixed to mono, error)."""
+    """(path, content) -> (path, sample_rate, n_channels, samples mixed to mono, error)."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
             for path, content in zip(pdf["path"], pdf["content"]):
                 try:
-                    rate, x = _wav(bytes(content))
-                    out.append((path, int(rate), x.tolist(), None))
+                    rate, channels, x = _wav(bytes(content))
+                    out.append((path, int(rate), channels, x.tolist(), None))
                 except Exception as exc:  # an unreadable file is reported, not fatal
-                    out.append((path, None, None, f"{type(exc).__name__}: {exc}"))
-            yield pd.DataFrame(out, columns=["path", "sample_rate", "samples", "error"])
+                    out.append((path, None, None, None, f"{type(exc).__name__}: {exc}"))
+            yield pd.DataFrame(out, columns=["path", "sample_rate", "n_channels", "samples", "error"]) \
+                .astype({"sample_rate": "Int32", "n_channels": "Int32"})
     return files.select("path", "content").mapInPandas(run, WAV_SCHEMA)
 
 
@@ -84,27 +85,21 @@ def grey_images(images: DataFrame, max_side: int | None = None) -> DataFrame:
     return flat.mapInPandas(run, GREY_SCHEMA)
 
 
-def _descriptors(grey: np.ndarray, patch: int = 16, stride: int = 8) -> np.ndarray:
+def describe(grey: np.ndarray, patch: int = 16, stride: int = 8) -> np.ndarray:
+    """One row of 128 values for every patch of a grey picture: 8 gradient directions in each of its 4x4 cells."""
     gy, gx = np.gradient(grey)
-    mag = np.hypot(gx, gy)
-    ang = (np.arctan2(gy, gx) % (2 * np.pi)) / (2 * np.pi) * 8
-    bins = np.minimum(ang.astype(int), 7)
-    h, w = grey.shape
+    direction = np.minimum((np.arctan2(gy, gx) % (2 * np.pi) / (2 * np.pi) * 8).astype(int), 7)
     cell = patch // 4
-    out = []
-    for y in range(0, h - patch + 1, stride):
-        for x in range(0, w - patch + 1, stride):
-            d = np.zeros((4, 4, 8), dtype=np.float64)
-            m = mag[y:y + patch, x:x + patch]
-            b = bins[y:y + patch, x:x + patch]
-            for cy in range(4):
-                for cx in range(4):
-                    sl = (slice(cy * cell, (cy + 1) * cell), slice(cx * cell, (cx + 1) * cell))
-                    d[cy, cx] = np.bincount(b[sl].ravel(), weights=m[sl].ravel(), minlength=8)
-            v = d.ravel()
-            norm = np.linalg.norm(v)
-            out.append(np.minimum(v / norm * 512.0, 255.0) if norm > 0 else v)
-    return np.array(out).reshape(-1, 128)
+    height, width = grey.shape[0] // cell, grey.shape[1] // cell
+    if height < 4 or width < 4:
+        return np.zeros((0, 128))
+    inside = slice(height * cell), slice(width * cell)
+    y, x = np.indices(grey.shape)[:, *inside] // cell
+    sums = np.bincount(((y * width + x) * 8 + direction[inside]).ravel(), np.hypot(gx, gy)[inside].ravel(), height * width * 8)
+    cells = np.lib.stride_tricks.sliding_window_view(sums.reshape(height, width, 8), (4, 4), axis=(0, 1))
+    every = cells[::stride // cell, ::stride // cell].transpose(0, 1, 3, 4, 2).reshape(-1, 128)
+    norm = np.linalg.norm(every, axis=1, keepdims=True)
+    return np.where(norm > 0, np.minimum(every / np.where(norm > 0, norm, 1) * 512.0, 255.0), every)
 
 
 def extract_descriptors(grey: DataFrame) -> DataFrame:
@@ -116,7 +111,7 @@ def extract_descriptors(grey: DataFrame) -> DataFrame:
                 if r.pixels is None:
                     continue
                 img = np.asarray(r.pixels, dtype=np.float64).reshape(r.height, r.width)
-                for i, d in enumerate(_descriptors(img)):
+                for i, d in enumerate(describe(img)):
                     out.append((r.path, r.label, i, d.astype(np.float32).tolist()))
             yield pd.DataFrame(out, columns=["path", "label", "keypoint_no", "descriptor"])
     return grey.where(F.col("pixels").isNotNull()).select("path", "label", "height", "width", "pixels") \

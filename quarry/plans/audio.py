@@ -7,11 +7,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.payloads import decode_base64
 from quarry.operators import audio as AU
+from quarry.operators.media import decode_wav
 from quarry.operators.metrics import accuracy, binary_metrics, confusion_matrix
 from quarry.operators.sizing import literal_array
 from quarry.session import stage_dir
-from quarry.sources.sinks import completed, model_saved, save_model, write_report
+from quarry.sources.sinks import completed, materialize, model_saved, save_model, write_report
 from quarry.sources.tables import load, table_path
 
 
@@ -67,21 +69,18 @@ def area_moments(spark: SparkSession, root: str) -> DataFrame:
     return AU.area_moments(_frames(spark, root))
 
 
-def _classified(spark, root):
-    """Fit (or reuse the saved) two-class model; score the testing clips.
+def _drum_or_flute(spark, data, out):
+    """Score ``data`` (split, label, features and others) with the model of its training rows.
 
-    Labels are indexed among those present in the training clips, in the
-    drum, flute order, and that list is saved with the model (Spark's model
-    numbers classes by position among the labels it was trained on).
+    The model is fitted only if ``out`` doesn't hold it yet.  Labels are indexed
+    among those present in the training rows, in the drum, flute order, and that
+    list is saved with the model (Spark's model numbers classes by position
+    among the labels it was trained on).
     """
-    clips = load(spark, root, "audio_clips")
-    out = stage_dir(spark, "audio_classifier", table_path(root, "audio_clips"), layout=2)
-    paths = AU.clip_paths(clips)
-    data = AU.clip_features(clips).join(paths, "clip_id").where(F.col("label").isin(*AU.LABELS)) \
-        .select("clip_id", "split", "label", array_to_vector("features").alias("vec")).persist()
+    data = data.withColumn("vec", array_to_vector("features"))
     model_path, labels_path = f"{out}/model", f"{out}/model_labels"
     if not (model_saved(spark, model_path) and completed(spark, labels_path)):
-        train = data.where(F.col("split") == "training")
+        train = data.where((F.col("split") == "training") & F.col("label").isin(*AU.LABELS))
         present = {r.label for r in train.select("label").distinct().collect()}
         trained = [c for c in AU.LABELS if c in present]
         y = (F.array_position(literal_array(trained), F.col("label")) - 1).cast("double")
@@ -93,13 +92,48 @@ def _classified(spark, root):
     trained = [r.label for r in spark.read.parquet(labels_path).orderBy("position").collect()]
     positive = trained.index(AU.LABELS[1]) if AU.LABELS[1] in trained else None
     score = F.get(vector_to_array("probability"), positive) if positive is not None else F.lit(0.0)
-    scored = model.transform(data.where(F.col("split") == "testing")).select(
-        "clip_id", F.col("label").alias("actual"), (F.col("label") == AU.LABELS[1]).cast("double").alias("y"),
-        F.element_at(literal_array(trained), F.col("prediction").cast("int") + 1).alias("predicted"),
-        score.alias("score"))
+    return model.transform(data).withColumns({
+        "predicted": F.element_at(literal_array(trained), F.col("prediction").cast("int") + 1), "score": score}) \
+        .drop("vec", "rawPrediction", "probability", "prediction")
+
+
+def _classified(spark, root):
+    """The testing clips scored by the saved two-class model."""
+    clips = load(spark, root, "audio_clips")
+    out = stage_dir(spark, "audio_classifier", table_path(root, "audio_clips"), layout=2)
+    data = AU.clip_features(clips).join(AU.clip_paths(clips), "clip_id").where(F.col("label").isin(*AU.LABELS)) \
+        .select("clip_id", "split", "label", "features").persist()
+    scored = _drum_or_flute(spark, data, out).where(F.col("split") == "testing").select(
+        "clip_id", F.col("label").alias("actual"), (F.col("label") == AU.LABELS[1]).cast("double").alias("y"), "predicted", "score")
     return clips, scored, out
 
 
+def recording_classification(spark: SparkSession, root: str) -> DataFrame:
+    """Samples, features and predicted instrument of every WAV file, by a model of the training files.
+
+    Unreadable and too short files are written as a table; accuracy and the
+    confusion counts of the testing files go to the report.
+    """
+    rows = load(spark, root, "recordings")
+    out = stage_dir(spark, "recording_classifier", table_path(root, "recordings"))
+    files = rows.select(F.col("file_id").cast("string").alias("path"), F.coalesce(decode_base64("payload"), F.lit(b"")).alias("content"))
+    sounds = materialize(spark, f"{out}/samples", lambda: decode_wav(files).withColumn("clip_id", F.col("path").cast("long")).drop("path"))
+    short = F.size("samples") < AU.FRAME
+    skipped = sounds.where(F.col("samples").isNull() | short).select(
+        F.col("clip_id").alias("file_id"), F.coalesce("error", F.lit("too short")).alias("reason"))
+    skipped.join(rows.select("file_id", "path"), "file_id").write.mode("overwrite").parquet(f"{out}/skipped_files")
+    paths = AU.clip_paths(rows.withColumnRenamed("file_id", "clip_id"))
+    data = AU.clip_features(sounds).join(paths, "clip_id")
+    scored = materialize(spark, f"{out}/scored", lambda: _drum_or_flute(spark, data, out))
+    testing = scored.where(F.col("split") == "testing").withColumnRenamed("label", "actual")
+    write_report(spark, f"{out}/report", accuracy=accuracy(testing), testing_files=testing.count(),
+                 skipped_files=spark.read.parquet(f"{out}/skipped_files").count(),
+                 confusion=[list(r) for r in confusion_matrix(testing).orderBy("actual", "predicted").collect()])
+    header = sounds.select("clip_id", "sample_rate", "n_channels", F.size("samples").cast("long").alias("n_samples"))
+    return scored.join(header, "clip_id").select(
+        F.col("clip_id").alias("file_id"), "sample_rate", "n_channels", "n_samples", "features", "predicted")
+
+
 def audio_classifier_training(spark: SparkSession, root: str) -> DataFrame:
     """Fit the drum/flute naive Bayes model on training clips; confusion counts on testing clips.
 

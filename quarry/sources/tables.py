@@ -106,6 +106,24 @@ LEXICON = T.StructType([
     T.StructField("target", T.StringType()),
 ])
 
+IMAGE_LINES = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("payload", T.StringType()),
+])
+
+RECORDINGS = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("payload", T.StringType()),
+])
+
+RATING_LINES = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("file", T.StringType()),
+    T.StructField("line", T.StringType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "posts": POSTS,
     "friend_lists": FRIEND_LISTS,
@@ -119,6 +137,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "audio_clips": AUDIO_CLIPS,
     "image_descriptors": IMAGE_DESCRIPTORS,
     "lexicon": LEXICON,
+    "image_lines": IMAGE_LINES,
+    "recordings": RECORDINGS,
+    "rating_lines": RATING_LINES,
 }
 
 
