@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import strip_ws
@@ -110,3 +110,43 @@ def restaurant_catalog(restaurants: DataFrame) -> DataFrame:
 def add_ratings(ratings: DataFrame, extra: DataFrame) -> DataFrame:
     """Bag union of two rating tables (repeats kept), matched by column name."""
     return ratings.unionByName(extra.select(*ratings.columns))
+
+
+def _field(separator: str, i: int) -> Column:
+    """Field ``i`` of a line, without white space around it; null if there is none."""
+    return F.get(F.transform(F.split("line", separator, -1), lambda f: F.regexp_replace(f, r"^[ \t\r\n]+|[ \t\r\n]+$", "")), F.lit(i))
+
+
+def _whole(text: Column) -> Column:
+    """ASCII digits as a 64-bit number; null if they are anything else or too large."""
+    return F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+
+
+def rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ratings and set-aside lines of delimited files given line by line (line_id, file, line).
+
+    ``ratings.dat`` and ``profile.txt`` hold user::item::rating::timestamp,
+    ``ratings.csv`` user,item,rating and ``restaurants.dat`` item::name.  A rating
+    gets the name of its item's last well-formed catalogue line.  From the profile
+    only ratings above 0 count.  Set-aside lines are those that are malformed or
+    of another file.
+    """
+    comma, colons = F.col("file") == "ratings.csv", F.col("file").isin("ratings.dat", "profile.txt")
+
+    def either(i: int) -> Column:
+        return F.when(comma, _field(",", i)).when(colons, _field("::", i))
+
+    rating = F.when(either(2).rlike(r"^-?[0-9]+(\.[0-9]+)?$"), either(2).try_cast("double"))
+    parsed = lines.select("line_id", "file", "line", _whole(either(0)).alias("user_id"), _whole(either(1)).alias("item_id"),
+                          rating.alias("rating"), F.when(colons, _whole(_field("::", 3))).alias("ts"),
+                          F.when(F.col("file") == "restaurants.dat", _whole(_field("::", 0))).alias("listed"), _field("::", 1).alias("name"),
+                          F.size(F.split("line", ",", -1)).alias("n_commas"))
+    is_rating = F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("rating").isNotNull() \
+        & F.when(comma, F.col("n_commas") == 3).otherwise(F.col("ts").isNotNull())
+    is_item = F.col("listed").isNotNull() & (F.length("name") > 0)
+    kind = F.when(is_rating, "rating").when(is_item, "item").otherwise("malformed")
+    parsed = parsed.withColumn("kind", kind)
+    names = parsed.where("kind = 'item'").groupBy(F.col("listed").alias("item_id")).agg(F.max_by("name", "line_id").alias("name"))
+    ratings = parsed.where("kind = 'rating' and (file <> 'profile.txt' or rating > 0)").drop("name").join(names, "item_id", "left") \
+        .select("line_id", "file", "user_id", "item_id", "name", "rating", "ts")
+    return ratings, parsed.where("kind = 'malformed'").select("line_id", "file", "line")

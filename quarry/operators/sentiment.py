@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.sentiment import (Lexicon, class_by_join, class_code, class_label, class_rating,
                                         score_class, sentence_scores, sentence_table, sentiment_class)
+from quarry.functions.text import lower_words
 
 
 def post_sentiment(posts: DataFrame, lex: Lexicon) -> DataFrame:
@@ -54,3 +55,22 @@ def targeted_sentiment(docs: DataFrame, lex: Lexicon, target: str | None = None,
     score = F.when(F.col("n_sentences") > 0, F.col("total") / F.col("n_sentences"))
     return scored.select(key, "n_sentences", score.alias("score"),
                          class_label(score_class(score)).alias("sentiment_label"))
+
+
+def phrase_sentiment(texts: DataFrame, phrases: DataFrame, lex: Lexicon) -> DataFrame:
+    """Mean sentiment of the sentences that mention each phrase of a page.
+
+    ``phrases`` has page_id, kind and phrase, a few for each page.  A keyword is
+    mentioned by a sentence that has it as one of its words, lowercased; an entity
+    by one that has it with no letter or digit on either side.
+    """
+    sentences = sentence_table(texts.where(F.col("text").isNotNull()), "page_id", "text", lex) \
+        .select("page_id", "score", "sentence", lower_words("sentence").alias("words"))
+    bound = F.lit(r"(?<![\p{L}\p{Nd}])\Q"), F.col("phrase"), F.lit(r"\E(?![\p{L}\p{Nd}])")
+    mentioned = F.when(F.col("kind") == "keyword", F.array_contains("words", F.col("phrase"))) \
+        .otherwise(F.contains("sentence", "phrase") & F.regexp_like("sentence", F.concat(*bound)))
+    found = sentences.join(phrases, "page_id").where(mentioned).groupBy("page_id", "kind", "phrase") \
+        .agg(F.count("*").alias("n_sentences"), F.avg("score").alias("score"))
+    return phrases.join(found, ["page_id", "kind", "phrase"], "left").select(
+        "page_id", "kind", "phrase", F.coalesce("n_sentences", F.lit(0)).alias("n_sentences"), "score",
+        class_label(score_class(F.col("score"))).alias("sentiment_label"))

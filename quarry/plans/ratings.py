@@ -105,6 +105,28 @@ def _inputs(spark, root):
     return load(spark, root, "ratings"), load(spark, root, "restaurants")
 
 
+RATING_FILES_INGEST_SQL = r"""
+with fields as (
+  select line_id, file, list_transform(string_split(line, case when file = 'ratings.csv' then ',' else '::' end),
+                                       lambda f: trim(f, e' \t\r\n')) as f
+  from rating_lines where line is not null),
+typed as (
+  select *, case when regexp_full_match(f[1], '[0-9]+') then try_cast(f[1] as bigint) end as a,
+         case when regexp_full_match(f[2], '[0-9]+') then try_cast(f[2] as bigint) end as b,
+         case when regexp_full_match(f[3], '-?[0-9]+([.][0-9]+)?') then try_cast(f[3] as double) end as r,
+         case when regexp_full_match(f[4], '[0-9]+') then try_cast(f[4] as bigint) end as t
+  from fields),
+names as (
+  select a as item_id, arg_max(f[2], line_id) as name from typed
+  where file = 'restaurants.dat' and a is not null and f[2] <> '' group by a)
+select line_id, file, a as user_id, b as item_id, name, r as rating, case when file <> 'ratings.csv' then t end as ts
+from typed left join names on item_id = b
+where a is not null and b is not null and r is not null
+  and (file = 'ratings.csv' and len(f) = 3 or file = 'ratings.dat' and t is not null
+       or file = 'profile.txt' and t is not null and r > 0)
+"""
+
+
 def ratings_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Valid ratings; invalid rows are quarantined with their reason."""
     ratings, restaurants = _inputs(spark, root)
@@ -117,6 +139,15 @@ def ratings_ingest(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/valid")
 
 
+def rating_files_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings from delimited files, with restaurant names; malformed lines are quarantined."""
+    out = stage_dir(spark, "rating_files_ingest", table_path(root, "rating_lines"))
+    ratings, malformed = R.rating_lines(load(spark, root, "rating_lines"))
+    malformed.write.mode("overwrite").parquet(f"{out}/quarantine")
+    ratings.write.mode("overwrite").parquet(f"{out}/ratings")
+    return spark.read.parquet(f"{out}/ratings")
+
+
 def latest_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Merge valid ratings into the table keyed by (user_id, item_id)."""
     ratings, restaurants = _inputs(spark, root)

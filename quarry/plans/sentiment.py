@@ -10,6 +10,8 @@ from quarry.functions.text import hashtags
 from quarry.operators import sentiment as SE
 from quarry.operators.posts import current_posts
 from quarry.plans.social import CURRENT_POSTS_SQL
+from quarry.operators.textml import TermRules
+from quarry.plans.text import load_text_model
 from quarry.sources.tables import load
 
 
@@ -100,3 +102,18 @@ def hashtag_sentiment(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_posts"), F.count("c").alias("n_scored"),
         F.avg(F.col("c") + 1).alias("mean_rating"),
         F.avg(F.when(F.col("c").isNotNull(), (F.col("c") >= 3).cast("double"))).alias("positive_share"))
+
+
+def topic_sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Posts, rated posts and mean rating of each topic and hour, over English posts.
+
+    Topics come from the saved text classifier, which is fitted only if there is none.
+    """
+    lexicon = load(spark, root, "lexicon")
+    posts = current_posts(load(spark, root, "posts").select("post_id", "created_at", "received_at", "retweet_count", "lang", "text")) \
+        .where("lang = 'en' and text is not null").select("post_id", F.date_trunc("hour", "created_at").alias("hour_start"), "text").persist()
+    topics = load_text_model(spark, root).predict(posts, TermRules.from_lexicon(lexicon), key="post_id")
+    ratings = SE.post_sentiment(posts, Lexicon.from_table(lexicon)).select("post_id", "rating")
+    return posts.select("post_id", "hour_start").join(topics, "post_id").join(ratings, "post_id") \
+        .groupBy("hour_start", F.col("predicted").alias("topic")) \
+        .agg(F.count("*").alias("n"), F.count("rating").alias("n_rated"), F.avg("rating").alias("mean_rating"))

@@ -130,43 +130,17 @@ def _partial_window_counts(spark, root, out, size, slide, max_files_per_trigger=
 
 
 def windowed_hashtag_counts(spark: SparkSession, root: str, size: str = "30 seconds",
-                            slide: str = "5 seconds", allowed_lateness: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            slide: str = "5 seconds", max_files_per_trigger: int | None = None) -> DataFrame:
     """Hashtag occurrences per sliding window, each post counted once.
 
-    Without ``allowed_lateness`` no row is ever dropped and the latest
-    delivery of a post counts (exact at any lateness).  With it, Spark's
-    event-time watermark bounds the state instead: the first delivery of a
-    post counts, rows later than the watermark are dropped, and window state
-    is evicted once the watermark passes -- the low-latency mode for feeds
-    whose lateness is known.  ``max_files_per_trigger`` bounds the input of
-    each micro-batch.
+    No row is ever dropped and the latest delivery of a post counts (exact at
+    any lateness).  ``max_files_per_trigger`` bounds the input of each
+    micro-batch.
     """
-    if allowed_lateness:
-        return _watermarked_window_counts(spark, root, size, slide, allowed_lateness)
     out = job_dir(spark, "windowed_hashtag_counts", _posts_path(root), layout=STATE_LAYOUT)
     return _partial_window_counts(spark, root, out, size, slide, max_files_per_trigger)
 
 
-def _watermarked_window_counts(spark, root, size, slide, lateness):
-    out = job_dir(spark, "windowed_hashtag_counts_watermarked", _posts_path(root), lateness)
-    posts = _source(spark, root).withWatermark("created_at", lateness) \
-        .dropDuplicatesWithinWatermark(["post_id"])
-    tags = posts.select("created_at", F.explode(hashtags("text")).alias("tag"))
-    counts = tags.groupBy(F.window("created_at", size, slide).alias("w"), "tag").agg(F.count(F.lit(1)).alias("n"))
-    updates = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tag", "n")
-
-    def on_batch(df, batch_id):
-        append_batch(df, f"{out}/updates", batch_id)
-
-    run_to_end(updates, f"{out}/checkpoint", on_batch, "hashtag_windows_watermarked", output_mode="update")
-    log = read_batches(spark, f"{out}/updates")
-    if log is None:
-        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, tag string, n bigint")
-    latest = log.groupBy("window_start", "window_end", "tag").agg(F.max_by("n", "batch_id").alias("n"))
-    return latest.select("window_start", "window_end", "tag", F.col("n").cast("bigint"))
-
-
 def trending_hashtags(spark: SparkSession, root: str, k: int = 10, size: str = "30 seconds",
                       slide: str = "5 seconds", lateness: str = "3 hours") -> DataFrame:
     """Top ``k`` tags per sliding window with the window's distinct-tag count.

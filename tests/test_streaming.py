@@ -111,12 +111,6 @@ def test_trending_writes_each_window_once(spark, sf001, scratch, monkeypatch):
     assert sent.exceptAll(lines).count() == lines.exceptAll(sent).count() == 0
 
 
-def test_watermarked_counts_equal_exact_when_lateness_covers_the_feed(spark, sf001):
-    exact = S.windowed_hashtag_counts(spark, sf001)
-    bounded = S.windowed_hashtag_counts(spark, sf001, allowed_lateness="3 days")
-    assert exact.exceptAll(bounded).count() == 0 and bounded.exceptAll(exact).count() == 0
-
-
 def test_upsert_snapshots_keep_the_same_table(spark, sf001, scratch):
     table = pq.read_table(os.path.join(sf001, "posts.parquet")).sort_by("received_at")
     folder = os.path.join(scratch, "posts.parquet")
