@@ -280,23 +280,31 @@ def lpc(clips: DataFrame) -> DataFrame:
     return ok.select("clip_id", _lpc10("samples").alias("coefficients"))
 
 
+#: Slowest and fastest beat looked for, in beats per minute.
+TEMPO = (40, 200)
+
+
 def beat_histogram(fr: DataFrame) -> DataFrame:
-    """Autocorrelation of the frame-RMS envelope per lag, as beats per minute.
+    """How strongly each clip's loudness repeats at each tempo from 40 to 200 beats per minute.
 
-    The strongest beat is the tempo of the largest histogram value; the
-    total is the histogram sum.
+    That is the autocorrelation of the frames' RMS, less its mean, for each
+    lag; it is divided by the number of overlapping frames, so that long lags
+    aren't weaker.  The strongest beat is the tempo of the largest value, null if
+    the clip is too short for any; the total is the sum of all values.
     """
     env = frame_features(fr).groupBy("clip_id").agg(
         F.array_sort(F.collect_list(F.struct("frame_no", "rms"))).alias("e"))
     rate = fr.groupBy("clip_id").agg(F.first("sample_rate").alias("sample_rate"))
-    v = F.col("e.rms")
-    n = F.size(v)
-    hist = F.transform(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-                       lambda lag: F.struct(
-                           (F.lit(60.0) * F.col("sample_rate") / (F.lit(FRAME) * lag)).alias("bpm"),
-                           F.aggregate(F.sequence(F.lit(0), n - 1 - lag), F.lit(0.0),
-                                       lambda a, i: a + F.get(v, i) * F.get(v, i + lag)).alias("value")))
-    staged = env.join(rate, "clip_id").where(n > 1).select("clip_id", hist.alias("h"))
+    mean = _sum(F.col("e.rms")) / F.size("e")
+    v, n = F.col("v"), F.size("v")
+    frames_a_minute = F.lit(60.0) * F.col("sample_rate") / FRAME
+    lags = F.filter(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))), lambda lag: (frames_a_minute / lag).between(*TEMPO))
+    hist = F.transform(lags, lambda lag: F.struct(
+        (frames_a_minute / lag).alias("bpm"),
+        (F.aggregate(F.sequence(F.lit(0), n - 1 - lag), F.lit(0.0), lambda a, i: a + F.get(v, i) * F.get(v, i + lag)) / (n - lag)).alias("value")))
+    centred = env.join(rate, "clip_id").withColumn("mean", mean) \
+        .select("clip_id", "sample_rate", F.transform("e.rms", lambda x: x - F.col("mean")).alias("v"))
+    staged = centred.where(n > 1).select("clip_id", hist.alias("h"))
     return staged.select("clip_id", "h", F.array_max(F.transform("h", lambda s: F.struct(
         s["value"].alias("value"), s["bpm"].alias("bpm"))))["bpm"].alias("strongest_bpm"),
         _sum(F.col("h.value")).alias("total")).withColumnRenamed("h", "histogram")

@@ -11,9 +11,11 @@ import numpy as np
 from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.ordering import running_total
+
 AXES = ["x", "y", "z"]
 
 
@@ -76,16 +78,17 @@ def nearest(cols: list[str], centres: list[list[float]], metric: str = "l2") ->
 def exact_medians(assigned: DataFrame, cols: list[str], group: str = "cluster") -> dict:
     """Exact per-group medians (mean of the two middle values on even counts).
 
-    Works on a histogram: counts per (group, axis, value), so the data moved
-    and the per-group work scale with distinct values, not with rows.
+    Works on a histogram: counts per (group, axis, value), whose running totals
+    are found over ranges of values, so no group meets in one task.
     """
     stacked = assigned.select(group, F.explode(F.array(*[F.struct(F.lit(c).alias("axis"),
                                                                   F.col(c).cast("double").alias("v"))
                                                          for c in cols])).alias("s"))
     hist = stacked.groupBy(group, "s.axis", "s.v").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy(group, "axis").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    total = F.sum("n").over(Window.partitionBy(group, "axis"))
-    cum = hist.withColumn("cum", F.sum("n").over(w)).withColumn("total", total)
+    total = assigned.groupBy(group).agg(*[F.count(c).alias(c) for c in cols]) \
+        .select(group, F.explode(F.array(*[F.struct(F.lit(c).alias("axis"), F.col(c).alias("total")) for c in cols])).alias("t")) \
+        .select(group, "t.*")
+    cum = running_total(hist.where("v is not null"), [group, "axis"], ["v"], "n", "cum").join(F.broadcast(total), [group, "axis"])
     lo_pos = F.floor((F.col("total") + 1) / 2)
     hi_pos = F.floor(F.col("total") / 2) + 1
     picks = cum.where(((F.col("cum") >= lo_pos) & (F.col("cum") - F.col("n") < lo_pos))
@@ -98,12 +101,13 @@ def exact_medians(assigned: DataFrame, cols: list[str], group: str = "cluster")
 
 
 def lloyd(points: DataFrame, cols: list[str], centres: list[list[float]], metric: str = "l2",
-          max_iter: int = 100) -> tuple[list[list[float]], int, bool]:
+          max_iter: int = 1_000) -> tuple[list[list[float]], int]:
     """Alternate assignment and centre update until nothing changes.
 
     ``metric='l2'`` updates centres to member means (k-means), ``'l1'`` to
     exact member medians (k-medians).  An empty cluster keeps its centre.
-    Returns the centres, the iterations run and whether it converged.
+    Returns the centres and the iterations run.  Not to settle within
+    ``max_iter`` iterations is an error.
     """
     centres = [list(map(float, c)) for c in centres]
     for it in range(1, max_iter + 1):
@@ -115,10 +119,11 @@ def lloyd(points: DataFrame, cols: list[str], centres: list[list[float]], metric
             rows = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()
             means = {r["cluster"]: [r[c] for c in cols] for r in rows}
             new = [means.get(i, centres[i]) for i in range(len(centres))]
-        if new == centres:
-            return centres, it, True
+        # Sums of the same rows can differ in their last digits from run to run.
+        if np.allclose(new, centres, rtol=1e-12, atol=1e-12):
+            return centres, it
         centres = new
-    return centres, max_iter, False
+    raise RuntimeError(f"clusters still change after {max_iter} iterations")
 
 
 def kmeans_start(points: DataFrame, cols: list[str], k: int, seed: int = 42, max_iter: int = 50) -> list[list[float]]:
@@ -148,10 +153,15 @@ def cluster_profile(points: DataFrame, assigned: DataFrame, cols: list[str], key
 
 # ------------------------------------------------------- Gaussian mixture
 
+MIXTURE_ITERATIONS = 2_000
+
+
 def gaussian_mixture(points: DataFrame, cols: list[str], k: int = 3, seed: int = 42, key: str = "reading_id"):
     """Most probable component and its posterior per point, plus fit figures (log-likelihood, BIC)."""
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(points.select(key, *cols))
-    model = GaussianMixture(k=k, seed=seed, maxIter=200, tol=1e-6, featuresCol="features").fit(vec)
+    model = GaussianMixture(k=k, seed=seed, maxIter=MIXTURE_ITERATIONS, tol=1e-6, featuresCol="features").fit(vec)
+    if model.summary.numIter >= MIXTURE_ITERATIONS:
+        raise RuntimeError(f"the mixture still changes after {MIXTURE_ITERATIONS} iterations")
     probs = model.transform(vec).select(key, F.col("prediction").cast("int").alias("component"),
                                         F.array_max(vector_to_array("probability")).alias("probability"))
     n = model.summary.clusterSizes
@@ -179,7 +189,7 @@ def block_pairs(points: DataFrame, block: list[str], key: str, cols: list[str])
     spread over s(s+1)/2 tasks instead of one.
     """
     sizes = points.groupBy(*block).agg(F.count(F.lit(1)).alias("_n"))
-    s = F.greatest(F.lit(1), F.ceil(F.sqrt(F.col("_n") / F.lit(float(ROWS_PER_BUCKET))))).cast("int")
+    s = F.greatest(F.lit(1), F.ceil(F.col("_n") / ROWS_PER_BUCKET)).cast("int")
     pts = points.join(sizes.where(F.col("_n") > 1).select(*block, s.alias("_s")), block) \
         .withColumn("_b", F.pmod(F.xxhash64(key), F.col("_s")).cast("int"))
     left = pts.select(*block, F.col("_b").alias("_i"), F.explode(F.sequence("_b", F.col("_s") - 1)).alias("_j"),

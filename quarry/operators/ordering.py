@@ -29,3 +29,15 @@ def number_within(df: DataFrame, group: list[str], order: list[str], out: str =
     offsets = counts.select("_pid", *group, F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
     return local.join(offsets, ["_pid", *group]) \
         .withColumn(out, (F.col("_local") + F.col("_off")).cast("int")).drop("_pid", "_local", "_off")
+
+
+def running_total(df: DataFrame, group: list[str], order: list[str], value: str, out: str) -> DataFrame:
+    """Add ``out``, the sum of ``value`` over the rows of the group up to each one by ``order``, in the same way."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *group, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    so_far = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = ranged.groupBy("_pid", *group).agg(F.sum(value).alias("_sum"))
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_pid", *group, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_off"))
+    return ranged.withColumn("_local", F.sum(value).over(so_far)).join(offsets, ["_pid", *group]) \
+        .withColumn(out, F.col("_local") + F.col("_off")).drop("_pid", "_local", "_off")

@@ -38,8 +38,8 @@ def word_counts(posts: DataFrame) -> DataFrame:
 
 def hashtag_counts(posts: DataFrame) -> DataFrame:
     """Occurrences of each '#' token over all distinct posts."""
-    tags = current_posts(posts.select("post_id", "received_at", "retweet_count", "text")) \
-        .select(F.explode(hashtags("text")).alias("tag"))
+    tags = current_posts(posts.select("post_id", "received_at", "retweet_count", hashtags("text").alias("hashtags"))) \
+        .select(F.explode("hashtags").alias("tag"))
     return tags.groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -87,8 +87,8 @@ def window_counts(tokens: DataFrame, ts: str, token: str, size: str, slide: str
 
 def windowed_hashtag_counts(posts: DataFrame, size: str = "30 seconds", slide: str = "5 seconds") -> DataFrame:
     """Hashtag occurrences per sliding window over distinct posts."""
-    current = current_posts(posts.select("post_id", "received_at", "retweet_count", "created_at", "text"))
-    tags = current.select("created_at", F.explode(hashtags("text")).alias("tag"))
+    current = current_posts(posts.select("post_id", "received_at", "retweet_count", "created_at", hashtags("text").alias("hashtags")))
+    tags = current.select("created_at", F.explode("hashtags").alias("tag"))
     return window_counts(tags, "created_at", "tag", size, slide)
 
 

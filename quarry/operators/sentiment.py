@@ -27,9 +27,15 @@ def post_sentiment(posts: DataFrame, lex: Lexicon) -> DataFrame:
 
 
 def stream_labels(posts: DataFrame, lex: Lexicon, keep: list[str] | None = None) -> DataFrame:
-    """Label per post with neutral (and no sentence) left null; stateless."""
+    """Label per post with neutral (and no sentence) left null; ``posts`` is a table or one micro-batch."""
     keep = keep or []
-    staged = posts.select("post_id", "text", *keep, sentiment_class("text", lex).alias("c"))
+    if lex.literal:
+        staged = posts.select("post_id", "text", *keep, sentiment_class("text", lex).alias("c"))
+    else:
+        # A batch can hold several deliveries of a post, so texts are scored, each once.
+        texts = posts.where("text is not null").select("text", F.col("text").alias("said")).distinct()
+        classes = class_by_join(texts, "text", "said", lex).withColumnRenamed("sentiment_class", "c")
+        staged = posts.select("post_id", "text", *keep).join(classes, "text", "left")
     return staged.select("post_id", "text", *keep,
                          F.when(F.col("c") != 2, class_label(F.col("c"))).alias("sentiment_label"))
 

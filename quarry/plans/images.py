@@ -90,7 +90,7 @@ def match_descriptors(spark: SparkSession, root: str) -> DataFrame:
 
 def image_split(spark: SparkSession, root: str) -> DataFrame:
     """Reproducible 60/40 train/test assignment of every image with a valid descriptor."""
-    return IM.split_images(_valid(spark, root))
+    return IM.split_images(IM.valid_descriptors(load(spark, root, "image_descriptors")))
 
 
 def export_vector_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -40,9 +40,9 @@ def pca_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def _converged(spark, pts, cols, k, metric, job, root, key="reading_id"):
     start = C.kmeans_start(pts, cols, k)
-    centres, iters, ok = C.lloyd(pts, cols, start, metric)
+    centres, iters = C.lloyd(pts, cols, start, metric)
     assigned = C.assign(pts, cols, centres, metric, key)
-    return centres, iters, ok, assigned
+    return centres, iters, assigned
 
 
 def pca_kmeans(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -50,9 +50,9 @@ def pca_kmeans(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     pts = _points(spark, root)
     fit = C.pca_fit(pts, AXES)
     scores = C.pca_scores(pts, AXES, fit).persist()
-    centres, iters, ok, assigned = _converged(spark, scores, ["pc1", "pc2"], k, "l2", "pca_kmeans", root)
+    centres, iters, assigned = _converged(spark, scores, ["pc1", "pc2"], k, "l2", "pca_kmeans", root)
     sizes = {r.cluster: r["count"] for r in assigned.groupBy("cluster").count().collect()}
-    write_report(spark, f"{_out(spark, root, 'pca_kmeans')}/report", iterations=iters, converged=ok,
+    write_report(spark, f"{_out(spark, root, 'pca_kmeans')}/report", iterations=iters, converged=True,
                  clusters=[{"cluster": i, "size": sizes.get(i, 0), "centre": c} for i, c in enumerate(centres)])
     return assigned
 
@@ -60,11 +60,11 @@ def pca_kmeans(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 def kmeans_motion(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """Converged k-means (k = 3) clusters of the raw readings; centres and a profile are saved."""
     pts = _points(spark, root)
-    centres, iters, ok, assigned = _converged(spark, pts, AXES, k, "l2", "kmeans_motion", root)
+    centres, iters, assigned = _converged(spark, pts, AXES, k, "l2", "kmeans_motion", root)
     out = _out(spark, root, "kmeans_motion")
     spark.createDataFrame([(i, c) for i, c in enumerate(centres)], "cluster int, centre array<double>") \
         .write.mode("overwrite").parquet(f"{out}/centres")
-    write_report(spark, f"{out}/report", iterations=iters, converged=ok,
+    write_report(spark, f"{out}/report", iterations=iters, converged=True,
                  profile=C.cluster_profile(pts, assigned, AXES))
     return assigned
 
@@ -72,9 +72,9 @@ def kmeans_motion(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
 def kmedians_motion(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """Converged k-medians (k = 3, L1 distance) clusters of the readings."""
     pts = _points(spark, root)
-    centres, iters, ok, assigned = _converged(spark, pts, AXES, k, "l1", "kmedians_motion", root)
+    centres, iters, assigned = _converged(spark, pts, AXES, k, "l1", "kmedians_motion", root)
     sizes = {r.cluster: r["count"] for r in assigned.groupBy("cluster").count().collect()}
-    write_report(spark, f"{_out(spark, root, 'kmedians_motion')}/report", iterations=iters, converged=ok,
+    write_report(spark, f"{_out(spark, root, 'kmedians_motion')}/report", iterations=iters, converged=True,
                  clusters=[{"cluster": i, "size": sizes.get(i, 0), "median": c} for i, c in enumerate(centres)])
     return assigned
 

@@ -228,7 +228,7 @@ def topic_tokens(posts: DataFrame, topics: list[str] = TOPICS) -> DataFrame:
 
 
 def harvest_topic_corpus(spark: SparkSession, root: str) -> DataFrame:
-    """Collect test tokens and per-topic training tokens from all available posts."""
+    """Collect test tokens and per-topic training tokens from all available posts, and file them under ``corpus/``."""
     out = job_dir(spark, "harvest_topic_corpus", _posts_path(root), layout=STATE_LAYOUT + 2)
 
     lists = delivery_lists(_source(spark, root), ["text"])
@@ -272,4 +272,6 @@ def harvest_topic_corpus(spark: SparkSession, root: str) -> DataFrame:
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
-    return result
+    # The batch folders still hold replaced deliveries; readers of the corpus take this one.
+    result.write.mode("overwrite").partitionBy("split", "topic").parquet(f"{out}/corpus")
+    return spark.read.schema(schema).parquet(f"{out}/corpus").select("split", "topic", "post_id", "position", "token")

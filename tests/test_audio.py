@@ -100,3 +100,38 @@ def test_clip_summary_and_peaks_brute_force(spark, sf001):
             want = [k for k in range(1, 256) if m[k] > m[k - 1] and m[k] > m[k + 1] and m[k] >= 0.1 * m.max()]
             assert peaks[(cid, f)] == want
     assert seen == len(got)
+
+
+def test_tempo_of_clicks(spark):
+    # A made-up clip: a click every half second, and one too short for any tempo.
+    clicks = np.zeros(8_192 * 4, np.float32)
+    for beat in range(0, len(clicks), 4_096):
+        clicks[beat:beat + 200] = 0.9
+    clips = _clips(spark, [(1, "a", 8_192, clicks.tolist()), (2, "b", 8_192, clicks[:1_100].tolist())])
+    rows = {r.clip_id: r for r in AU.beat_histogram(AU.frames(clips)).collect()}
+    assert rows[1].strongest_bpm == 120 and math.isclose(rows[1].total, sum(h.value for h in rows[1].histogram))
+    assert all(40 <= h.bpm <= 200 for h in rows[1].histogram)
+    assert rows[2].strongest_bpm is None and rows[2].total == 0
+
+
+def test_spectral_features_match_direct_sums(spark):
+    rng = np.random.default_rng(3)
+    x = rng.uniform(-1, 1, 1_024).astype(np.float32)
+    fr = AU.frames(_clips(spark, [(1, "a", 11_025, x.tolist())])).persist()
+    spectra = [[abs(sum(v * np.exp(-2j * np.pi * k * np.arange(512) / 512))) for k in range(257)] for v in x.astype(float).reshape(2, 512)]
+    moments = AU.area_moments(fr).first()
+    for p, q in ((0, 0), (1, 0), (0, 1), (2, 0), (1, 1), (0, 2)):
+        assert math.isclose(moments[f"m{p}{q}"], sum(m * t**p * k**q for t, s in enumerate(spectra) for k, m in enumerate(s)), rel_tol=1e-6)
+    edges = [700 * ((1 + 11_025 / 1_400) ** (i / 27) - 1) for i in range(28)]
+    for row in AU.mfcc(fr).collect():
+        logs = []
+        for low, mid, high in zip(edges, edges[1:], edges[2:]):
+            heights = [max(0, min((f - low) / (mid - low), (high - f) / (high - mid))) for f in (k * 11_025 / 512 for k in range(257))]
+            logs.append(math.log(sum(h * m * m for h, m in zip(heights, spectra[row.frame_no])) + 1e-10))
+        assert np.allclose(row.mfcc, [sum(v * math.cos(math.pi * c * (n + 0.5) / 26) for n, v in enumerate(logs)) for c in range(13)], rtol=1e-5, atol=1e-6)
+    for row in AU.constant_q(fr).collect():
+        bins = [0.0] * len(row.cq)
+        for k in range(1, 257):
+            if (f := k * 11_025 / 512) >= 55 and (i := math.floor(12 * math.log2(f / 55))) < len(bins):
+                bins[i] += spectra[row.frame_no][k]
+        assert np.allclose(row.cq, bins, rtol=1e-6)

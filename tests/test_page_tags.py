@@ -4,7 +4,7 @@ import pytest
 
 from quarry.functions.sentiment import Lexicon
 from quarry.operators import pages as PG
-from quarry.operators.sentiment import post_sentiment
+from quarry.operators.sentiment import post_sentiment, stream_labels
 
 HTML = "page_id long, html string"
 
@@ -30,3 +30,11 @@ def test_words_are_cut_before_they_are_lowercased(spark, max_literal):
     posts = spark.createDataFrame([(1, "İyi good")], "post_id long, text string")
     assert post_sentiment(posts, Lexicon.from_table(lexicon, max_literal)).first().sentiment_class == 3
     assert PG.language(spark.createDataFrame([(1, "İki the")], "page_id long, text string"), lexicon).first().lang == "en"
+
+
+def test_labels_with_a_long_word_list(spark):
+    words = [("good", "sentiment", "en", 1.0, None), ("not", "negation", "en", None, None)]
+    lexicon = spark.createDataFrame(words, "word string, list string, lang string, weight double, target string")
+    posts = spark.createDataFrame([(1, "good"), (1, "not good"), (2, "good"), (3, "soup"), (4, None)], "post_id long, text string")
+    short, long = (sorted(stream_labels(posts, Lexicon.from_table(lexicon, n)).collect(), key=str) for n in (100, 0))
+    assert short == long and len(long) == 5
