@@ -50,7 +50,8 @@ def test_counts_match_a_row_by_row_count(spark):
 
 def test_fields_hold_very_large_counts():
     total = sum(2**57 * packed_outcomes(mask, 5) for mask in range(32))
-    assert unpacked(total, 5).max() == 31 * 2**57 or unpacked(total, 5).max() == 16 * 2**57
+    # Half of all masks fail the first filter of an order.
+    assert unpacked(total, 5)[:, 0, 1].tolist() == [16 * 2**57] * 120
 
 
 def test_no_documents(spark):
