@@ -24,7 +24,7 @@ from quarry.functions.text import contains_any, hashtags, join_ranked, space_tok
 from quarry.operators import posts as P
 from quarry.operators.sentiment import stream_labels
 from quarry.session import job_dir
-from quarry.sources.sinks import append_batch, complete_batches, exists, read_batches, read_merged_log, write_outbox
+from quarry.sources.sinks import append_batch, complete_batches, exists, read_merged_log, write_outbox
 from quarry.sources.tables import POSTS, load, stream, table_path
 from quarry.streaming.latest import delivery_lists, signed_changes
 from quarry.streaming.runner import run_to_end
