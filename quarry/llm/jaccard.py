@@ -24,6 +24,7 @@ LEAF_DOCS = 32
 LEAF_HASHES = 60_000
 SIGNATURE_WORDS = 32
 FAMILY_BLOCK = 2_000
+COMMON_TEXTS = 1_000
 
 
 @dataclass
@@ -137,31 +138,60 @@ def family_links(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([int(ids[a]) for a, _ in found], pa.int64()), "b": pa.array([int(ids[b]) for _, b in found], pa.int64())})
 
 
-def jaccard_components(docs: DataFrame) -> DataFrame:
+def compared_in(keys: DataFrame, family: DataFrame, size: int) -> DataFrame:
+    """(doc_id, family, task): the tasks in which each document is compared.
+
+    A family of over ``size`` documents is cut into blocks.  A document goes to the
+    task of its own block and another one only if both hold one of its keys, so
+    a long chain of documents with little in common costs no more than its links.
+    """
+    blocks = family.groupBy("component").agg(F.ceil(F.count("*") / size).cast("int").alias("blocks"))
+    groups = max(1, -(-family.count() // size))
+    placed = family.join(blocks, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("family"), "blocks")
+    small = placed.where("blocks = 1").select("doc_id", "family", F.pmod(F.xxhash64("family"), F.lit(groups)).alias("task"))
+    held = keys.join(placed.where("blocks > 1"), "doc_id") \
+        .select("doc_id", "key", "family", F.pmod(F.xxhash64("doc_id"), "blocks").alias("own"))
+    reached = held.select("key", "own").distinct()
+    both = reached.join(reached.withColumnRenamed("own", "other"), "key")
+    large = held.join(both, ["key", "own"]).select(
+        "doc_id", "family", F.xxhash64("family", F.least("own", "other"), F.greatest("own", "other")).alias("task"))
+    return small.unionByName(large.distinct())
+
+
+def with_components(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """``sets`` with the component of each one's text from ``groups``, which has ``n`` documents a text.
+
+    At most 1,000 texts can have more than a thousandth of all documents each.
+    These go to every task, so that their copies stay where they are.
+    """
+    same = ["size", "set_hash"]
+    common = F.broadcast(groups.where(F.col("n") > sets.count() / COMMON_TEXTS).select(*same, "component_id"))
+    sets = sets.select("doc_id", *same)
+    settled = sets.join(common, same)
+    return settled.unionByName(sets.join(common, same, "left_anti").join(groups.drop("n"), same, "left"))
+
+
+def jaccard_components(docs: DataFrame, family_block: int = FAMILY_BLOCK) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of ``docs`` (doc_id, text) that has an id.
 
     A document's set has its distinct five-word shingles, or its whole sequence
     if it is shorter; one without words is linked with nothing.  The component
-    is the smallest doc_id that links lead to.  Equal sets are compared once.  A
-    family of over 2,000 documents is cut into blocks, and every two blocks are
-    compared in a task of their own.
+    is the smallest doc_id that links lead to; texts under one id can be linked
+    through it.  Equal sets are compared once.
+    ``family_block`` bounds the documents that a task takes from one side of a
+    comparison; it doesn't change the result.
     """
     sets = stored(shared_hashes(docs, text_shingles), "shingles")
-    first = sets.where("size > 0").groupBy("size", "set_hash").agg(F.min("doc_id").alias("first"))
+    first = sets.where("size > 0").groupBy("size", "set_hash").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
     # A link needs 80 % of a set in common, so fewer shared hashes rule a document out.
-    some = sets.where(f"size > 0 and 100 * octet_length(hashes) / 8 >= {PERCENT} * size")
-    some = some.join(first, ["size", "set_hash"]).where("doc_id = first")
+    some = sets.where(f"size > 0 and 100 * octet_length(hashes) / 8 >= {PERCENT} * size") \
+        .join(first.drop("n"), ["doc_id", "size", "set_hash"])
     keys = stored(some.select("doc_id", "size", "hashes", "spread").mapInArrow(rare_keys, "doc_id long, key long"), "keys")
     centre = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
     family = components(keys.join(centre, "key").select(F.col("doc_id").alias("a"), "b"))
-    blocks = family.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / FAMILY_BLOCK).cast("int").alias("blocks"))
-    groups = max(1, -(-family.count() // FAMILY_BLOCK))
-    placed = family.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    pairs = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        F.col("node").alias("doc_id"), F.col("component").alias("family"),
-        F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(groups))).otherwise(
-            F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other"))).alias("task"))
-    links = some.select("doc_id", "size", "hashes").join(pairs, "doc_id").groupBy("task").applyInArrow(family_links, "a long, b long")
-    linked = components(links).select(F.col("node").alias("first"), "component")
-    return sets.select("doc_id", "size", "set_hash").join(first, ["size", "set_hash"], "left").join(linked, "first", "left") \
-        .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "first", "doc_id").alias("component_id"))
+    links = some.select("doc_id", "size", "hashes").join(compared_in(keys, family, family_block), "doc_id") \
+        .groupBy("task").applyInArrow(family_links, "a long, b long")
+    linked = components(links).withColumnRenamed("node", "doc_id")
+    groups = first.join(linked, "doc_id", "left").select("size", "set_hash", "n", F.coalesce("component", "doc_id").alias("component_id"))
+    return with_components(sets, stored(groups, "groups")).select(
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
