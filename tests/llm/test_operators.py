@@ -183,7 +183,8 @@ def test_repeats_with_odd_ids(spark):
         [(2, len(a), 0), (2, len(b), len(b)), (2, len(b), len(b)), (1, len(b) + 4, 0), (0, len(a), 0), (3, 2 * len(a) + 1, 2 * len(a)), (3, 0, 0)])
 
 
-def test_jaccard_components_match_all_pairs(docs):
+@pytest.mark.parametrize("family_block", [2_000, 3])
+def test_jaccard_components_match_all_pairs(docs, family_block):
     sets = []
     for text in made_texts():
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -192,10 +193,41 @@ def test_jaccard_components_match_all_pairs(docs):
     for _ in sets:
         for a, b in ((a, b) for a in range(len(sets)) for b in range(a) if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])):
             least[a] = least[b] = min(least[a], least[b])
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_components(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_components(docs, family_block).collect()}
     assert got == {i: (len(s), c) for i, (s, c) in enumerate(zip(sets, least, strict=True))}
 
 
+def test_near_copies_of_one_text_across_blocks(spark):
+    """Made-up near copies, each with a word of its own, a text with many copies, and repeated ids: 5 links both of its texts."""
+    words = [f"w{i}" for i in range(80)]
+    near = [(i, " ".join([*words[:i], f"own{i}", *words[i + 1:]])) for i in range(60)]
+    rows = [*near, *[(100 + i, near[0][1]) for i in range(300)], (5, "something else altogether"), near[7], (500, "a b c d e f g")]
+    got = jaccard_components(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), 7).collect()
+    assert len(got) == len(rows)
+    assert collections.Counter(r.component_id for r in got) == {0: 362, 500: 1}
+
+
+def test_contained_items_match_all_pairs(spark):
+    """Made-up items of 1 to 300 words in documents that hold all, most or little of them."""
+    rng = random.Random(3)
+    items = [[f"t{rng.randrange(5000)}" for _ in range(n)] for n in (1, 2, 4, 5, 6, 9, 14, 30, 31, 64, 120, 300)]
+    texts = [["x", *item[:int(len(item) * part)], "y", *item[int(len(item) * part) + skip:], "z"]
+             for item in items for part in (0, 0.1, 0.5, 0.9, 1) for skip in (0, 1, 3)]
+    texts += [sum(items, []), [], ["x"] * 9]
+
+    def shingles(words, n):
+        return {tuple(words[i:i + n]) for i in range(len(words) - n + 1)}
+
+    want = set()
+    for i, item in enumerate(items):
+        own = shingles(item, min(5, len(item)))
+        want |= {(d, i, len(own & shingles(t, min(5, len(item)))), len(own)) for d, t in enumerate(texts)
+                 if 10 * len(own & shingles(t, min(5, len(item)))) >= 8 * len(own)}
+    frame = lambda rows, key: spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], f"{key} long, text string")
+    got = [tuple(r) for r in find_contained(frame(texts, "doc_id"), frame(items, "item_id")).collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
 def test_contained_items(spark, docs):
     texts = made_texts()
     items = spark.createDataFrame([(0, " ".join(texts[3].split()[5:30]).upper().replace("É", "é")), (1, None), (2, ""), (3, "one two"), (4, "not in there at all, never")],
