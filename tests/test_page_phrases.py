@@ -4,6 +4,7 @@ import math
 
 from quarry.functions.sentiment import Lexicon
 from quarry.operators.microformats import microformats
+from quarry.operators.pages import entities
 from quarry.operators.sentiment import phrase_sentiment
 from quarry.plans.sentiment import topic_sentiment_trend
 
@@ -40,3 +41,14 @@ def test_topic_trend_covers_every_english_post(spark, sf001):
     assert 0.97 * posts.select("post_id").distinct().count() <= sum(r.n for r in rows) <= posts.select("post_id").distinct().count()
     assert all(r.n_rated <= r.n and (r.mean_rating is None or 1 <= r.mean_rating <= 5 and not math.isnan(r.mean_rating)) for r in rows)
     assert {r.topic for r in rows} == {"Movies", "Restaurants", "Sports"}
+
+
+def test_entities_of_a_large_gazetteer_with_unusual_names(spark):
+    """Made-up names, 20,000 of which begin with a sign."""
+    names = ["New York", "York", "C++", "&", r"a\Eb", "(x) y", "Ann"]
+    gazetteer = spark.createDataFrame([(n, "entity", "t") for n in names], "word string, list string, target string") \
+        .unionByName(spark.range(20_000).selectExpr("concat('#', id) as word", "'entity' as list", "'tag' as target"))
+    texts = spark.createDataFrame([(1, r"New York, New Yorker; York & C++ a&b a\Eb #19999 #199990"), (2, "(x) y Anna"), (3, None), (4, "")],
+                                  "page_id long, text string")
+    got = {(r.page_id, r.entity): r.n for r in entities(texts, gazetteer, k=9).collect()}
+    assert got == {(1, "New York"): 1, (1, "York"): 2, (1, "C++"): 1, (1, "&"): 1, (1, r"a\Eb"): 1, (1, "#19999"): 1, (2, "(x) y"): 1}
