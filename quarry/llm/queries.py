@@ -14,7 +14,7 @@ from quarry.llm.jaccard import jaccard_components
 from quarry.llm.language import fit_languages, identify_languages
 from quarry.llm.pieces import PieceModel, piece_round_trip
 from quarry.llm.repeats import remove_repeats
-from quarry.llm.secret_scan import KINDS, find_secrets, fit_string_models, labelled_strings, spelled_spans
+from quarry.llm.secret_scan import KINDS, find_secrets, fit_string_models, labelled_strings, number_of_kind, spelled_spans
 from quarry.llm.shards import shard_documents
 from quarry.llm.storage import new_folder
 from quarry.llm.token_files import read_token_files, write_token_files
@@ -105,6 +105,6 @@ def secrets(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     found = find_secrets(docs, fit_string_models(labelled_strings(docs)))
     formal = F.filter("spans", lambda s: s["kind"] < KINDS.index("random"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
+    counts = [number_of_kind("spans", k).alias(f"n_{KINDS[k]}") for k in range(3)]
     return found.select("doc_id", *counts, F.sha2(spelled_spans(formal), 256).alias("base_sha256"),
                         spelled_spans(F.col("spans")).alias("spans"))

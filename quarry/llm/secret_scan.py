@@ -139,6 +139,11 @@ def find_secrets(docs: DataFrame, models: StringModels, margin: float = MARGIN)
     return texts.select("doc_id", F.array_sort(F.concat(*place)).cast(SPANS).alias("spans"))
 
 
+def number_of_kind(spans: str, kind: int) -> Column:
+    """How many spans are of the kind at this place in ``KINDS``."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def spelled_spans(spans: Column) -> Column:
     """``kind:start:end`` of each span, joined by commas."""
     kinds = F.array(*[F.lit(k) for k in KINDS])
