@@ -1,5 +1,8 @@
 """Friend suggestions and interests, and ratings from files, against the same results in SQL."""
 
+import collections
+import random
+
 import pytest
 
 from quarry.operators import graph as G
@@ -36,3 +39,25 @@ def test_rating_lines(spark, scratch):
     assert sorted((r.line_id, r.user_id, r.item_id, r.name, r.rating, r.ts) for r in good) == [
         (0, 1, 5, "New: name", 4.5, 100), (2, 1, 5, "New: name", -1.0, 7), (3, 2, 6, None, 3.0, None), (8, 3, 5, "New: name", 2.0, 1)]
     assert sorted(r.line_id for r in malformed) == [1, 4, 5, 6, 11, 12, 13, 14, 15]
+
+
+def paths_by_hand(friends, targets, known, k, least):
+    want = set()
+    for user, middles in friends.items():
+        n = collections.Counter(t for m in middles for t in targets.get(m, ()) if t not in known.get(user, ()))
+        best = sorted(((-c, t) for t, c in n.items() if c >= least))[:k]
+        want |= {(user, rank, t, -c) for rank, (c, t) in enumerate(best, 1)}
+    return want
+
+
+def test_suggestions_from_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(G, "LINKS", 100)
+    rng = random.Random(3)
+    friends = collections.defaultdict(set)
+    for user in range(1, 200):
+        for friend in {rng.choice((1, 2, 3, rng.randrange(1, 200))) for _ in range(6)} - {user}:
+            friends[user].add(friend)
+            friends[friend].add(user)
+    lists = spark.createDataFrame([(u, " ".join(map(str, f))) for u, f in friends.items()], "user_id long, friends string")
+    got = {tuple(r) for r in G.friend_suggestions(lists).collect()}
+    assert got == paths_by_hand(friends, friends, {u: f | {u} for u, f in friends.items()}, 10, 2)
