@@ -61,3 +61,18 @@ def test_suggestions_from_many_blocks(spark, monkeypatch):
     lists = spark.createDataFrame([(u, " ".join(map(str, f))) for u, f in friends.items()], "user_id long, friends string")
     got = {tuple(r) for r in G.friend_suggestions(lists).collect()}
     assert got == paths_by_hand(friends, friends, {u: f | {u} for u, f in friends.items()}, 10, 2)
+
+
+def test_interests_from_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(G, "LINKS", 100)
+    rng = random.Random(4)
+    friends = collections.defaultdict(set)
+    for user in range(1, 150):
+        for friend in {rng.choice((1, 2, rng.randrange(1, 150))) for _ in range(5)} - {user}:
+            friends[user].add(friend)
+            friends[friend].add(user)
+    liked, used = ({u: {rng.choice(("é", "Z", "a", "🙂", f"t{rng.randrange(60)}")) for _ in range(n)} for u in friends} for n in (9, 3))
+    lists = spark.createDataFrame([(u, " ".join(map(str, f))) for u, f in friends.items()], "user_id long, friends string")
+    tags = [spark.createDataFrame([(u, t) for u, ts in by.items() for t in ts], "user_id long, tag string") for by in (liked, used)]
+    got = {tuple(r) for r in G.friend_interests(lists, *tags).collect()}
+    assert got == paths_by_hand(friends, liked, used, 5, 1)
