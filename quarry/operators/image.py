@@ -1,8 +1,8 @@
 """Bag-of-visual-words image jobs over a table of keypoint descriptors.
 
 Descriptors are assigned to visual words by a row-local nearest-centre
-expression (centres are a small, size-checked literal) or by a fitted
-``KMeansModel``; histograms are grouped counts; the classifier is Spark's
+expression (centres are a small, size-checked literal) or, for a learnt
+vocabulary, by matrix products; histograms are grouped counts; the classifier is Spark's
 multinomial naive Bayes.  Brute-force descriptor matching between image
 pairs runs per pair inside a co-grouped pandas function, so each task holds
 two images' descriptors, never a whole class.
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from quarry.operators.metrics import random_split
 from quarry.operators.ordering import number_within
 from quarry.operators.sizing import collect_bounded, literal_array
+from quarry.operators.vocabulary import word_histograms
 
 SPLIT_SEED = 11
 TRAIN_SHARE = 0.6
@@ -114,21 +115,15 @@ def fit_vocabulary(valid: DataFrame, k: int = 400, max_iter: int = 20, seed: int
     return KMeans(k=k, maxIter=max_iter, seed=seed, initMode=start, featuresCol="features").fit(feats)
 
 
-def vocabulary_table(spark, model) -> DataFrame:
-    """Centres of a fitted vocabulary as (centre_id, centre array<double>)."""
-    rows = [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
-    return spark.createDataFrame(rows, "centre_id int, centre array<double>")
+def vocabulary_table(spark, centres: np.ndarray) -> DataFrame:
+    """Centres of a vocabulary as (centre_id, centre array<double>)."""
+    return spark.createDataFrame([(i, c.tolist()) for i, c in enumerate(centres)], "centre_id int, centre array<double>")
 
 
-def histograms(valid: DataFrame, vocab, k: int) -> DataFrame:
+def histograms(valid: DataFrame, centres: np.ndarray) -> DataFrame:
     """(image_id, label, histogram array<double>) of word shares, summing to 1."""
-    words = vocab.transform(valid.select("image_id", "label", array_to_vector("descriptor").alias("features"))) \
-        .select("image_id", "label", F.col("prediction").alias("word"))
-    shares = word_shares(words)
-    labelled = words.select("image_id", "label").distinct()
-    packed = shares.groupBy("image_id").agg(F.map_from_entries(F.collect_list(F.struct("word", "share"))).alias("m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.coalesce(F.try_element_at("m", i), F.lit(0.0)))
-    return packed.join(labelled, "image_id").select("image_id", "label", dense.alias("histogram"))
+    labelled = valid.select("image_id", "label").distinct()
+    return word_histograms(valid, centres).join(labelled, "image_id").select("image_id", "label", "histogram")
 
 
 def fit_image_classifier(train: DataFrame, smoothing: float = 1.0) -> tuple:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
 from pyspark.ml.classification import NaiveBayesModel
-from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import image as IM
 from quarry.operators.metrics import accuracy, confusion_matrix
+from quarry.operators.vocabulary import fit_words
 from quarry.session import stage_dir
 from quarry.sources.sinks import (completed, materialize, model_saved, read_report, save_model, write_lines,
                                   write_report)
@@ -108,18 +109,18 @@ def export_vector_lines(spark: SparkSession, root: str) -> DataFrame:
 def _vocabulary(spark, root, valid):
     """The 400-word vocabulary, fitted once and shared by every image job.
 
-    A fit writes its model and then its report (final cost, k, iterations);
-    a later job reuses the model only when both were completely written.
+    A fit writes its centres and then its report (final cost, k, iterations);
+    a later job reuses them only when both were completely written.
     """
     base = f"{_out(spark, root, 'visual_vocabulary')}"
-    path, report = f"{base}/model", f"{base}/report"
-    saved = model_saved(spark, path) and completed(spark, report) and "fit_id" in read_report(spark, report)
-    if not saved:
-        model = IM.fit_vocabulary(valid, VOCABULARY_SIZE)
-        save_model(model, path, overwrite=True)
-        write_report(spark, report, cost=model.summary.trainingCost, k=len(model.clusterCenters()),
-                     iterations=model.summary.numIter, fit_id=uuid.uuid4().hex)
-    return KMeansModel.load(path), read_report(spark, report)["fit_id"]
+    path, report = f"{base}/centres", f"{base}/report"
+    if not (completed(spark, path) and completed(spark, report)):
+        found = fit_words(valid, VOCABULARY_SIZE)
+        IM.vocabulary_table(spark, found.centres).coalesce(1).write.mode("overwrite").parquet(path)
+        write_report(spark, report, cost=float(found.cost), k=len(found.centres), iterations=found.iterations,
+                     fit_id=uuid.uuid4().hex)
+    centres = np.array([r.centre for r in spark.read.parquet(path).orderBy("centre_id").collect()])
+    return centres, read_report(spark, report)["fit_id"]
 
 
 def visual_vocabulary(spark: SparkSession, root: str) -> DataFrame:
@@ -138,8 +139,7 @@ def _trained(spark, root):
     names = IM.labels(valid)
     vocab, fit_id = _vocabulary(spark, root, valid)
     out = f"{_out(spark, root, 'image_classifier')}/{fit_id}"
-    k = len(vocab.clusterCenters())
-    hist = materialize(spark, f"{out}/histograms", lambda: IM.histograms(valid, vocab, k))
+    hist = materialize(spark, f"{out}/histograms", lambda: IM.histograms(valid, vocab))
     split = IM.split_images(valid)
     hist = hist.join(split, "image_id")
     model_path, labels_path = f"{out}/naive_bayes", f"{out}/naive_bayes_labels"

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.payloads import decode_base64, encode_base64
-from quarry.operators import image as IM
 from quarry.operators.sizing import literal_array
+from quarry.operators.vocabulary import word_histograms
 from quarry.sources.sinks import append_batch, read_batches
 from quarry.streaming.runner import run_to_end
 
@@ -45,13 +45,7 @@ def decode_payload_lines(lines: DataFrame) -> DataFrame:
 
 def classify_payloads(desc: DataFrame, vocab, model, names: list[str]) -> DataFrame:
     """Predicted category of each decoded image via its word histogram."""
-    k = len(vocab.clusterCenters())
-    words = vocab.transform(desc.select("image_id", array_to_vector("descriptor").alias("features"))) \
-        .select("image_id", F.col("prediction").alias("word"))
-    shares = IM.word_shares(words)
-    packed = shares.groupBy("image_id").agg(F.map_from_entries(F.collect_list(F.struct("word", "share"))).alias("m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.coalesce(F.try_element_at("m", i), F.lit(0.0)))
-    hist = packed.select("image_id", array_to_vector(dense).alias("features"))
+    hist = word_histograms(desc, vocab).select("image_id", array_to_vector("histogram").alias("features"))
     scored = model.transform(hist)
     return scored.select("image_id",
                          F.element_at(literal_array(names), F.col("prediction").cast("int") + 1).alias("predicted"))
