@@ -136,12 +136,12 @@ def _trained(spark, root):
     """
     rows = load(spark, root, "image_descriptors")
     valid = _valid(spark, root)
-    names = IM.labels(valid)
     vocab, fit_id = _vocabulary(spark, root, valid)
     out = f"{_out(spark, root, 'image_classifier')}/{fit_id}"
     hist = materialize(spark, f"{out}/histograms", lambda: IM.histograms(valid, vocab))
-    split = IM.split_images(valid)
-    hist = hist.join(split, "image_id")
+    # Every readable image has a histogram, so the descriptors aren't read again for labels and splits.
+    names = IM.labels(hist)
+    hist = hist.join(IM.split_images(hist), "image_id")
     model_path, labels_path = f"{out}/naive_bayes", f"{out}/naive_bayes_labels"
     if not (model_saved(spark, model_path) and completed(spark, labels_path)):
         model, trained = IM.fit_image_classifier(hist.where(F.col("split") == "train"))

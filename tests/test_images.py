@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import image as IM
 from quarry.plans import images
@@ -62,3 +63,12 @@ def test_vector_lines_keep_negative_zero(spark, scratch):
     lines.select("line").write.text(f"{scratch}/neg")
     back = IM.parse_vector_lines(spark.read.text(f"{scratch}/neg")).first()
     assert math.copysign(1.0, back.descriptor[0]) == -1.0 and back.descriptor[1:] == [2.5, 255.0]
+
+
+def test_saved_histograms_serve_without_the_descriptors(spark, sf001, monkeypatch):
+    want = sorted(tuple(r) for r in images.rank_image_tags(spark, sf001).collect())
+
+    valid_descriptors = IM.valid_descriptors
+    fails = F.udf(lambda _: 1 // 0, "string")
+    monkeypatch.setattr(IM, "valid_descriptors", lambda rows: valid_descriptors(rows).withColumn("label", fails("label")))
+    assert sorted(tuple(r) for r in images.rank_image_tags(spark, sf001).collect()) == want
