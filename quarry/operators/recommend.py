@@ -9,12 +9,14 @@ which always contains their best ``n`` unrated items.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.factors import fit_factors
 from quarry.operators.sizing import maybe_broadcast
 
 def dense_index(ids: DataFrame, column: str, out: str) -> DataFrame:
@@ -44,12 +46,39 @@ def index_ratings(ratings: DataFrame, users: DataFrame, items: DataFrame) -> Dat
     return ratings.join(users, "user_id").join(items, "item_id")
 
 
+# Larger catalogues are fitted by blocks of users and items, one setting at a time.
+CATALOGUE_ITEMS = 20_000
+
+
+def fit_models(train: DataFrame, grid: list[tuple[int, float, int]], seed: int = 42, user_col: str = "u",
+               item_col: str = "i", rating_col: str = "rating", parallelism: int = 8) -> list[ALSModel]:
+    """An explicit-feedback ALS model for every (rank, reg, iterations); unseen ids predict NaN."""
+    def blocks(setting):
+        rank, reg, iters = setting
+        return ALS(rank=rank, maxIter=iters, regParam=reg, userCol=user_col, itemCol=item_col, ratingCol=rating_col,
+                   seed=seed, coldStartStrategy="nan", nonnegative=False).fit(train)
+
+    ratings = train.select(F.col(user_col).cast("int").alias("u"), F.col(item_col).cast("int").alias("i"),
+                           F.col(rating_col).alias("rating"))
+    items = ratings.groupBy("i").count().limit(CATALOGUE_ITEMS + 1).collect()
+    if not 0 < len(items) <= CATALOGUE_ITEMS:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            return list(pool.map(blocks, grid))
+    return [_model(rank, users, items, user_col, item_col)
+            for (rank, _, _), (users, items) in zip(grid, fit_factors(ratings, sorted(map(tuple, items)), grid, seed))]
+
+
+def _model(rank: int, users: DataFrame, items: DataFrame, user_col: str, item_col: str) -> ALSModel:
+    """Spark's model of the given factors, to score, recommend and save with."""
+    made = users.sparkSession.sparkContext._jvm.org.apache.spark.ml.recommendation.ALSModel(
+        f"ALS_{uuid.uuid4().hex[:12]}", rank, users._jdf, items._jdf)
+    return ALSModel(made).setUserCol(user_col).setItemCol(item_col).setColdStartStrategy("nan")
+
+
 def fit_als(train: DataFrame, rank: int, max_iter: int, reg: float, seed: int = 42,
             user_col: str = "u", item_col: str = "i", rating_col: str = "rating") -> ALSModel:
     """Explicit-feedback ALS; unseen ids predict NaN (counted, not scored)."""
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol=user_col, itemCol=item_col,
-              ratingCol=rating_col, seed=seed, coldStartStrategy="nan", nonnegative=False)
-    return als.fit(train)
+    return fit_models(train, [(rank, reg, max_iter)], seed, user_col, item_col, rating_col)[0]
 
 
 def scored_error(model: ALSModel, rows: DataFrame, rating_col: str = "rating") -> dict:
@@ -69,22 +98,18 @@ def tune_als(train: DataFrame, validation: DataFrame, grid: list[tuple[int, floa
              parallelism: int = 8):
     """Fit every (rank, reg, iterations) setting; lowest validation RMSE wins.
 
-    Settings are fitted concurrently (Spark runs jobs from several threads
-    side by side), then compared in the given order so the first wins ties.
+    Settings are fitted together and scored concurrently (Spark runs jobs from
+    several threads side by side), then compared in the given order so the
+    first wins ties.
     Returns the best model, its setting and the per-setting validation RMSE.
     """
-    train = train.persist()
-    validation = validation.persist()
-
-    def trial(setting):
-        rank, reg, iters = setting
-        model = fit_als(train, rank, iters, reg, seed)
-        return model, scored_error(model, validation)
-
+    train = train.select("u", "i", "rating").persist()
+    validation = validation.select("u", "i", "rating").persist()
+    models = fit_models(train, grid, seed, parallelism=parallelism)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(trial, grid))
+        errors = list(pool.map(lambda model: scored_error(model, validation), models))
     best, best_setting, best_rmse, tried = None, None, None, []
-    for (rank, reg, iters), (model, err) in zip(grid, results):
+    for (rank, reg, iters), model, err in zip(grid, models, errors):
         tried.append({"rank": rank, "reg": reg, "iterations": iters, "validation_rmse": err["rmse"]})
         if err["rmse"] is not None and (best_rmse is None or err["rmse"] < best_rmse):
             best, best_setting, best_rmse = model, (rank, reg, iters), err["rmse"]
