@@ -35,11 +35,10 @@ def decode_payload_lines(lines: DataFrame) -> DataFrame:
                        decode_base64(F.try_element_at(parts, F.lit(2))).alias("payload"))
     ok = raw.where(F.col("image_id").isNotNull() & F.col("payload").isNotNull() & (F.length("payload") > 0))
     groups = F.split(F.decode("payload", "UTF-8"), ";")
-    numbers = F.filter(F.split("d", " "), lambda s: s != "")
-    rows = ok.select("image_id", F.posexplode(groups).alias("keypoint_no", "d")).select(
-        "image_id", F.col("keypoint_no").cast("int"),
-        F.transform(numbers, lambda s: s.try_cast("float"))
-        .alias("descriptor"))
+    # Numbers are read before the rows are made, so that the checks below don't read them again.
+    numbers = F.transform(groups, lambda d: F.transform(F.filter(F.split(d, " "), lambda s: s != ""),
+                                                        lambda s: s.try_cast("float")))
+    rows = ok.select("image_id", F.posexplode(numbers).alias("keypoint_no", "descriptor"))
     return rows.where((F.size("descriptor") > 0) & F.forall("descriptor", lambda v: v.isNotNull()))
 
 

@@ -72,3 +72,12 @@ def test_saved_histograms_serve_without_the_descriptors(spark, sf001, monkeypatc
     fails = F.udf(lambda _: 1 // 0, "string")
     monkeypatch.setattr(IM, "valid_descriptors", lambda rows: valid_descriptors(rows).withColumn("label", fails("label")))
     assert sorted(tuple(r) for r in images.rank_image_tags(spark, sf001).collect()) == want
+
+
+def test_payload_numbers_are_read_once(spark):
+    from quarry.streaming.images import decode_payload_lines, encode_payload
+
+    images = spark.createDataFrame([(7, [[1.0, 2.5], [3.0, -4.0]])], "image_id long, descriptors array<array<float>>")
+    found = decode_payload_lines(encode_payload(images))
+    assert [tuple(r) for r in found.orderBy("keypoint_no").collect()] == [(7, 0, [1.0, 2.5]), (7, 1, [3.0, -4.0])]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("as float)") == 1
